@@ -207,3 +207,388 @@ RESOLVED_LISTINGS_SQL = FLOW_CTES + "SELECT * FROM resolved"
 LISTING_FACT_SQL = FLOW_CTES + "SELECT * FROM fact"
 CONSUMER_INVENTORY_SQL = FLOW_CTES + "SELECT * FROM inventory"
 LISTING_RANK_SQL = FLOW_CTES + "SELECT listing_id, vin, posting_date, CAST(listing_rank AS INTEGER) AS listing_rank FROM ranked"
+
+
+# ---------------------------------------------------------------- checks
+
+CHECK_UNIQUE_LISTING_IDS_SQL = FLOW_CTES + """
+SELECT 'staged' AS dataset, listing_id, count(*) AS occurrences FROM staged WHERE listing_id IS NOT NULL GROUP BY listing_id HAVING count(*) > 1
+UNION ALL
+SELECT 'fact', listing_id, count(*) FROM fact WHERE listing_id IS NOT NULL GROUP BY listing_id HAVING count(*) > 1
+UNION ALL
+SELECT 'inventory', listing_id, count(*) FROM inventory WHERE listing_id IS NOT NULL GROUP BY listing_id HAVING count(*) > 1
+"""
+
+CHECK_NOT_NULL_COLUMNS_SQL = FLOW_CTES + """
+SELECT 'staged' AS dataset, 'listing_id' AS column_name, count(*) FILTER (WHERE listing_id IS NULL) AS null_rows FROM staged
+UNION ALL SELECT 'fact', 'listing_id', count(*) FILTER (WHERE listing_id IS NULL) FROM fact
+UNION ALL SELECT 'fact', 'listing_price', count(*) FILTER (WHERE listing_price IS NULL) FROM fact
+UNION ALL SELECT 'fact', 'vin', count(*) FILTER (WHERE vin IS NULL) FROM fact
+UNION ALL SELECT 'fact', 'make', count(*) FILTER (WHERE make IS NULL) FROM fact
+UNION ALL SELECT 'fact', 'mileage', count(*) FILTER (WHERE mileage IS NULL) FROM fact
+UNION ALL SELECT 'fact', 'record_resolution', count(*) FILTER (WHERE record_resolution IS NULL) FROM fact
+UNION ALL SELECT 'inventory', 'listing_id', count(*) FILTER (WHERE listing_id IS NULL) FROM inventory
+UNION ALL SELECT 'inventory', 'listing_price', count(*) FILTER (WHERE listing_price IS NULL) FROM inventory
+"""
+
+CHECK_RESOLUTION_VALUES_SQL = FLOW_CTES + """
+SELECT record_resolution, count(*) AS "rows" FROM fact
+WHERE record_resolution IS NOT NULL AND record_resolution NOT IN ('automated', 'approved', 'updated')
+GROUP BY record_resolution
+"""
+
+CHECK_INVENTORY_POSITIVE_PRICE_SQL = FLOW_CTES + "SELECT listing_id, vin, listing_price FROM inventory WHERE listing_price <= 0"
+
+CHECK_INVENTORY_COORDINATES_SQL = FLOW_CTES + """
+SELECT listing_id, vin, latitude, longitude FROM inventory
+WHERE NOT (latitude BETWEEN -90 AND 90) OR NOT (longitude BETWEEN -180 AND 180)
+"""
+
+CHECK_STAGED_TITLES_SQL = FLOW_CTES + """
+SELECT listing_id, title_status FROM staged WHERE title_status IN ('Missing', 'Parts Only', 'Salvage')
+"""
+
+CHECK_INVENTORY_VIN_UNIQUE_SQL = FLOW_CTES + """
+SELECT vin, count(*) AS "rows" FROM inventory GROUP BY vin HAVING count(*) > 1
+"""
+
+CHECK_REVIEW_STATUS_VALUES_SQL = """
+SELECT approval_status, count(*) AS decisions, count(DISTINCT listing_id) AS listings
+FROM listing_reviews
+WHERE approval_status IS NOT NULL AND approval_status NOT IN ('pending', 'approved', 'updated', 'rejected')
+GROUP BY approval_status
+"""
+
+RUN_LISTING_CHECKS_SQL = FLOW_CTES + """
+, results AS (
+  SELECT 'staged' AS dataset, 'unique' AS "check", 'listing_id' AS column_name,
+         (SELECT count(*) FROM (SELECT listing_id FROM staged WHERE listing_id IS NOT NULL GROUP BY listing_id HAVING count(*) > 1)) AS failing
+  UNION ALL SELECT 'staged', 'not_null', 'listing_id', (SELECT count(*) FROM staged WHERE listing_id IS NULL)
+  UNION ALL SELECT 'staged', 'excluded_title', 'title_status', (SELECT count(*) FROM staged WHERE title_status IN ('Missing', 'Parts Only', 'Salvage'))
+  UNION ALL SELECT 'fact', 'unique', 'listing_id', (SELECT count(*) FROM (SELECT listing_id FROM fact WHERE listing_id IS NOT NULL GROUP BY listing_id HAVING count(*) > 1))
+  UNION ALL SELECT 'fact', 'not_null', 'listing_id', (SELECT count(*) FROM fact WHERE listing_id IS NULL)
+  UNION ALL SELECT 'fact', 'not_null', 'listing_price', (SELECT count(*) FROM fact WHERE listing_price IS NULL)
+  UNION ALL SELECT 'fact', 'not_null', 'vin', (SELECT count(*) FROM fact WHERE vin IS NULL)
+  UNION ALL SELECT 'fact', 'not_null', 'make', (SELECT count(*) FROM fact WHERE make IS NULL)
+  UNION ALL SELECT 'fact', 'not_null', 'mileage', (SELECT count(*) FROM fact WHERE mileage IS NULL)
+  UNION ALL SELECT 'fact', 'not_null', 'record_resolution', (SELECT count(*) FROM fact WHERE record_resolution IS NULL)
+  UNION ALL SELECT 'fact', 'accepted_values', 'record_resolution', (SELECT count(DISTINCT record_resolution) FROM fact WHERE record_resolution NOT IN ('automated', 'approved', 'updated'))
+  UNION ALL SELECT 'inventory', 'unique', 'listing_id', (SELECT count(*) FROM (SELECT listing_id FROM inventory WHERE listing_id IS NOT NULL GROUP BY listing_id HAVING count(*) > 1))
+  UNION ALL SELECT 'inventory', 'not_null', 'listing_id', (SELECT count(*) FROM inventory WHERE listing_id IS NULL)
+  UNION ALL SELECT 'inventory', 'not_null', 'listing_price', (SELECT count(*) FROM inventory WHERE listing_price IS NULL)
+  UNION ALL SELECT 'inventory', 'positive', 'listing_price', (SELECT count(*) FROM inventory WHERE listing_price <= 0)
+  UNION ALL SELECT 'inventory', 'coordinates', 'latitude,longitude', (SELECT count(*) FROM inventory WHERE NOT (latitude BETWEEN -90 AND 90) OR NOT (longitude BETWEEN -180 AND 180))
+)
+SELECT dataset, "check", column_name, CAST(failing AS BIGINT) AS failing, failing = 0 AS passed FROM results
+"""
+
+# ---------------------------------------------------------------- raw and staging reports
+
+
+def _profile_sql() -> str:
+    from lotline.schemas import RAW_LISTINGS
+    from pyspark.sql import types as T
+
+    parts = []
+    for f in RAW_LISTINGS.fields:
+        q = f'"{f.name}"'
+        text = isinstance(f.dataType, T.StringType)
+        blank = f"count(*) FILTER (WHERE {q} IS NOT NULL AND trim({q}, ' ') = '')" if text else "NULL"
+        parts.append(
+            f"SELECT '{f.name}' AS column_name, count(*) FILTER (WHERE {q} IS NULL) AS null_rows, "
+            f"CAST({blank} AS BIGINT) AS blank_rows, count(DISTINCT {q}) AS distinct_values FROM car_listings"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+RAW_COLUMN_PROFILE_SQL = _profile_sql()
+
+TITLE_FILTER_REPORT_SQL = f"""
+WITH per_id AS (SELECT DISTINCT id, title_status FROM car_listings)
+SELECT title_status, {_title('title_status')} AS staged_title, count(*) AS listings,
+       ({_title('title_status')} IS NULL OR {_title('title_status')} IN ('Missing', 'Parts Only', 'Salvage')) AS dropped
+FROM per_id GROUP BY title_status
+"""
+
+RAW_DUPLICATE_RECORDS_SQL = """
+SELECT id, count(*) AS copies, min(scraped_at) AS first_scraped_at FROM car_listings GROUP BY id HAVING count(*) > 1
+"""
+
+VIN_VARIANT_GROUPS_SQL = FLOW_CTES + """
+SELECT vin_key, list_sort(list(DISTINCT vin)) AS variants, count(*) AS listings
+FROM (SELECT upper(trim(vin, ' ')) AS vin_key, vin FROM staged WHERE vin IS NOT NULL)
+WHERE vin_key <> ''
+GROUP BY vin_key HAVING count(DISTINCT vin) >= 2
+"""
+
+MAKE_REPAIR_COVERAGE_SQL = FLOW_CTES + """
+SELECT d.manufacturer, count(m.listing_id) AS repaired_listings
+FROM dict d LEFT JOIN prefix_match m ON d.manufacturer = m.manufacturer GROUP BY d.manufacturer
+UNION ALL
+SELECT NULL, count(*) FROM staged s WHERE s.make IS NULL AND s.listing_id NOT IN (SELECT listing_id FROM prefix_match)
+"""
+
+UNKNOWN_MAKE_REPORT_SQL = FLOW_CTES + """
+SELECT make, count(*) AS listings FROM staged
+WHERE make IS NOT NULL AND trim(make, ' ') <> '' AND lower(trim(make, ' ')) NOT IN (SELECT match_key FROM dict)
+GROUP BY make
+"""
+
+# ---------------------------------------------------------------- review reports
+
+AUDIT_ISSUE_SUMMARY_SQL = FLOW_CTES + """
+SELECT approval_status, issue, count(*) AS listings FROM (
+  SELECT approval_status, 'vin' AS issue FROM audit WHERE has_vin_issue = 1
+  UNION ALL SELECT approval_status, 'make' FROM audit WHERE has_make_issue = 1
+  UNION ALL SELECT approval_status, 'model' FROM audit WHERE has_model_issue = 1
+  UNION ALL SELECT approval_status, 'price' FROM audit WHERE has_price_issue = 1
+  UNION ALL SELECT approval_status, 'mileage' FROM audit WHERE has_mileage_issue = 1
+) GROUP BY approval_status, issue
+"""
+
+REVIEW_BACKLOG_SQL = FLOW_CTES + """
+SELECT state, count(*) AS pending_listings,
+       count(*) FILTER (WHERE has_vin_issue + has_make_issue + has_model_issue + has_price_issue + has_mileage_issue >= 2) AS multi_issue_listings,
+       min(posting_date) AS oldest_posting_date
+FROM audit WHERE approval_status = 'pending' GROUP BY state
+"""
+
+HELD_AFTER_REVIEW_SQL = FLOW_CTES + f"""
+SELECT listing_id, approval_status,
+  CASE WHEN {_blank('vin')} THEN 'vin'
+       WHEN {_blank('make')} THEN 'make'
+       WHEN (approval_status = 'updated' AND resolved_model_quality_status <> 'accepted')
+         OR (approval_status = 'approved' AND {_blank('model')}) THEN 'model'
+       WHEN (approval_status = 'updated' AND resolved_price_quality_status <> 'accepted')
+         OR (approval_status = 'approved' AND (listing_price IS NULL OR listing_price <= 0)) THEN 'price'
+       WHEN (approval_status = 'updated' AND resolved_mileage_quality_status <> 'accepted')
+         OR (approval_status = 'approved' AND (mileage IS NULL OR mileage < 0)) THEN 'mileage'
+  END AS held_reason
+FROM resolved WHERE listing_id NOT IN (SELECT listing_id FROM fact)
+"""
+
+CORRECTION_CHANGES_SQL = FLOW_CTES + """
+, updated AS (SELECT * FROM audit WHERE approval_status = 'updated')
+SELECT listing_id, field, original_value, corrected_value, applied FROM (
+  SELECT listing_id, 'listing_price' AS field, CAST(listing_price AS VARCHAR) AS original_value, CAST(corrected_listing_price AS VARCHAR) AS corrected_value, true AS applied FROM updated
+  UNION ALL SELECT listing_id, 'vin', vin, corrected_vin, true FROM updated
+  UNION ALL SELECT listing_id, 'make', make, corrected_make, true FROM updated
+  UNION ALL SELECT listing_id, 'model', model, corrected_model, true FROM updated
+  UNION ALL SELECT listing_id, 'mileage', CAST(mileage AS VARCHAR), CAST(corrected_mileage AS VARCHAR), true FROM updated
+  UNION ALL SELECT listing_id, 'title_status', title_status, corrected_title_status, false FROM updated
+) WHERE corrected_value IS NOT NULL AND original_value IS DISTINCT FROM corrected_value
+"""
+
+REVIEW_TURNAROUND_SQL = FLOW_CTES + """
+SELECT approval_status, count(*) AS decisions,
+       avg((epoch_us(reviewed_at) - epoch_us(posting_date)) / 3600000000.0) AS avg_hours,
+       max((epoch_us(reviewed_at) - epoch_us(posting_date)) / 3600000000.0) AS max_hours
+FROM audit WHERE reviewed_at IS NOT NULL AND posting_date IS NOT NULL GROUP BY approval_status
+"""
+
+DAILY_QUALITY_REPORT_SQL = FLOW_CTES + """
+SELECT posting_day, sum(staged) AS staged, sum(automated) AS automated, sum(audited) AS audited,
+       sum(released) AS released, sum(quarantined) AS quarantined, sum(pending) AS pending
+FROM (
+  SELECT CAST(posting_date AS DATE) AS posting_day, 1 AS staged, 0 AS automated, 0 AS audited, 0 AS released, 0 AS quarantined, 0 AS pending FROM classified
+  UNION ALL SELECT CAST(posting_date AS DATE), 0, CASE WHEN record_resolution = 'automated' THEN 1 ELSE 0 END, 0,
+         CASE WHEN record_resolution IN ('approved', 'updated') THEN 1 ELSE 0 END, 0, 0 FROM fact
+  UNION ALL SELECT CAST(posting_date AS DATE), 0, 0, 1, 0, 0, CASE WHEN approval_status = 'pending' THEN 1 ELSE 0 END FROM audit
+  UNION ALL SELECT CAST(posting_date AS DATE), 0, 0, 0, 0, 1, 0 FROM quarantine
+) GROUP BY posting_day
+"""
+
+RESOLUTION_COUNTS_SQL = FLOW_CTES + """
+SELECT f.record_resolution, f.n AS fact_rows, coalesce(i.n, 0) AS inventory_rows
+FROM (SELECT record_resolution, count(*) AS n FROM fact GROUP BY record_resolution) f
+LEFT JOIN (SELECT record_resolution, count(*) AS n FROM inventory GROUP BY record_resolution) i
+  ON f.record_resolution IS NOT DISTINCT FROM i.record_resolution
+"""
+
+FLOW_RECONCILIATION_SQL = FLOW_CTES + """
+, c AS (
+  SELECT (SELECT count(*) FROM car_listings) AS raw_rows,
+         (SELECT count(DISTINCT id) FROM car_listings) AS raw_ids,
+         (SELECT count(*) FROM staged) AS staged_rows,
+         (SELECT count(*) FROM fact WHERE record_resolution = 'automated') AS automated_rows,
+         (SELECT count(*) FROM audit) AS audit_rows,
+         (SELECT count(*) FROM quarantine) AS quarantine_rows,
+         (SELECT count(*) FROM resolved) AS resolved_rows,
+         (SELECT count(*) FROM fact WHERE record_resolution <> 'automated') AS released_rows,
+         (SELECT count(*) FROM fact) AS fact_rows,
+         (SELECT count(*) FROM inventory) AS inventory_rows,
+         (SELECT count(*) FROM quarantine WHERE listing_id IN (SELECT listing_id FROM fact)) = 0 AS disjoint,
+         (SELECT count(*) FROM (SELECT * FROM inventory EXCEPT ALL SELECT * FROM fact)) = 0 AS inventory_in_fact
+)
+SELECT raw_rows, raw_ids, staged_rows, automated_rows, audit_rows, quarantine_rows, resolved_rows,
+       released_rows, fact_rows, inventory_rows, staged_rows = automated_rows + audit_rows AS staged_split,
+       fact_rows = automated_rows + released_rows AS fact_split, disjoint, inventory_in_fact
+FROM c
+"""
+
+# ---------------------------------------------------------------- fact and history reports
+
+WEEKLY_LISTING_TREND_SQL = FLOW_CTES + """
+SELECT state, CAST(date_trunc('week', posting_date) AS DATE) AS week_start, count(*) AS listings,
+       count(DISTINCT vin) AS vehicles, avg(listing_price) AS avg_price
+FROM fact GROUP BY state, CAST(date_trunc('week', posting_date) AS DATE)
+"""
+
+VIN_ATTRIBUTE_CONFLICTS_SQL = FLOW_CTES + """
+SELECT vin, count(*) AS listings, count(DISTINCT (make, model, year)) AS combinations, count(DISTINCT make) AS makes
+FROM fact GROUP BY vin HAVING count(DISTINCT (make, model, year)) > 1
+"""
+
+VIN_PRICE_HISTORY_SQL = FLOW_CTES + """
+, firsts AS (
+  SELECT vin, listing_price AS first_price FROM fact
+  QUALIFY row_number() OVER (PARTITION BY vin ORDER BY posting_date ASC NULLS LAST, listing_id ASC) = 1
+)
+SELECT f.vin, count(*) AS listings, avg(f.listing_price) AS avg_price, min(f.listing_price) AS min_price,
+       max(f.listing_price) AS max_price, any_value(x.first_price) AS first_price,
+       any_value(i.listing_price) AS latest_price, min(f.posting_date) AS first_posted, max(f.posting_date) AS last_posted
+FROM fact f JOIN firsts x ON f.vin = x.vin JOIN inventory i ON f.vin = i.vin
+GROUP BY f.vin
+"""
+
+VIN_PRICE_TIMELINE_SQL = FLOW_CTES + """
+SELECT f.vin, f.listing_id, f.posting_date, f.listing_price, i.listing_id AS current_listing_id,
+       f.listing_price - i.listing_price AS price_vs_current
+FROM fact f JOIN inventory i ON f.vin = i.vin
+"""
+
+PRICE_CHANGE_EVENTS_SQL = FLOW_CTES + """
+SELECT vin, listing_id, previous_listing_id, previous_price, listing_price, listing_price - previous_price AS price_change
+FROM (
+  SELECT vin, listing_id, listing_price,
+         lag(listing_id) OVER w AS previous_listing_id, lag(listing_price) OVER w AS previous_price,
+         row_number() OVER w AS rn
+  FROM fact WINDOW w AS (PARTITION BY vin ORDER BY posting_date ASC NULLS LAST, listing_id ASC)
+) WHERE rn > 1
+"""
+
+PRICE_DIRECTION_CHANGES_SQL = FLOW_CTES + """
+, diffs AS (
+  SELECT vin, posting_date, listing_id,
+         sign(listing_price - lag(listing_price) OVER (PARTITION BY vin ORDER BY posting_date ASC NULLS LAST, listing_id ASC)) AS direction
+  FROM fact
+),
+moves AS (
+  SELECT vin, direction <> lag(direction) OVER (PARTITION BY vin ORDER BY posting_date ASC NULLS LAST, listing_id ASC) AS turn
+  FROM diffs WHERE direction IS NOT NULL AND direction <> 0
+),
+turns AS (SELECT vin, count(*) FILTER (WHERE turn) AS direction_changes FROM moves GROUP BY vin),
+sizes AS (SELECT vin, count(*) AS listings, count(DISTINCT listing_price) AS distinct_prices FROM fact GROUP BY vin HAVING count(*) >= 3)
+SELECT s.vin, s.listings, s.distinct_prices, CAST(coalesce(t.direction_changes, 0) AS INTEGER) AS direction_changes
+FROM sizes s LEFT JOIN turns t ON s.vin = t.vin
+"""
+
+REPOST_ACTIVITY_SQL = FLOW_CTES + """
+SELECT vin, count(*) AS listings, count(DISTINCT region) AS regions, count(DISTINCT state) AS states,
+       min(posting_date) AS first_posted, max(posting_date) AS last_posted,
+       CAST(floor((epoch_us(max(posting_date)) - epoch_us(min(posting_date))) / 86400000000.0) AS INTEGER) AS span_days
+FROM fact GROUP BY vin HAVING count(*) >= 2
+"""
+
+LISTING_RANK_BY_VIN_SQL = LISTING_RANK_SQL
+
+# ---------------------------------------------------------------- inventory reports
+
+REGIONAL_INVENTORY_SUMMARY_SQL = FLOW_CTES + """
+SELECT state, region, count(*) AS vehicles, avg(listing_price) AS avg_price, min(listing_price) AS min_price,
+       max(listing_price) AS max_price, avg(mileage) AS avg_mileage
+FROM inventory GROUP BY state, region
+"""
+
+MAKE_MODEL_CATALOG_SQL = FLOW_CTES + """
+SELECT make, model, count(*) AS vehicles, min(listing_price) AS min_price, max(listing_price) AS max_price,
+       min(year) AS min_year, max(year) AS max_year
+FROM inventory GROUP BY make, model
+"""
+
+PRICE_BAND_HISTOGRAM_SQL = FLOW_CTES + """
+SELECT make, CAST(floor(listing_price / 5000.0) * 5000 AS BIGINT) AS band_start, count(*) AS vehicles
+FROM inventory GROUP BY make, CAST(floor(listing_price / 5000.0) * 5000 AS BIGINT)
+"""
+
+MARKET_PRICE_BY_MODEL_YEAR_SQL = FLOW_CTES + """
+SELECT make, model, year, count(*) AS vehicles, CAST(median(listing_price) AS DOUBLE) AS median_price
+FROM inventory GROUP BY make, model, year
+"""
+
+MAKE_SHARE_BY_STATE_SQL = FLOW_CTES + """
+SELECT state, make, vehicles, vehicles / sum(vehicles) OVER (PARTITION BY state) AS share,
+       CAST(row_number() OVER (PARTITION BY state ORDER BY vehicles DESC, make ASC NULLS LAST) AS INTEGER) AS rank
+FROM (SELECT state, make, count(*) AS vehicles FROM inventory GROUP BY state, make)
+"""
+
+INVENTORY_FRESHNESS_SQL = FLOW_CTES + """
+SELECT vin, listing_id, posting_date,
+       CAST(floor((epoch_us((SELECT max(posting_date) FROM fact)) - epoch_us(posting_date)) / 86400000000.0) AS INTEGER) AS age_days
+FROM inventory
+"""
+
+INVENTORY_GEO_GRID_SQL = FLOW_CTES + """
+SELECT CAST(floor(latitude) AS INTEGER) AS lat_cell, CAST(floor(longitude) AS INTEGER) AS lon_cell,
+       count(*) AS vehicles, avg(listing_price) AS avg_price
+FROM inventory
+WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)
+  AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+GROUP BY 1, 2
+"""
+
+# ---------------------------------------------------------------- shopper searches
+
+_SEARCH_CTES = FLOW_CTES + """
+, matches AS (
+  SELECT s.search_id, i.vin, i.listing_id, i.listing_price, i.mileage
+  FROM shopper_searches s JOIN inventory i ON
+    (s.make IS NULL OR lower(trim(i.make, ' ')) = lower(trim(s.make, ' ')))
+    AND (s.model IS NULL OR lower(trim(i.model, ' ')) = lower(trim(s.model, ' '))
+         OR starts_with(lower(trim(i.model, ' ')), lower(trim(s.model, ' ')) || ' '))
+    AND (s.min_price IS NULL OR i.listing_price >= s.min_price)
+    AND (s.max_price IS NULL OR i.listing_price <= s.max_price)
+    AND (s.max_mileage IS NULL OR i.mileage <= s.max_mileage)
+    AND (s.state IS NULL OR lower(trim(i.state, ' ')) = lower(trim(s.state, ' ')))
+),
+page AS (
+  SELECT search_id, vin, listing_id, listing_price, mileage,
+         CAST(row_number() OVER (PARTITION BY search_id ORDER BY listing_price ASC NULLS LAST, mileage ASC NULLS LAST, vin ASC) AS INTEGER) AS position
+  FROM matches QUALIFY position <= 20
+),
+terms AS (
+  SELECT search_id, monthly_budget, down_payment, apr, term_months,
+         (apr IS NOT NULL AND apr >= 0 AND term_months IS NOT NULL AND term_months > 0) AS usable
+  FROM shopper_searches
+)
+"""
+
+
+def _payment(financed: str) -> str:
+    return (
+        f"CASE WHEN NOT t.usable THEN NULL WHEN t.apr = 0 THEN {financed} / t.term_months "
+        f"ELSE {financed} * (t.apr / 12) / (1 - pow(1 + t.apr / 12, -t.term_months)) END"
+    )
+
+
+_FINANCED = "greatest(CAST(m.listing_price AS DOUBLE) - coalesce(t.down_payment, 0), 0)"
+
+SEARCH_INVENTORY_SQL = _SEARCH_CTES + "SELECT * FROM page"
+
+LOAN_PAYMENT_QUOTES_SQL = _SEARCH_CTES + f"""
+SELECT m.search_id, m.vin, {_FINANCED} AS financed, {_payment(_FINANCED)} AS monthly_payment
+FROM page m JOIN terms t ON m.search_id = t.search_id WHERE t.usable
+"""
+
+AFFORDABLE_INVENTORY_SQL = _SEARCH_CTES + f"""
+, quoted AS (
+  SELECT m.search_id, m.vin, {_payment(_FINANCED)} AS payment FROM matches m JOIN terms t ON m.search_id = t.search_id
+)
+SELECT t.search_id, count(q.vin) AS matches,
+       CASE WHEN t.monthly_budget IS NULL OR NOT t.usable THEN NULL
+            ELSE count(q.vin) FILTER (WHERE q.payment <= t.monthly_budget) END AS affordable,
+       arg_min(q.vin, (q.payment, q.vin)) FILTER (WHERE q.payment <= t.monthly_budget) AS best_vin,
+       min(q.payment) FILTER (WHERE q.payment <= t.monthly_budget) AS best_payment
+FROM terms t LEFT JOIN quoted q ON t.search_id = q.search_id
+GROUP BY t.search_id, t.monthly_budget, t.usable
+"""
