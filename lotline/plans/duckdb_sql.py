@@ -592,3 +592,13 @@ SELECT t.search_id, count(q.vin) AS matches,
 FROM terms t LEFT JOIN quoted q ON t.search_id = q.search_id
 GROUP BY t.search_id, t.monthly_budget, t.usable
 """
+
+# ---------------------------------------------------------------- sinks
+
+APPEND_REVIEW_DECISIONS_SQL = """
+SELECT listing_id, coalesce(approval_status, 'pending') AS approval_status, corrected_vin, corrected_make,
+       corrected_model, corrected_listing_price, corrected_mileage, corrected_title_status, review_notes, reviewed_at
+FROM listing_reviews
+"""
+
+RAW_LISTINGS_SQL = "SELECT * FROM car_listings"

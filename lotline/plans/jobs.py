@@ -18,7 +18,8 @@ from lotline.operators import checks, repair, reports, review, search, sketches
 from lotline.operators.history import rank_by_recency
 from lotline.plans import flow
 from lotline.plans.warehouse import build_warehouse
-from lotline.sources import tables
+from lotline.sources import csv_files, tables
+from lotline.sources.decisions import DecisionStore
 from lotline.sources.store import TableStore, fresh_folder
 
 
@@ -321,3 +322,19 @@ def loan_payment_quotes(spark: SparkSession, source_dir: str) -> DataFrame:
 def affordable_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     inv = flow.evaluate(_inputs(spark, source_dir)).inventory
     return search.affordable_inventory(tables.scan_searches(spark, source_dir), inv)
+
+
+# ---------------------------------------------------------------- sinks
+
+
+def export_fact_csv_chunks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the fact and export it as header-led CSV parts of at most ~240 MiB."""
+    fact = published(spark, source_dir, "listing_fact")
+    return csv_files.export_csv_parts(fact, fresh_folder(spark, "fact-csv"), "listing_id")
+
+
+def append_review_decisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append the review log as one batch to a new decision store; return the store."""
+    store = DecisionStore(spark, fresh_folder(spark, "decisions"))
+    store.append(tables.scan_reviews(spark, source_dir))
+    return store.read()

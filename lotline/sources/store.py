@@ -1,19 +1,24 @@
 """Published-table store with all-or-nothing runs.
 
 Every build writes its datasets into a fresh run folder and, only when all of
-them are written, appends one row to the store's commit log. Readers resolve
-the latest committed run, so they never see a half-written build or a mix of
-two builds; a build that fails or is stopped simply never commits, and the
-next one replaces every output by committing a complete new run. Nothing is
-overwritten in place and nothing is deleted: retention of old runs is the
-operator's choice.
+them are written, appends one row to the store's commit log naming the files
+of each table. Readers resolve the latest committed run, so they never see a
+half-written build or a mix of two builds; a build that fails or is stopped
+simply never commits, and the next one replaces every output by committing a
+complete new run. Nothing is overwritten in place and nothing is deleted:
+retention of old runs is the operator's choice.
+
+A table of a run is a list of parts. A full build writes one part per table;
+an incremental merge commits a run that reuses the previous run's parts and
+adds a part holding only the new rows.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +28,8 @@ _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.StringType()),
         T.StructField("committed_at", T.TimestampNTZType()),
-        T.StructField("tables", T.ArrayType(T.StringType())),
+        T.StructField("tables", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
+        T.StructField("schemas", T.MapType(T.StringType(), T.StringType())),
     ]
 )
 
@@ -58,27 +64,48 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 @dataclass
 class Run:
-    """One build in progress: a folder that only this build writes into."""
+    """One build: its own folder plus the parts of every table it holds."""
 
     store: "TableStore"
     run_id: str
-    written: list
+    parts: dict = field(default_factory=dict)
+    schemas: dict = field(default_factory=dict)
 
     @property
     def path(self) -> str:
         return f"{self.store.root}/runs/{self.run_id}"
 
-    def table_path(self, name: str) -> str:
-        return f"{self.path}/{name}"
+    @property
+    def written(self) -> list:
+        return list(self.parts)
+
+    def _write_part(self, name: str, df: DataFrame) -> str:
+        path = f"{self.path}/{name}/part-{len(self.parts.get(name, [])):05d}"
+        df.write.mode("errorifexists").parquet(path)
+        self.schemas[name] = df.schema.json()
+        return path
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as table ``name`` of this run and return it read back."""
-        df.write.mode("errorifexists").parquet(self.table_path(name))
-        self.written.append(name)
+        """Write ``df`` as the whole of table ``name`` and return it read back."""
+        self.parts[name] = [self._write_part(name, df)]
         return self.read(name)
 
+    def extend(self, name: str, base: "Run", df: DataFrame) -> DataFrame:
+        """Table ``name`` = ``base``'s parts of it plus a new part holding ``df``.
+
+        Returns the new part alone, read back.
+        """
+        self.parts[name] = list(base.parts.get(name, []))
+        path = self._write_part(name, df)
+        self.parts[name].append(path)
+        return self._read(name, [path])
+
+    def _read(self, name: str, paths: list) -> DataFrame:
+        schema = T.StructType.fromJson(json.loads(self.schemas[name]))
+        return self.store.spark.read.schema(schema).parquet(*paths)
+
     def read(self, name: str) -> DataFrame:
-        return self.store.spark.read.parquet(self.table_path(name))
+        return self._read(name, self.parts[name])
 
 
 class TableStore:
@@ -94,11 +121,11 @@ class TableStore:
 
     def begin(self) -> Run:
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        return Run(self, f"{stamp}-{uuid.uuid4().hex[:12]}", [])
+        return Run(self, f"{stamp}-{uuid.uuid4().hex[:12]}")
 
     def commit(self, run: Run) -> None:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        row = self.spark.createDataFrame([(run.run_id, now, list(run.written))], _COMMIT_SCHEMA)
+        row = self.spark.createDataFrame([(run.run_id, now, dict(run.parts), dict(run.schemas))], _COMMIT_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self.commit_log)
 
     def committed_runs(self) -> DataFrame:
@@ -110,14 +137,15 @@ class TableStore:
     def current_run(self) -> Run | None:
         """The latest committed run, or None before the first commit."""
         latest = self.committed_runs().agg(
-            F.max(F.struct("committed_at", "run_id", "tables")).alias("r")
+            F.max_by(F.struct("run_id", "tables", "schemas"), F.struct("committed_at", "run_id")).alias("r")
         ).first()
         if latest is None or latest["r"] is None:
             return None
-        return Run(self, latest["r"]["run_id"], list(latest["r"]["tables"]))
+        r = latest["r"]
+        return Run(self, r["run_id"], {k: list(v) for k, v in r["tables"].items()}, dict(r["schemas"]))
 
     def read(self, name: str) -> DataFrame:
         run = self.current_run()
-        if run is None or name not in run.written:
+        if run is None or name not in run.parts:
             raise LookupError(f"no committed run holds table {name!r}")
         return run.read(name)
