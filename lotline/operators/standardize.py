@@ -30,16 +30,24 @@ def is_kept_title(staged_title) -> F.Column:
     return staged_title.isNotNull() & ~staged_title.isin(*EXCLUDED_TITLES)
 
 
+def kept_rows(raw: DataFrame) -> DataFrame:
+    """Raw rows renamed to the staged names, excluded and NULL titles removed."""
+    renamed = raw.select(*[F.col(f"`{src}`").alias(dst) for dst, src in STAGED_FROM_RAW])
+    return renamed.where(is_kept_title(title_case("title_status")))
+
+
+def recase(kept: DataFrame) -> DataFrame:
+    """Upper-case codes and title-case names; nothing is trimmed."""
+    recased = {c: F.upper(c) for c in UPPER_CASED}
+    recased.update({c: title_case(c) for c in TITLE_CASED})
+    return kept.withColumns(recased).select(*[dst for dst, _ in STAGED_FROM_RAW])
+
+
 def stage_listings(raw: DataFrame) -> DataFrame:
-    """Standardise raw listings into the 18 staged columns.
+    """Standardise raw listings into the 18 staged columns, one row per id.
 
     Re-delivered copies share their id and are identical, so they collapse with
     a hash ``distinct`` (map-side combined) on the projected columns; the title
-    filter runs first so dropped rows are never shuffled. Nothing is trimmed.
+    filter runs first so dropped rows are never shuffled.
     """
-    renamed = raw.select(*[F.col(f"`{src}`").alias(dst) for dst, src in STAGED_FROM_RAW])
-    kept = renamed.where(is_kept_title(title_case("title_status")))
-    unique = kept.distinct()
-    recased = {c: F.upper(c) for c in UPPER_CASED}
-    recased.update({c: title_case(c) for c in TITLE_CASED})
-    return unique.withColumns(recased).select(*[dst for dst, _ in STAGED_FROM_RAW])
+    return recase(kept_rows(raw).distinct())

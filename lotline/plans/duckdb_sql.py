@@ -602,3 +602,16 @@ FROM listing_reviews
 """
 
 RAW_LISTINGS_SQL = "SELECT * FROM car_listings"
+
+# ---------------------------------------------------------------- streams
+
+UNIQUE_RAW_LISTINGS_SQL = "SELECT * FROM car_listings QUALIFY row_number() OVER (PARTITION BY id) = 1"
+
+DAILY_QUALITY_COUNTS_SQL = FLOW_CTES + f"""
+SELECT CAST(posting_date AS DATE) AS posting_day, count(*) AS listings,
+       count(*) FILTER (WHERE price_quality_status <> 'accepted') AS price_issues,
+       count(*) FILTER (WHERE mileage_quality_status <> 'accepted') AS mileage_issues,
+       count(*) FILTER (WHERE model_quality_status <> 'accepted') AS model_issues,
+       count(*) FILTER (WHERE {_blank('vin')}) AS vin_issues
+FROM classified GROUP BY 1
+"""
