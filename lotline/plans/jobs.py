@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotline.operators import checks, repair, reports, review, search, sketches
+from lotline.operators import checks, outcome_model, repair, reports, review, search, sketches
 from lotline.operators.history import rank_by_recency
 from lotline.plans import flow
 from lotline.plans.warehouse import build_warehouse
@@ -200,6 +200,11 @@ def held_after_review(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.held_after_review(flow.evaluate(_inputs(spark, source_dir)).resolved)
 
 
+def review_outcome_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted decisions for pending audit rows, learned from decided ones."""
+    return outcome_model.review_outcome_predictions(flow.evaluate(_inputs(spark, source_dir)).audit)
+
+
 def correction_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.correction_changes(flow.evaluate(_inputs(spark, source_dir)).audit)
 
