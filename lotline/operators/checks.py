@@ -56,64 +56,74 @@ def check_excluded_values(df: DataFrame, col: str, values) -> DataFrame:
     return df.where(F.col(col).isin(*values))
 
 
-def _one_row(dataset: str, check: str, column: str, failing: Column, source: DataFrame) -> DataFrame:
-    return source.agg(failing.cast("bigint").alias("failing")).select(
-        F.lit(dataset).alias("dataset"),
-        F.lit(check).alias("check"),
-        F.lit(column).alias("column_name"),
-        F.coalesce(F.col("failing"), F.lit(0)).cast("bigint").alias("failing"),
-    )
+def _count_if(cond: Column) -> Column:
+    return F.count(F.when(cond, F.lit(1)))
 
 
-def _null_count(col: str) -> Column:
-    return F.count(F.when(F.col(col).isNull(), F.lit(1)))
+def _dataset_checks(df: DataFrame, dataset: str, row_checks: list) -> DataFrame:
+    """Unique-id and row-level checks of one dataset in a single grouped pass.
+
+    Rows are grouped by listing_id once (narrow rows: the id and a few
+    counters); the second aggregation counts repeated ids and sums the
+    row-level violations. ``row_checks`` is a list of (check, column, condition).
+    """
+    per_id = df.groupBy("listing_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[_count_if(cond).alias(f"_c{i}") for i, (_, _, cond) in enumerate(row_checks)],
+    )
+    totals = per_id.agg(
+        _count_if(F.col("listing_id").isNotNull() & (F.col("_n") > 1)).alias("_unique"),
+        *[F.sum(f"_c{i}").alias(f"_c{i}") for i in range(len(row_checks))],
+    )
+    entries = [F.struct(F.lit("unique").alias("check"), F.lit("listing_id").alias("column_name"),
+                        F.col("_unique").cast("bigint").alias("failing"))]
+    entries += [
+        F.struct(F.lit(check).alias("check"), F.lit(column).alias("column_name"),
+                 F.coalesce(F.col(f"_c{i}"), F.lit(0)).cast("bigint").alias("failing"))
+        for i, (check, column, _) in enumerate(row_checks)
+    ]
+    return totals.select(F.explode(F.array(*entries)).alias("e")).select(
+        F.lit(dataset).alias("dataset"), "e.check", "e.column_name", "e.failing"
+    )
 
 
-def _duplicate_values(df: DataFrame, dataset: str, col: str) -> DataFrame:
-    dups = check_unique(df, col)
-    return _one_row(dataset, "unique", col, F.count(F.lit(1)), dups)
+def _is_null(col: str) -> Column:
+    return F.col(col).isNull()
 
 
 def run_checks(staged: DataFrame, fact: DataFrame, inventory: DataFrame) -> DataFrame:
-    """The sixteen assertions: dataset, check, column_name, failing, passed."""
-    rows = [
-        _duplicate_values(staged, "staged", "listing_id"),
-        _one_row("staged", "not_null", "listing_id", _null_count("listing_id"), staged),
-        _one_row(
-            "staged", "excluded_title", "title_status",
-            F.count(F.when(F.col("title_status").isin(*EXCLUDED_TITLES), F.lit(1))), staged,
-        ),
-        _duplicate_values(fact, "fact", "listing_id"),
-    ]
-    for col in ("listing_id", "listing_price", "vin", "make", "mileage", "record_resolution"):
-        rows.append(_one_row("fact", "not_null", col, _null_count(col), fact))
-    rows.append(
-        _one_row(
-            "fact", "accepted_values", "record_resolution",
-            F.count_distinct(
-                F.when(~F.col("record_resolution").isin(*RESOLUTIONS), F.col("record_resolution"))
-            ),
-            fact,
-        )
+    """The sixteen assertions: dataset, check, column_name, failing, passed.
+
+    failing counts distinct repeated values for 'unique', distinct values
+    outside the list for 'accepted_values', and violating rows otherwise.
+    """
+    staged_rows = _dataset_checks(staged, "staged", [
+        ("not_null", "listing_id", _is_null("listing_id")),
+        ("excluded_title", "title_status", F.col("title_status").isin(*EXCLUDED_TITLES)),
+    ])
+    fact_rows = _dataset_checks(fact, "fact", [
+        ("not_null", c, _is_null(c))
+        for c in ("listing_id", "listing_price", "vin", "make", "mileage", "record_resolution")
+    ])
+    outside = fact.where(F.col("record_resolution").isNotNull() & ~F.col("record_resolution").isin(*RESOLUTIONS))
+    accepted = outside.agg(F.count_distinct("record_resolution").cast("bigint").alias("failing")).select(
+        F.lit("fact").alias("dataset"), F.lit("accepted_values").alias("check"),
+        F.lit("record_resolution").alias("column_name"), "failing",
     )
-    rows += [
-        _duplicate_values(inventory, "inventory", "listing_id"),
-        _one_row("inventory", "not_null", "listing_id", _null_count("listing_id"), inventory),
-        _one_row("inventory", "not_null", "listing_price", _null_count("listing_price"), inventory),
-        _one_row(
-            "inventory", "positive", "listing_price",
-            F.count(F.when(F.col("listing_price") <= 0, F.lit(1))), inventory,
-        ),
-        _one_row(
-            "inventory", "coordinates", "latitude,longitude",
-            F.count(F.when(coordinates_out_of_range(F.col("latitude"), F.col("longitude")), F.lit(1))),
-            inventory,
-        ),
-    ]
-    report = reduce(DataFrame.unionByName, rows)
+    inventory_rows = _dataset_checks(inventory, "inventory", [
+        ("not_null", "listing_id", _is_null("listing_id")),
+        ("not_null", "listing_price", _is_null("listing_price")),
+        ("positive", "listing_price", F.col("listing_price") <= 0),
+        ("coordinates", "latitude,longitude", coordinates_out_of_range(F.col("latitude"), F.col("longitude"))),
+    ])
+    report = reduce(DataFrame.unionByName, [staged_rows, fact_rows, accepted, inventory_rows])
     return report.withColumn("passed", F.col("failing") == 0)
 
 
+def _null_count(col: str) -> Column:
+    return F.count(F.when(F.col(col).isNull(), F.lit(1)))
+
+
 def unique_listing_id_report(staged: DataFrame, fact: DataFrame, inventory: DataFrame) -> DataFrame:
     """Listing ids repeated within the staged data, the fact or the inventory."""
     parts = [

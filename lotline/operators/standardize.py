@@ -26,8 +26,11 @@ TITLE_CASED = (
 
 
 def is_kept_title(staged_title) -> F.Column:
-    """True when staging keeps a row with this (already title-cased) title."""
-    return staged_title.isNotNull() & ~staged_title.isin(*EXCLUDED_TITLES)
+    """Whether staging keeps a row with this (already title-cased) title.
+
+    NULL for a NULL title, which a filter drops like False.
+    """
+    return ~staged_title.isin(*EXCLUDED_TITLES)
 
 
 def kept_rows(raw: DataFrame) -> DataFrame:

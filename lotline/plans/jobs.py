@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotline.operators import checks, outcome_model, repair, reports, review, search, sketches
 from lotline.operators.history import rank_by_recency
 from lotline.plans import flow
-from lotline.plans.warehouse import build_warehouse
+from lotline.plans.warehouse import PUBLISHED, REVIEW_TABLES, build_warehouse
 from lotline.sources import csv_files, tables
 from lotline.sources.decisions import DecisionStore
 from lotline.sources.store import TableStore, fresh_folder
@@ -28,9 +28,13 @@ def _inputs(spark: SparkSession, source_dir: str) -> flow.FlowInputs:
 
 
 def published(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """Build and commit the whole warehouse, then read ``table`` from that run."""
+    """Build and commit the warehouse, then read ``table`` from that run.
+
+    Review-side tables only need the review half of the build.
+    """
     store = TableStore(spark, fresh_folder(spark, "warehouse"))
-    run = build_warehouse(_inputs(spark, source_dir), store)
+    wanted = REVIEW_TABLES if table in REVIEW_TABLES else PUBLISHED
+    run = build_warehouse(_inputs(spark, source_dir), store, tables=wanted)
     return run.read(table)
 
 
@@ -333,8 +337,8 @@ def affordable_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def export_fact_csv_chunks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the fact and export it as header-led CSV parts of at most ~240 MiB."""
-    fact = published(spark, source_dir, "listing_fact")
+    """Export the listing fact as header-led CSV parts of at most ~240 MiB."""
+    fact = flow.evaluate(_inputs(spark, source_dir)).fact
     return csv_files.export_csv_parts(fact, fresh_folder(spark, "fact-csv"), "listing_id")
 
 

@@ -24,22 +24,36 @@ PUBLISHED = (
 )
 
 
+REVIEW_TABLES = ("audit_queue", "quarantine_listings", "resolved_listings")
+
+
 def build_warehouse(
-    inputs: FlowInputs, store: TableStore, null_dates_first: bool = True, reviews: DataFrame | None = None
+    inputs: FlowInputs,
+    store: TableStore,
+    null_dates_first: bool = True,
+    reviews: DataFrame | None = None,
+    tables: tuple = PUBLISHED,
 ) -> Run:
-    """Rebuild every output from the inputs and commit them together.
+    """Rebuild the outputs from the inputs and commit them together.
 
     ``reviews`` replaces ``inputs.reviews`` (e.g. the durable decision store).
-    Review decisions are only read, never written.
+    ``tables`` limits the build to the review side (audit queue, quarantine,
+    resolved listings) when the fact and inventory are not wanted. Review
+    decisions are only read, never written.
     """
     run = store.begin()
     decisions = review.latest_reviews(reviews) if reviews is not None else current_reviews(inputs)
-    c = run.write("classified_listings", classified(inputs))
-    audit = run.write("audit_queue", review.audit_queue(c, decisions))
+    full = any(t in tables for t in ("classified_listings", "listing_fact", "consumer_inventory"))
+    if full:
+        c = run.write("classified_listings", classified(inputs))
+        audit = run.write("audit_queue", review.audit_queue(c, decisions))
+    else:
+        audit = run.write("audit_queue", review.audit_queue(classified(inputs), decisions))
     run.write("quarantine_listings", review.quarantine(audit))
     resolved = run.write("resolved_listings", review.resolved_listings(audit))
-    fact = run.write("listing_fact", review.listing_fact(c, resolved))
-    run.write("consumer_inventory", history.latest_per_vin(fact, null_dates_first))
+    if full:
+        fact = run.write("listing_fact", review.listing_fact(c, resolved))
+        run.write("consumer_inventory", history.latest_per_vin(fact, null_dates_first))
     store.commit(run)
     return run
 

@@ -81,13 +81,15 @@ def export_csv_parts(df: DataFrame, path: str, key: str, limit_bytes: int = PART
     record sizes (ordered by ``key``) gives each row a part number, so a part
     exceeds the limit by less than one record and a record is never split.
     Each (bucket, part) pair is written by exactly one task as one file that
-    starts with the header. The manifest lists every part file with its data
-    rows and its size in bytes.
+    starts with the header. The numbered rows are checkpointed once (in the
+    session's checkpoint folder) so sizing, writing and counting read the
+    same rows without recomputing the input. The manifest lists every part
+    file with its data rows and its size in bytes.
     """
     spark = df.sparkSession
     header_bytes = len((",".join(df.columns) + "\n").encode("utf-8"))
     capacity = max(1, limit_bytes - header_bytes)
-    sized = df.withColumn("_bytes", _record_bytes(df))
+    sized = df.withColumn("_bytes", _record_bytes(df)).checkpoint()
     total = sized.agg(F.sum("_bytes")).first()[0] or 0
     # A bucket is sorted by one task: keep it to a few parts' worth of text.
     buckets = max(1, math.ceil(total / (4 * capacity)))
@@ -95,21 +97,26 @@ def export_csv_parts(df: DataFrame, path: str, key: str, limit_bytes: int = PART
     w = Window.partitionBy("_bucket").orderBy(F.col(key)).rowsBetween(Window.unboundedPreceding, -1)
     numbered = bucketed.withColumn(
         "_part", F.floor(F.coalesce(F.sum("_bytes").over(w), F.lit(0)) / F.lit(capacity)).cast("bigint")
-    )
+    ).checkpoint()
     parts_estimate = max(1, math.ceil(total / capacity) + buckets)
-    out = numbered.repartition(parts_estimate, "_bucket", "_part")
     (
-        out.drop("_bytes")
+        numbered.drop("_bytes")
+        .repartition(parts_estimate, "_bucket", "_part")
         .write.mode("errorifexists")
         .partitionBy("_bucket", "_part")
         .options(**_DIALECT)
         .csv(path)
     )
-    return csv_manifest(spark, path)
+    counts = numbered.groupBy("_bucket", "_part").agg(F.count(F.lit(1)).alias("row_count"))
+    return csv_manifest(spark, path, counts)
+
 
+def csv_manifest(spark: SparkSession, path: str, counts: DataFrame | None = None) -> DataFrame:
+    """part_name (relative path), row_count and byte_count of every CSV part under ``path``.
 
-def csv_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """part_name (relative path), row_count and byte_count of every CSV part under ``path``."""
+    ``counts`` gives rows per (_bucket, _part) folder when the writer knows
+    them; otherwise every part is read back and counted.
+    """
     root = path.rstrip("/")
     files = (
         spark.read.format("binaryFile")
@@ -119,15 +126,23 @@ def csv_manifest(spark: SparkSession, path: str) -> DataFrame:
         .select(F.col("path").alias("file"), F.col("length").alias("byte_count"))
     )
     name = F.regexp_extract(F.col("file"), r"([^/]+/[^/]+/[^/]+\.csv)$", 1)
-    rows = (
-        _reader(spark)
-        .option("recursiveFileLookup", "true")
-        .csv(root)
-        .select(F.input_file_name().alias("file"))
-        .groupBy(name.alias("part_name"))
-        .agg(F.count(F.lit(1)).alias("row_count"))
-    )
-    return files.select(name.alias("part_name"), "byte_count").join(rows, "part_name", "left").select(
+    listed = files.select(name.alias("part_name"), "byte_count")
+    if counts is not None:
+        folder = F.concat(F.lit("_bucket="), F.col("_bucket"), F.lit("/_part="), F.col("_part"))
+        keyed = counts.select(folder.alias("_folder"), "row_count")
+        in_folder = listed.withColumn("_folder", F.regexp_extract("part_name", r"^([^/]+/[^/]+)/", 1))
+        rows = in_folder.join(keyed, "_folder", "left")
+    else:
+        per_file = (
+            _reader(spark)
+            .option("recursiveFileLookup", "true")
+            .csv(root)
+            .select(F.input_file_name().alias("file"))
+            .groupBy(name.alias("part_name"))
+            .agg(F.count(F.lit(1)).alias("row_count"))
+        )
+        rows = listed.join(per_file, "part_name", "left")
+    return rows.select(
         "part_name",
         F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"),
         F.col("byte_count").cast("bigint"),
