@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lotline.functions.text import is_blank, title_case, trim_spaces
-from lotline.operators import history
-from lotline.operators.review import AUTOMATED, PENDING, REJECTED, held_reason
+from lotline.operators.review import AUTOMATED, PENDING, held_reason
+from lotline.operators.sequences import SEQ, with_previous
 from lotline.operators.sizing import broadcast_if_bounded
 from lotline.operators.standardize import is_kept_title
 from lotline.schemas import FACT_COLUMNS, FLAG_COLUMNS, RAW_LISTINGS
@@ -377,42 +377,47 @@ def vin_price_timeline(inventory: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
+def _chronological_order() -> list[Column]:
+    """Oldest first within a vin, undated listings last, then by listing id."""
+    return [F.asc_nulls_last("posting_date"), F.asc("listing_id")]
+
+
 def price_change_events(fact: DataFrame) -> DataFrame:
-    """Each listing paired with the same vehicle's previous one, and the price change."""
-    w = history.chronological(fact)
-    paired = fact.select(
-        "vin",
-        "listing_id",
-        "listing_price",
-        F.lag("listing_id").over(w).alias("previous_listing_id"),
-        F.lag("listing_price").over(w).alias("previous_price"),
-        (F.row_number().over(w) > 1).alias("_has_previous"),
-    )
-    return paired.where("_has_previous").select(
+    """Each listing paired with the same vehicle's previous one, and the price change.
+
+    Uses the range-partitioned ordered scan, so a heavily reposted vin is
+    spread over many tasks instead of one window partition.
+    """
+    rows = fact.select("vin", "listing_id", "posting_date", "listing_price")
+    paired = with_previous(rows, "vin", _chronological_order(), ["listing_id", "listing_price"])
+    return paired.where(F.col(SEQ) > 1).select(
         "vin",
         "listing_id",
-        "previous_listing_id",
-        "previous_price",
+        F.col("prev_listing_id").alias("previous_listing_id"),
+        F.col("prev_listing_price").alias("previous_price"),
         "listing_price",
-        (F.col("listing_price") - F.col("previous_price")).alias("price_change"),
+        (F.col("listing_price") - F.col("prev_listing_price")).alias("price_change"),
     )
 
 
 def price_direction_changes(fact: DataFrame) -> DataFrame:
-    """Vehicles with 3+ listings and how often their price turns between up and down."""
-    w = history.chronological(fact)
-    diffs = fact.select(
-        "vin",
-        "listing_id",
-        "posting_date",
-        "listing_price",
-        F.signum(F.col("listing_price") - F.lag("listing_price").over(w)).alias("direction"),
+    """Vehicles with 3+ listings and how often their price turns between up and down.
+
+    Successive differences come from one ordered scan; zero moves are dropped
+    and a second ordered scan over the remaining moves compares each with the
+    previous one.
+    """
+    rows = fact.select("vin", "listing_id", "posting_date", "listing_price")
+    paired = with_previous(rows, "vin", _chronological_order(), ["listing_price"])
+    moves = paired.select(
+        "vin", F.col(SEQ).alias("position"),
+        F.signum(F.col("listing_price") - F.col("prev_listing_price")).cast("int").alias("direction"),
+    ).where(F.col("direction").isNotNull() & (F.col("direction") != 0))
+    turns = (
+        with_previous(moves, "vin", [F.asc("position")], ["direction"])
+        .groupBy("vin")
+        .agg(F.count(F.when(F.col("direction") != F.col("prev_direction"), F.lit(1))).cast("int").alias("direction_changes"))
     )
-    moves = diffs.where(F.col("direction").isNotNull() & (F.col("direction") != 0))
-    turns = moves.select(
-        "vin",
-        (F.col("direction") != F.lag("direction").over(history.chronological(moves))).alias("turn"),
-    ).groupBy("vin").agg(F.count(F.when(F.col("turn"), F.lit(1))).cast("int").alias("direction_changes"))
     sizes = fact.groupBy("vin").agg(
         F.count(F.lit(1)).alias("listings"), F.count_distinct("listing_price").alias("distinct_prices")
     ).where(F.col("listings") >= 3)
@@ -422,6 +427,14 @@ def price_direction_changes(fact: DataFrame) -> DataFrame:
     )
 
 
+def listing_rank_by_vin(fact: DataFrame, null_dates_first: bool = True) -> DataFrame:
+    """Each fact row's position within its vin, newest first (rank 1 = inventory row)."""
+    date = F.desc_nulls_first("posting_date") if null_dates_first else F.desc_nulls_last("posting_date")
+    rows = fact.select("listing_id", "vin", "posting_date")
+    ranked = with_previous(rows, "vin", [date, F.desc("listing_id")], [])
+    return ranked.select("listing_id", "vin", "posting_date", F.col(SEQ).cast("int").alias("listing_rank"))
+
+
 def repost_activity(fact: DataFrame) -> DataFrame:
     """How often and across how many regions and states each vehicle is reposted."""
     return (

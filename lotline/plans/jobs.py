@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lotline.operators import checks, outcome_model, repair, reports, review, search, sketches
-from lotline.operators.history import rank_by_recency
 from lotline.plans import flow
 from lotline.plans.warehouse import PUBLISHED, REVIEW_TABLES, build_warehouse
 from lotline.sources import csv_files, tables
@@ -96,8 +95,7 @@ def build_listing_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def listing_rank_by_vin(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact = flow.evaluate(_inputs(spark, source_dir)).fact
-    return rank_by_recency(fact).select("listing_id", "vin", "posting_date", "listing_rank")
+    return reports.listing_rank_by_vin(flow.evaluate(_inputs(spark, source_dir)).fact)
 
 
 # ---------------------------------------------------------------- checks
