@@ -27,6 +27,13 @@ def clean_dictionary(raw_dictionary: DataFrame) -> DataFrame:
     )
 
 
+def raw_dictionary_entries(raw_dictionary: DataFrame) -> DataFrame:
+    """The dictionary as written: no trimming, no merging (``manufacturer, match_key``)."""
+    return raw_dictionary.where(F.col("manufacturer").isNotNull()).select(
+        "manufacturer", F.lower("manufacturer").alias("match_key")
+    )
+
+
 def _first_word(c) -> F.Column:
     return F.substring_index(c, " ", 1)
 
@@ -48,13 +55,14 @@ def prefix_candidates(dictionary: DataFrame) -> DataFrame:
     )
 
 
-def attach_prefix_match(staged: DataFrame, dictionary: DataFrame) -> DataFrame:
+def attach_prefix_match(staged: DataFrame, dictionary: DataFrame, longest_only: bool = True) -> DataFrame:
     """Add ``_match`` (struct of key_length, match_key, manufacturer, or NULL).
 
     Only rows whose make IS NULL are looked up; the longest entry that the
     lower-cased model starts with, followed by one space, wins. The candidate
     table has one row per first word and a proven small size, so it is
-    broadcast and the listing side is never shuffled.
+    broadcast and the listing side is never shuffled. With ``longest_only``
+    off, every matching entry yields its own row.
     """
     candidates = broadcast_if_bounded(prefix_candidates(dictionary))
     lowered = F.lower(F.col("model"))
@@ -65,7 +73,8 @@ def attach_prefix_match(staged: DataFrame, dictionary: DataFrame) -> DataFrame:
     matching = F.filter(
         F.col("candidates"), lambda e: F.startswith(lowered, F.concat(e["match_key"], F.lit(" ")))
     )
-    return joined.withColumn("_match", F.get(matching, 0)).drop("_first_word", "first_word", "candidates")
+    pick = F.get(matching, 0) if longest_only else F.explode_outer(matching)
+    return joined.withColumn("_match", pick).drop("_first_word", "first_word", "candidates")
 
 
 def prefix_matches(staged: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -79,9 +88,9 @@ def prefix_matches(staged: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
-def repair_listings(staged: DataFrame, dictionary: DataFrame) -> DataFrame:
+def repair_listings(staged: DataFrame, dictionary: DataFrame, longest_only: bool = True) -> DataFrame:
     """Fill NULL makes from the dictionary, strip the prefix, classify the model."""
-    matched = attach_prefix_match(staged, dictionary)
+    matched = attach_prefix_match(staged, dictionary, longest_only)
     m = F.col("_match")
     repaired = matched.withColumns(
         {

@@ -81,14 +81,21 @@ def any_flag() -> Column:
     return total > 0
 
 
-def is_clean() -> Column:
-    """A classified row that needs no review: all statuses accepted, vin and make present."""
+def _present(col: str, blank_blocks: bool) -> Column:
+    return ~is_blank(F.col(col)) if blank_blocks else F.col(col).isNotNull()
+
+
+def is_clean(blank_blocks: bool = True) -> Column:
+    """A classified row admitted without review: all statuses accepted, vin and make present.
+
+    With ``blank_blocks`` off a blank make only needs to be non-NULL.
+    """
     return (
         (F.col("model_quality_status") == ACCEPTED)
         & (F.col("price_quality_status") == ACCEPTED)
         & (F.col("mileage_quality_status") == ACCEPTED)
         & ~is_blank(F.col("vin"))
-        & ~is_blank(F.col("make"))
+        & _present("make", blank_blocks)
     )
 
 
@@ -128,13 +135,13 @@ def resolved_listings(audit: DataFrame) -> DataFrame:
     return rechecked.select(*RESOLVED_COLUMNS)
 
 
-def release_gate() -> Column:
+def release_gate(blank_blocks: bool = True) -> Column:
     """Which resolved rows are admitted to the fact.
 
     'updated' rows must pass every recheck; 'approved' rows override the price
     and mileage thresholds but not a missing or impossible value.
     """
-    structural = ~is_blank(F.col("vin")) & ~is_blank(F.col("make"))
+    structural = ~is_blank(F.col("vin")) & _present("make", blank_blocks)
     updated_ok = (
         (F.col("approval_status") == UPDATED)
         & (F.col("resolved_model_quality_status") == ACCEPTED)
@@ -172,20 +179,25 @@ def held_reason() -> Column:
     )
 
 
-def automated_listings(classified: DataFrame) -> DataFrame:
-    return classified.where(is_clean()).select(
+def automated_listings(classified: DataFrame, blank_blocks: bool = True) -> DataFrame:
+    return classified.where(is_clean(blank_blocks)).select(
         *LISTING_COLUMNS, F.lit(AUTOMATED).alias("record_resolution")
     )
 
 
-def released_listings(resolved: DataFrame) -> DataFrame:
-    return resolved.where(release_gate()).select(
+def released_listings(resolved: DataFrame, blank_blocks: bool = True) -> DataFrame:
+    return resolved.where(release_gate(blank_blocks)).select(
         *LISTING_COLUMNS, F.col("approval_status").alias("record_resolution")
     )
 
 
-def listing_fact(classified: DataFrame, resolved: DataFrame) -> DataFrame:
+def listing_fact(classified: DataFrame, resolved: DataFrame, blank_blocks: bool = True) -> DataFrame:
     """Admitted listings: clean ones automatically plus reviewed ones released."""
-    return automated_listings(classified).unionByName(released_listings(resolved)).select(
-        *FACT_COLUMNS
-    )
+    return automated_listings(classified, blank_blocks).unionByName(
+        released_listings(resolved, blank_blocks)
+    ).select(*FACT_COLUMNS)
+
+
+def all_reviews(reviews: DataFrame) -> DataFrame:
+    """Every logged decision with a listing id, for joining without reduction."""
+    return reviews.where(F.col("listing_id").isNotNull()).select("listing_id", *REVIEW_COLUMNS)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from lotline.operators import classify, history, repair, review, standardize
+from lotline.plans.policy import DEFAULT, Policy
 from lotline.schemas import CLASSIFIED_COLUMNS
 from lotline.sources import tables
 
@@ -32,24 +33,31 @@ def staged(inputs: FlowInputs) -> DataFrame:
     return standardize.stage_listings(inputs.listings)
 
 
-def dictionary(inputs: FlowInputs) -> DataFrame:
-    return repair.clean_dictionary(inputs.dictionary)
+def dictionary(inputs: FlowInputs, policy: Policy = DEFAULT) -> DataFrame:
+    if policy.clean_dictionary:
+        return repair.clean_dictionary(inputs.dictionary)
+    return repair.raw_dictionary_entries(inputs.dictionary)
 
 
-def repaired(inputs: FlowInputs) -> DataFrame:
-    return repair.repair_listings(staged(inputs), dictionary(inputs))
+def repaired(inputs: FlowInputs, policy: Policy = DEFAULT) -> DataFrame:
+    return repair.repair_listings(staged(inputs), dictionary(inputs, policy), policy.clean_dictionary)
 
 
-def priced(inputs: FlowInputs) -> DataFrame:
-    return classify.classify_prices(repaired(inputs))
+def priced(inputs: FlowInputs, policy: Policy = DEFAULT) -> DataFrame:
+    return classify.classify_prices(repaired(inputs, policy))
 
 
-def classified(inputs: FlowInputs) -> DataFrame:
-    return classify.classify_mileages(priced(inputs)).select(*CLASSIFIED_COLUMNS)
+def classified(inputs: FlowInputs, policy: Policy = DEFAULT) -> DataFrame:
+    return classify.classify_mileages(priced(inputs, policy)).select(*CLASSIFIED_COLUMNS)
 
 
-def current_reviews(inputs: FlowInputs) -> DataFrame:
-    return review.latest_reviews(inputs.reviews)
+def decisions(reviews: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
+    """The decisions joined to the audit queue: the current one per listing, or all."""
+    return review.latest_reviews(reviews) if policy.latest_review_only else review.all_reviews(reviews)
+
+
+def current_reviews(inputs: FlowInputs, policy: Policy = DEFAULT) -> DataFrame:
+    return decisions(inputs.reviews, policy)
 
 
 @dataclass
@@ -64,17 +72,17 @@ class FlowOutputs:
     inventory: DataFrame
 
 
-def evaluate(inputs: FlowInputs, null_dates_first: bool = True) -> FlowOutputs:
+def evaluate(inputs: FlowInputs, policy: Policy = DEFAULT) -> FlowOutputs:
     """The whole flow as lazy frames, for reports that need no stored copy."""
-    c = classified(inputs)
-    audit = review.audit_queue(c, current_reviews(inputs))
+    c = classified(inputs, policy)
+    audit = review.audit_queue(c, current_reviews(inputs, policy))
     resolved = review.resolved_listings(audit)
-    fact = review.listing_fact(c, resolved)
+    fact = review.listing_fact(c, resolved, policy.blank_make_blocks)
     return FlowOutputs(
         classified=c,
         audit=audit,
         quarantine=review.quarantine(audit),
         resolved=resolved,
         fact=fact,
-        inventory=history.latest_per_vin(fact, null_dates_first),
+        inventory=history.latest_per_vin(fact, policy.null_dates_first),
     )

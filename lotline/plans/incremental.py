@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from lotline.operators import history, review
-from lotline.plans.flow import FlowInputs, classified
+from lotline.plans.flow import FlowInputs, classified, decisions
+from lotline.plans.policy import DEFAULT, Policy
 from lotline.sources.store import Run, TableStore
 
 
@@ -25,24 +26,24 @@ def merge_listings(
     new_listings: DataFrame,
     reviews: DataFrame,
     dictionary: DataFrame,
-    null_dates_first: bool = True,
+    policy: Policy = DEFAULT,
 ) -> Run:
     """Classify and route ``new_listings`` and commit them into ``store``'s tables."""
     base = store.current_run()
     if base is None:
         raise LookupError("merge_listings needs a committed warehouse to merge into")
     known = base.read("classified_listings").select("listing_id")
-    fresh = classified(FlowInputs(new_listings, reviews, dictionary)).join(known, "listing_id", "left_anti")
+    fresh = classified(FlowInputs(new_listings, reviews, dictionary), policy).join(known, "listing_id", "left_anti")
 
     run = store.begin()
     new_classified = run.extend("classified_listings", base, fresh)
     new_audit = run.extend(
-        "audit_queue", base, review.audit_queue(new_classified, review.latest_reviews(reviews))
+        "audit_queue", base, review.audit_queue(new_classified, decisions(reviews, policy))
     )
     run.extend("quarantine_listings", base, review.quarantine(new_audit))
     new_resolved = run.extend("resolved_listings", base, review.resolved_listings(new_audit))
-    new_fact = run.extend("listing_fact", base, review.listing_fact(new_classified, new_resolved))
+    new_fact = run.extend("listing_fact", base, review.listing_fact(new_classified, new_resolved, policy.blank_make_blocks))
     candidates = base.read("consumer_inventory").unionByName(new_fact)
-    run.write("consumer_inventory", history.latest_per_vin(candidates, null_dates_first))
+    run.write("consumer_inventory", history.latest_per_vin(candidates, policy.null_dates_first))
     store.commit(run)
     return run

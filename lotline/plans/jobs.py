@@ -3,7 +3,7 @@
 ``<name>.parquet`` (car_listings, listing_reviews, make_dictionary,
 shopper_searches).
 
-Jobs whose contract is to publish tables (the audit queue, quarantine,
+Jobs that publish tables (the audit queue, quarantine,
 resolved listings, listing fact and consumer inventory) build the warehouse
 into a fresh store under the session's ``spark.checkpoint.dir`` and return the
 requested table read back from the committed run. Reports evaluate the flow

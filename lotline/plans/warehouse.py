@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from lotline.operators import history, review
-from lotline.plans.flow import FlowInputs, FlowOutputs, classified, current_reviews
+from lotline.plans.flow import FlowInputs, FlowOutputs, classified, decisions
+from lotline.plans.policy import DEFAULT, Policy
 from lotline.sources.store import Run, TableStore
 
 PUBLISHED = (
@@ -30,7 +31,7 @@ REVIEW_TABLES = ("audit_queue", "quarantine_listings", "resolved_listings")
 def build_warehouse(
     inputs: FlowInputs,
     store: TableStore,
-    null_dates_first: bool = True,
+    policy: Policy = DEFAULT,
     reviews: DataFrame | None = None,
     tables: tuple = PUBLISHED,
 ) -> Run:
@@ -42,18 +43,18 @@ def build_warehouse(
     decisions are only read, never written.
     """
     run = store.begin()
-    decisions = review.latest_reviews(reviews) if reviews is not None else current_reviews(inputs)
+    current = decisions(reviews if reviews is not None else inputs.reviews, policy)
     full = any(t in tables for t in ("classified_listings", "listing_fact", "consumer_inventory"))
     if full:
-        c = run.write("classified_listings", classified(inputs))
-        audit = run.write("audit_queue", review.audit_queue(c, decisions))
+        c = run.write("classified_listings", classified(inputs, policy))
+        audit = run.write("audit_queue", review.audit_queue(c, current))
     else:
-        audit = run.write("audit_queue", review.audit_queue(classified(inputs), decisions))
+        audit = run.write("audit_queue", review.audit_queue(classified(inputs, policy), current))
     run.write("quarantine_listings", review.quarantine(audit))
     resolved = run.write("resolved_listings", review.resolved_listings(audit))
     if full:
-        fact = run.write("listing_fact", review.listing_fact(c, resolved))
-        run.write("consumer_inventory", history.latest_per_vin(fact, null_dates_first))
+        fact = run.write("listing_fact", review.listing_fact(c, resolved, policy.blank_make_blocks))
+        run.write("consumer_inventory", history.latest_per_vin(fact, policy.null_dates_first))
     store.commit(run)
     return run
 

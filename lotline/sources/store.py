@@ -149,3 +149,14 @@ class TableStore:
         if run is None or name not in run.parts:
             raise LookupError(f"no committed run holds table {name!r}")
         return run.read(name)
+
+
+def publish_views(frames: dict) -> None:
+    """Expose datasets to SQL as temporary views without storing them."""
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
+
+
+def publish_run_views(run: Run, prefix: str = "") -> None:
+    """Register every table of a (committed) run as a temporary view."""
+    publish_views({f"{prefix}{name}": run.read(name) for name in run.parts})

@@ -9,12 +9,12 @@ import pytest
 
 from lotline.functions import title_case
 from lotline.plans import flow
+from lotline.plans.policy import DEFAULT, LITERAL
 from tests.listings import frames, raw_row, review_row
 
 
-@pytest.fixture(scope="module")
-def built(spark):
-    listings = [
+def _listings():
+    return [
         raw_row(1),
         raw_row(2, title_status="SALVAGE"),
         raw_row(3, title_status="parts only"),
@@ -74,7 +74,10 @@ def built(spark):
         raw_row(70, lat=None, long=None),
         raw_row(1),  # a re-delivered copy
     ]
-    reviews = [
+
+
+def _reviews():
+    return [
         review_row(40, "approved"),
         review_row(41, "approved", corrected_listing_price=22000),
         review_row(42, "updated", corrected_listing_price=22000),
@@ -92,18 +95,33 @@ def built(spark):
         review_row(999, "approved"),
         review_row(None, "rejected"),
     ]
-    out = flow.evaluate(frames(spark, listings, reviews))
+
+
+def _build(spark, policy=DEFAULT):
+    inputs = frames(spark, _listings(), _reviews())
+    out = flow.evaluate(inputs, policy)
     return {
-        "staged": {r.listing_id: r for r in flow.staged(frames(spark, listings, reviews)).collect()},
+        "staged": {r.listing_id: r for r in flow.staged(inputs).collect()},
         "classified": {r.listing_id: r for r in out.classified.collect()},
         "audit": {r.listing_id: r for r in out.audit.collect()},
         "quarantine": {r.listing_id: r for r in out.quarantine.collect()},
         "resolved": {r.listing_id: r for r in out.resolved.collect()},
         "fact": [r for r in out.fact.collect()],
         "inventory": {r.vin: r for r in out.inventory.collect()},
+        "audit_rows": [r for r in out.audit.collect()],
     }
 
 
+@pytest.fixture(scope="module")
+def built(spark):
+    return _build(spark)
+
+
+@pytest.fixture(scope="module")
+def literal(spark):
+    return _build(spark, LITERAL)
+
+
 def fact_row(built, listing_id):
     rows = [r for r in built["fact"] if r.listing_id == listing_id]
     assert len(rows) <= 1
@@ -223,3 +241,31 @@ def test_inventory_keeps_latest_valid_listing(built, vin, listing_id):
 def test_inventory_has_out_of_range_coordinates(built):
     ids = {r.listing_id for r in built["inventory"].values()}
     assert {67, 68, 69, 70} <= ids
+
+
+def test_literal_duplicate_dictionary_entry_doubles_the_listing(literal):
+    rows = [r for r in literal["fact"] if r.listing_id == 11]
+    assert len(rows) == 2 and {(r.make, r.model) for r in rows} == {("Mazda", "Cx-5")}
+
+
+def test_literal_trailing_space_entry_does_not_repair(literal):
+    assert literal["audit"][12].has_make_issue == 1
+    assert not [r for r in literal["fact"] if r.listing_id == 12]
+
+
+def test_literal_blank_make_is_also_admitted(literal):
+    assert literal["audit"][16].has_make_issue == 1
+    assert [r.record_resolution for r in literal["fact"] if r.listing_id == 16] == ["automated"]
+
+
+def test_literal_every_decision_joins_the_audit(literal):
+    assert sorted(r.approval_status for r in literal["audit_rows"] if r.listing_id == 52) == ["approved", "rejected"]
+    assert 52 in literal["quarantine"]
+    assert [r.record_resolution for r in literal["fact"] if r.listing_id == 52] == ["approved"]
+
+
+def test_literal_matches_default_elsewhere(built, literal):
+    differing = {11, 12, 16, 52}
+    default_ids = sorted(r.listing_id for r in built["fact"] if r.listing_id not in differing)
+    literal_ids = sorted(r.listing_id for r in literal["fact"] if r.listing_id not in differing)
+    assert default_ids == literal_ids
