@@ -3,11 +3,17 @@
 Each ``start_*`` function takes a streaming DataFrame and output/checkpoint
 locations and returns the started ``StreamingQuery``; ``run_to_end`` drives a
 query over everything available and stops it (for scheduled catch-up runs).
+
+Keyed stores (current decisions, the inventory, per-day counts) are tables
+bucketed by a hash of their key; each micro-batch rewrites only the buckets
+its rows touch and commits a new run that reuses all other buckets.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -77,6 +83,27 @@ def attach_decisions(flagged: DataFrame, reviews: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- keyed stores via foreachBatch
 
 
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table of ``store`` holding one row per ``key``, stored in ``buckets`` hash buckets.
+
+    Each bucket is its own folder, so a micro-batch rewrites only the buckets
+    its keys fall into and the new run reuses every other bucket's files.
+    """
+
+    store: TableStore
+    name: str
+    key: str
+    buckets: int = 64
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets))
+
+
+def _bucket_of(path: str) -> int:
+    return int(path.rsplit("_bucket=", 1)[1])
+
+
 def _epoch_committed(store: TableStore, epoch_id: int) -> bool:
     tag = f"epoch-{epoch_id:012d}-"
     return store.committed_runs().where(F.col("run_id").startswith(tag)).limit(1).count() > 0
@@ -88,30 +115,50 @@ def _begin_epoch(store: TableStore, epoch_id: int):
     return run
 
 
-def keyed_merge(store: TableStore, table: str, merge) -> callable:
-    """A foreachBatch function that replaces ``table`` by ``merge(current, batch)``.
+def keyed_merge(target: KeyedTable, prepare, combine) -> callable:
+    """A foreachBatch function merging each micro-batch into ``target``.
 
-    The merged table is committed as a new run tagged with the micro-batch id;
-    a replayed micro-batch whose run is already committed is skipped.
+    ``prepare(batch)`` gives the rows the batch contributes, keyed by the
+    table's key; ``combine(current, delta)`` merges them with the stored rows
+    of the touched buckets (``current`` is None when there are none). The
+    result is committed as a new run tagged with the micro-batch id, so a
+    replayed micro-batch is skipped.
     """
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
+        store = target.store
         if _epoch_committed(store, epoch_id):
             return
-        base = store.current_run()
-        current = base.read(table) if base is not None and table in base.parts else None
-        merged = merge(current, batch)
-        run = _begin_epoch(store, epoch_id)
-        run.write(table, merged)
-        store.commit(run)
+        delta = prepare(batch).withColumn("_bucket", target.bucket()).persist()
+        try:
+            touched = {r[0] for r in delta.select("_bucket").distinct().collect()}
+            if not touched:
+                return
+            base = store.current_run()
+            old = list(base.parts.get(target.name, [])) if base is not None else []
+            kept = [p for p in old if _bucket_of(p) not in touched]
+            affected = [p for p in old if _bucket_of(p) in touched]
+            current = base._read(target.name, affected) if affected else None
+            merged = combine(current, delta.drop("_bucket"))
+            run = _begin_epoch(store, epoch_id)
+            if base is not None:
+                run.parts.update({k: list(v) for k, v in base.parts.items()})
+                run.schemas.update(base.schemas)
+            out = f"{run.path}/{target.name}"
+            merged.withColumn("_bucket", target.bucket()).write.partitionBy("_bucket").parquet(out)
+            run.parts[target.name] = kept + [f"{out}/_bucket={b}" for b in sorted(touched)]
+            run.schemas[target.name] = merged.schema.json()
+            store.commit(run)
+        finally:
+            delta.unpersist()
 
     return apply
 
 
-def start_keyed_merge(stream: DataFrame, store: TableStore, table: str, merge, checkpoint: str,
+def start_keyed_merge(stream: DataFrame, target: KeyedTable, prepare, combine, checkpoint: str,
                       available_now: bool = True, output_mode: str = "append") -> StreamingQuery:
     writer = (
-        stream.writeStream.foreachBatch(keyed_merge(store, table, merge))
+        stream.writeStream.foreachBatch(keyed_merge(target, prepare, combine))
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
     )
@@ -119,23 +166,35 @@ def start_keyed_merge(stream: DataFrame, store: TableStore, table: str, merge, c
     return writer.start()
 
 
-def merge_decisions(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+def as_is(batch: DataFrame) -> DataFrame:
+    return batch
+
+
+def merge_decisions(current: DataFrame | None, delta: DataFrame) -> DataFrame:
     """Keep, per listing, the later of the stored and the arriving decisions."""
-    rows = batch if current is None else current.unionByName(batch)
+    rows = delta if current is None else current.unionByName(delta)
     return review.latest_reviews(rows)
 
 
-def merge_inventory(reviews: DataFrame, null_dates_first: bool = True):
-    """Merge function for the inventory: admit the batch's listings, keep each vin's latest."""
+def admitted_rows(reviews: DataFrame):
+    """Prepare function for the inventory: the fact rows a batch of classified listings yields."""
     decisions = review.latest_reviews(reviews)
 
-    def merge(current: DataFrame | None, classified_batch: DataFrame) -> DataFrame:
+    def prepare(classified_batch: DataFrame) -> DataFrame:
         audit = review.audit_queue(classified_batch, decisions)
-        fact = review.listing_fact(classified_batch, review.resolved_listings(audit))
+        return review.listing_fact(classified_batch, review.resolved_listings(audit))
+
+    return prepare
+
+
+def merge_inventory(null_dates_first: bool = True):
+    """Combine function for the inventory: keep each vin's latest fact row."""
+
+    def combine(current: DataFrame | None, fact: DataFrame) -> DataFrame:
         rows = fact if current is None else current.select(*FACT_COLUMNS).unionByName(fact)
         return history.latest_per_vin(rows, null_dates_first)
 
-    return merge
+    return combine
 
 
 # ---------------------------------------------------------------- per-day counts

@@ -45,12 +45,13 @@ def test_streamed_inventory_equals_batch_inventory(spark, scratch):
     expected = {r.vin: r.listing_id for r in flow.evaluate(inputs).inventory.collect()}
 
     store = TableStore(spark, f"{scratch}/inventory")
+    target = sq.KeyedTable(store, "consumer_inventory", "vin", buckets=4)
     dictionary = clean_dictionary(spark.createDataFrame([(m,) for m in DICTIONARY], schemas.DICTIONARY))
-    merge = sq.merge_inventory(inputs.reviews)
     for rows in _batches():
         _write(spark, feed, rows)
         classified = sq.classify_feed(feeds.listing_feed(spark, feed), dictionary)
-        sq.run_to_end(sq.start_keyed_merge(classified, store, "consumer_inventory", merge, checkpoint))
+        sq.run_to_end(sq.start_keyed_merge(classified, target, sq.admitted_rows(inputs.reviews),
+                                           sq.merge_inventory(), checkpoint))
     got = {r.vin: r.listing_id for r in store.read("consumer_inventory").collect()}
     assert got == expected
     assert got["CAR"] == 4
@@ -59,11 +60,13 @@ def test_streamed_inventory_equals_batch_inventory(spark, scratch):
 def test_daily_counts_include_late_days(spark, scratch):
     feed, checkpoint = f"{scratch}/feed", f"{scratch}/cp"
     store = TableStore(spark, f"{scratch}/daily")
+    target = sq.KeyedTable(store, "daily", "posting_day", buckets=4)
     dictionary = clean_dictionary(spark.createDataFrame([(m,) for m in DICTIONARY], schemas.DICTIONARY))
     for rows in _batches():
         _write(spark, feed, rows)
         counts = sq.daily_quality_counts(sq.classify_feed(feeds.listing_feed(spark, feed), dictionary))
-        sq.run_to_end(sq.start_keyed_merge(counts, store, "daily", sq.merge_day_counts, checkpoint, output_mode="update"))
+        sq.run_to_end(sq.start_keyed_merge(counts, target, sq.as_is, sq.merge_day_counts, checkpoint,
+                                           output_mode="update"))
     got = {str(r.posting_day): (r.listings, r.price_issues, r.mileage_issues) for r in store.read("daily").collect()}
     assert got == {"2021-04-01": (4, 1, 1), "2021-06-01": (1, 0, 0), "2020-01-01": (1, 0, 0)}
 
@@ -77,7 +80,24 @@ def test_decision_merge_is_order_independent(spark, scratch):
         for r in order:
             spark.createDataFrame([r], schemas.REVIEWS).write.mode("append").parquet(folder)
         store = TableStore(spark, f"{scratch}/store-{id(order)}")
+        target = sq.KeyedTable(store, "current", "listing_id", buckets=3)
         stream = feeds.review_feed(spark, folder).where("listing_id IS NOT NULL")
-        sq.run_to_end(sq.start_keyed_merge(stream, store, "current", sq.merge_decisions, f"{scratch}/cp-{id(order)}"))
+        sq.run_to_end(sq.start_keyed_merge(stream, target, sq.as_is, sq.merge_decisions, f"{scratch}/cp-{id(order)}"))
         got = {r.listing_id: r.approval_status for r in store.read("current").collect()}
         assert got == expected
+
+
+def test_micro_batches_rewrite_only_touched_buckets(spark, scratch):
+    folder = f"{scratch}/feed"
+    for i in range(6):
+        spark.createDataFrame([review_row(i, "approved")], schemas.REVIEWS).write.mode("append").parquet(folder)
+    store = TableStore(spark, f"{scratch}/store")
+    target = sq.KeyedTable(store, "current", "listing_id", buckets=16)
+    stream = feeds.review_feed(spark, folder)
+    sq.run_to_end(sq.start_keyed_merge(stream, target, sq.as_is, sq.merge_decisions, f"{scratch}/cp"))
+    runs = sorted(store.committed_runs().collect(), key=lambda r: r.committed_at)
+    assert len(runs) == 6
+    last, previous = set(runs[-1].tables["current"]), set(runs[-2].tables["current"])
+    # One bucket rewritten (its old folder, if any, replaced); every other bucket reused as is.
+    assert len(last - previous) == 1 and len(previous - last) <= 1
+    assert store.read("current").count() == 6
