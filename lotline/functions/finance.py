@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 
 def financed_amount(price: Column, down_payment: Column) -> Column:
-    """Amount borrowed: price less the down payment (NULL means none), never negative."""
-    return F.greatest(price.cast("double") - F.coalesce(down_payment, F.lit(0.0)), F.lit(0.0))
+    """Amount borrowed: price less the down payment (NULL means none), never negative.
+
+    NULL when the price is NULL (``greatest`` alone would skip the NULL and give 0).
+    """
+    borrowed = price.cast("double") - F.coalesce(down_payment, F.lit(0.0))
+    return F.when(borrowed.isNotNull(), F.greatest(borrowed, F.lit(0.0)))
 
 
 def loan_payment(financed: Column, apr: Column, term_months: Column) -> Column:

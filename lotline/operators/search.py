@@ -1,12 +1,25 @@
 """Shopper searches against the consumer inventory, with loan quotes.
 
-A search filters by make, model, price, mileage and state, each optional.
-Make and state are equality tests and a model filter implies equality of the
-model's first word, so every search is answered through an equi-join: the
-inventory is keyed once per filter pattern (which of make / state / model a
-search uses) and each search joins only the keys of its own pattern. Price and
-mileage bounds are applied after the join. No search is compared with vehicles
-of other makes or states, and nothing is broadcast that grows with the data.
+A search filters by make, state and model (equality, the model by whole-word
+prefix) and by price range and maximum mileage, each optional. The plan never
+pairs a search with every vehicle of its make or state:
+
+1. Each vehicle is keyed once per filter pattern the searches use (which of
+   make / state / model they set), the model by each of its whole-word
+   prefixes, so make, state and model become one equality key ``gkey``.
+2. Vehicles are ranked within their key by (price, mileage, vin) with the
+   range-partitioned ordered scan, so a key holding a large share of the
+   inventory is still spread over many tasks.
+3. An as-of pass over vehicles and search bounds (same ordered scan, carrying
+   the last vehicle rank seen) gives every search the exact rank interval of
+   its price range.
+4. Candidates are produced by joining (key, rank) for ranks inside that
+   interval only: all of them for match counts, and for the first page a rank
+   window that starts at the interval and doubles (20, 40, 80, ...) only for
+   searches that still lack twenty matches after the mileage filter.
+
+Remaining filters (mileage, NULL prices) are applied to the candidates, so
+the answer is exact.
 """
 
 from __future__ import annotations
@@ -16,85 +29,151 @@ from pyspark.sql import functions as F
 
 from lotline.functions.finance import financed_amount, loan_payment
 from lotline.functions.text import trim_spaces
+from lotline.operators.sequences import SEQ, with_previous
 
 PAGE_SIZE = 20
 
 # Bits of a search's filter pattern.
 MAKE, STATE, MODEL = 1, 2, 4
-PATTERNS = [p for p in range(1, 8)]
+SEP = "\u001f"
 
 
 def _norm(c: Column) -> Column:
     return F.lower(trim_spaces(c))
 
 
-def _first_word(c: Column) -> Column:
-    return F.substring_index(c, " ", 1)
+def _pattern() -> Column:
+    return (
+        F.when(F.col("make").isNotNull(), F.lit(MAKE)).otherwise(0)
+        + F.when(F.col("state").isNotNull(), F.lit(STATE)).otherwise(0)
+        + F.when(F.col("model").isNotNull(), F.lit(MODEL)).otherwise(0)
+    )
 
 
-def _keyed(pattern: Column, make: Column, state: Column, word: Column) -> list[Column]:
-    """Join keys for a filter pattern; unused parts are the empty string."""
+def _gkey(pattern: Column, make: Column, state: Column, model: Column) -> Column:
     def part(bit: int, value: Column) -> Column:
-        return F.when((pattern.bitwiseAND(F.lit(bit))) != 0, value).otherwise(F.lit(""))
+        return F.when(pattern.bitwiseAND(F.lit(bit)) != 0, value).otherwise(F.lit(""))
 
-    return [pattern.alias("k_pattern"), part(MAKE, make).alias("k_make"),
-            part(STATE, state).alias("k_state"), part(MODEL, word).alias("k_word")]
+    # NULL in a used part makes the whole key NULL, so it matches nothing.
+    return F.concat(pattern.cast("string"), F.lit(SEP), part(MAKE, make), F.lit(SEP),
+                    part(STATE, state), F.lit(SEP), part(MODEL, model))
 
 
-def search_patterns(searches: DataFrame) -> DataFrame:
-    """Searches with their filter pattern and normalised equality keys."""
-    s_make = _norm(F.col("make"))
-    s_state = _norm(F.col("state"))
-    s_model = _norm(F.col("model"))
-    pattern = (
-        F.when(F.col("make").isNotNull(), F.lit(MAKE)).otherwise(0)
-        + F.when(F.col("state").isNotNull(), F.lit(STATE)).otherwise(0)
-        + F.when(F.col("model").isNotNull(), F.lit(MODEL)).otherwise(0)
-    )
+def search_keys(searches: DataFrame) -> DataFrame:
+    """Searches with their equality key and range filters."""
     return searches.select(
         "search_id",
-        s_model.alias("s_model"),
+        _gkey(_pattern(), _norm(F.col("make")), _norm(F.col("state")), _norm(F.col("model"))).alias("gkey"),
         F.col("min_price").alias("s_min_price"),
         F.col("max_price").alias("s_max_price"),
         F.col("max_mileage").alias("s_max_mileage"),
-        *_keyed(pattern, s_make, s_state, _first_word(s_model)),
     )
 
 
-def keyed_inventory(inventory: DataFrame) -> DataFrame:
-    """Each vehicle once per filter pattern, keyed like the searches of that pattern."""
-    v_model = _norm(F.col("model"))
-    per_pattern = inventory.select(
+def _word_prefixes(text: Column, max_words: Column) -> Column:
+    """``text`` cut before each space (whole-word prefixes) and ``text`` itself, up to ``max_words`` words."""
+    words = F.split(text, " ")
+    n = F.least(F.size(words), max_words)
+    cuts = F.transform(F.sequence(F.lit(1), n), lambda i: F.array_join(F.slice(words, 1, i), " "))
+    return F.array_distinct(F.concat(cuts, F.array(text)))
+
+
+def keyed_vehicles(inventory: DataFrame, searches: DataFrame) -> DataFrame:
+    """Each vehicle once per filter pattern in use (and per model prefix), with its key."""
+    patterns = searches.select(F.sort_array(F.collect_set(_pattern()))).scalar()
+    max_words = searches.select(F.max(F.size(F.split(_norm(F.col("model")), " ")))).scalar()
+    vehicles = inventory.select(
         "vin", "listing_id", "listing_price", "mileage",
-        v_model.alias("v_model"),
-        _norm(F.col("make")).alias("v_make"),
-        _norm(F.col("state")).alias("v_state"),
-        F.explode(F.array(*[F.lit(p) for p in PATTERNS])).alias("pattern"),
+        _norm(F.col("make")).alias("v_make"), _norm(F.col("state")).alias("v_state"),
+        _norm(F.col("model")).alias("v_model"),
+        max_words.alias("max_words"),
     )
-    return per_pattern.select(
-        "vin", "listing_id", "listing_price", "mileage", "v_model",
-        *_keyed(F.col("pattern"), F.col("v_make"), F.col("v_state"), _first_word(F.col("v_model"))),
-    ).where(F.col("k_make").isNotNull() & F.col("k_state").isNotNull() & F.col("k_word").isNotNull())
+    per_pattern = vehicles.select("*", F.explode(patterns).alias("pattern"))
+    model_keys = F.when(
+        F.col("pattern").bitwiseAND(F.lit(MODEL)) != 0,
+        _word_prefixes(F.col("v_model"), F.coalesce(F.col("max_words"), F.lit(1))),
+    ).otherwise(F.array(F.lit("")))
+    per_model = per_pattern.select("*", F.explode(model_keys).alias("model_key"))
+    return per_model.select(
+        _gkey(F.col("pattern"), F.col("v_make"), F.col("v_state"), F.col("model_key")).alias("gkey"),
+        "vin", "listing_id", "listing_price", "mileage",
+    ).where(F.col("gkey").isNotNull())
 
 
-def matching_vehicles(searches: DataFrame, inventory: DataFrame) -> DataFrame:
-    """(search_id, vin, listing_id, listing_price, mileage) for every match."""
-    s = search_patterns(searches)
-    v = keyed_inventory(inventory)
-    keys = ["k_pattern", "k_make", "k_state", "k_word"]
-    joined = s.join(v, keys)
-    model_ok = F.col("s_model").isNull() | (F.col("v_model") == F.col("s_model")) | F.startswith(
-        F.col("v_model"), F.concat(F.col("s_model"), F.lit(" "))
+def _vehicle_order() -> list[Column]:
+    return [F.asc_nulls_last("listing_price"), F.asc_nulls_last("mileage"), F.asc("vin")]
+
+
+def ranked_vehicles(keyed: DataFrame) -> DataFrame:
+    """Vehicles with ``vrank``: position within their key by (price, mileage, vin)."""
+    return with_previous(keyed, "gkey", _vehicle_order(), []).withColumnRenamed(SEQ, "vrank")
+
+
+def rank_intervals(ranked: DataFrame, keys: DataFrame) -> DataFrame:
+    """Per search: [r_lo, r_hi], the ranks of its key whose prices can meet its range.
+
+    Search bounds are placed among the vehicles (a lower bound before vehicles
+    of equal price, an upper bound after them) and pick up the last vehicle
+    rank seen before them.
+    """
+    vehicles = ranked.select(
+        "gkey", F.col("listing_price").alias("_price"), F.lit(1).alias("_kind"),
+        "mileage", "vin", F.lit(None).cast("bigint").alias("search_id"), F.col("vrank").alias("_vrank"),
+    )
+
+    def bound(price: str, kind: int) -> DataFrame:
+        return keys.select(
+            "gkey", F.col(price).alias("_price"), F.lit(kind).alias("_kind"),
+            F.lit(None).cast("bigint").alias("mileage"), F.lit(None).cast("string").alias("vin"),
+            "search_id", F.lit(None).cast("bigint").alias("_vrank"),
+        ).where(F.col(price).isNotNull())
+
+    mixed = vehicles.unionByName(bound("s_min_price", 0)).unionByName(bound("s_max_price", 2))
+    order = [F.asc_nulls_last("_price"), F.asc("_kind"), F.asc_nulls_last("mileage"),
+             F.asc_nulls_last("vin"), F.asc_nulls_last("search_id")]
+    located = with_previous(mixed, "gkey", order, [], fill=["_vrank"]).where(F.col("_kind") != 1)
+    before = located.groupBy("search_id").agg(
+        F.max(F.when(F.col("_kind") == 0, F.coalesce(F.col("last__vrank"), F.lit(0)))).alias("below_lo"),
+        F.max(F.when(F.col("_kind") == 2, F.coalesce(F.col("last__vrank"), F.lit(0)))).alias("upto_hi"),
+    )
+    sizes = ranked.groupBy("gkey").agg(F.max("vrank").alias("group_size"))
+    return keys.join(sizes, "gkey", "left").join(before, "search_id", "left").select(
+        "search_id", "gkey", "s_min_price", "s_max_price", "s_max_mileage",
+        (F.coalesce(F.col("below_lo"), F.lit(0)) + 1).alias("r_lo"),
+        F.when(F.col("s_max_price").isNull(), F.coalesce(F.col("group_size"), F.lit(0)))
+        .otherwise(F.coalesce(F.col("upto_hi"), F.lit(0))).alias("r_hi"),
     )
+
+
+def _candidates(intervals: DataFrame, ranked: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Vehicles of each search's key with rank in [first, last], exact filters applied."""
+    ranks = intervals.where(first <= last).select(
+        "search_id", "gkey", "s_min_price", "s_max_price", "s_max_mileage",
+        F.explode(F.sequence(first, last)).alias("vrank"),
+    )
+    joined = ranks.join(ranked, ["gkey", "vrank"])
     price_ok = (F.col("s_min_price").isNull() | (F.col("listing_price") >= F.col("s_min_price"))) & (
         F.col("s_max_price").isNull() | (F.col("listing_price") <= F.col("s_max_price"))
     )
     mileage_ok = F.col("s_max_mileage").isNull() | (F.col("mileage") <= F.col("s_max_mileage"))
-    return joined.where(model_ok & price_ok & mileage_ok).select(
-        "search_id", "vin", "listing_id", "listing_price", "mileage"
+    return joined.where(price_ok & mileage_ok).select(
+        "search_id", "vin", "listing_id", "listing_price", "mileage", "vrank"
     )
 
 
+def _prepared(searches: DataFrame, inventory: DataFrame):
+    keyed = keyed_vehicles(inventory, searches)
+    ranked = ranked_vehicles(keyed)
+    intervals = rank_intervals(ranked, search_keys(searches)).checkpoint()
+    return ranked, intervals
+
+
+def matching_vehicles(searches: DataFrame, inventory: DataFrame) -> DataFrame:
+    """(search_id, vin, listing_id, listing_price, mileage) for every match."""
+    ranked, intervals = _prepared(searches, inventory)
+    return _candidates(intervals, ranked, F.col("r_lo"), F.col("r_hi")).drop("vrank")
+
+
 def first_page(matches: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
     """The ``size`` cheapest matches per search (ties: lower mileage, then vin)."""
     w = Window.partitionBy("search_id").orderBy(
@@ -107,7 +186,30 @@ def first_page(matches: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
 
 
 def search_inventory(searches: DataFrame, inventory: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
-    return first_page(matching_vehicles(searches, inventory), size)
+    """Each search's first page, reading only as many ranks as it needs.
+
+    Round i reads ranks [start, start + width) of every search still short of
+    ``size`` matches, starting with width ``size`` and doubling; a search
+    stops when it has ``size`` matches or its interval is exhausted.
+    """
+    ranked, intervals = _prepared(searches, inventory)
+    pending = intervals.select("*", F.col("r_lo").alias("start"), F.lit(size).cast("bigint").alias("width"))
+    found = None
+    while True:
+        last = F.least(F.col("start") + F.col("width") - 1, F.col("r_hi"))
+        batch = _candidates(pending, ranked, F.col("start"), last).checkpoint()
+        found = batch if found is None else found.unionByName(batch).checkpoint()
+        counts = found.groupBy("search_id").agg(F.count(F.lit(1)).alias("_found"))
+        pending = (
+            pending.join(counts, "search_id", "left")
+            .where((F.coalesce(F.col("_found"), F.lit(0)) < size) & (F.col("start") + F.col("width") <= F.col("r_hi")))
+            .select(*intervals.columns, (F.col("start") + F.col("width")).alias("start"),
+                    (F.col("width") * 2).alias("width"))
+            .checkpoint()
+        )
+        if pending.limit(1).count() == 0:
+            break
+    return first_page(found.drop("vrank"), size)
 
 
 def with_payments(rows: DataFrame, searches: DataFrame) -> DataFrame:

@@ -45,9 +45,14 @@ def _nullable(series: pd.Series, dtype: T.DataType) -> pd.Series:
     return series
 
 
-def _summaries(key: str, carry: list):
+def _is_null(v) -> bool:
+    return v is None or (not isinstance(v, str) and pd.isna(v))
+
+
+def _summaries(key: str, carry: list, fill: list):
     def summarize(batches):
-        pid, rows, first_key, last_key, last_count, last_values = None, 0, None, None, 0, None
+        pid, rows, first_key, last_key, last_count = None, 0, None, None, 0
+        last_values, last_filled = None, [None] * len(fill)
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -56,38 +61,46 @@ def _summaries(key: str, carry: list):
             if rows == 0:
                 first_key = keys.iloc[0]
             tail = keys.iloc[-1]
-            if rows > 0 and _same(tail, last_key):
-                last_count += len(pdf)
-            else:
-                last_count = int(sum(1 for k in keys if _same(k, tail)))
+            continuing = rows > 0 and _same(tail, last_key)
+            in_tail = keys.map(lambda k: _same(k, tail)).to_numpy()
+            last_count = last_count + len(pdf) if continuing else int(in_tail.sum())
+            for i, f in enumerate(fill):
+                tail_values = pdf[f][in_tail].dropna()
+                if len(tail_values):
+                    last_filled[i] = tail_values.iloc[-1]
+                elif not continuing:
+                    last_filled[i] = None
             last_key = tail
             last_values = [pdf[c].iloc[-1] for c in carry]
             rows += len(pdf)
         if rows:
             yield pd.DataFrame(
-                [[pid, rows, first_key, last_key, last_count] + last_values],
-                columns=["pid", "rows", "first_key", "last_key", "last_count"] + [f"last_{c}" for c in carry],
+                [[pid, rows, first_key, last_key, last_count] + last_values + last_filled],
+                columns=["pid", "rows", "first_key", "last_key", "last_count"]
+                + [f"last_{c}" for c in carry] + [f"fill_{f}" for f in fill],
             )
 
     return summarize
 
 
-def _incoming(summaries: list) -> dict:
-    """Per partition id: (key, rows of that key before the partition, last carried values)."""
+def _incoming(summaries: list, carry: list, fill: list) -> dict:
+    """Per partition id: (key, rows of that key before it, last carried values, last non-null fills)."""
     incoming, state = {}, None
     for s in sorted(summaries, key=lambda r: r["pid"]):
         if state is not None and _same(state[0], s["first_key"]):
             incoming[s["pid"]] = state
+        values = [s[f"last_{c}"] for c in carry]
+        fills = [s[f"fill_{f}"] for f in fill]
         single = _same(s["first_key"], s["last_key"])
-        values = [s[k] for k in s if k.startswith("last_") and k not in ("last_key", "last_count")]
         if single and state is not None and _same(state[0], s["last_key"]):
-            state = (s["last_key"], state[1] + s["rows"], values)
+            fills = [v if not _is_null(v) else old for v, old in zip(fills, state[3])]
+            state = (s["last_key"], state[1] + s["rows"], values, fills)
         else:
-            state = (s["last_key"], s["last_count"], values)
+            state = (s["last_key"], s["last_count"], values, fills)
     return incoming
 
 
-def _numbering(key: str, carry: list, types: dict, incoming: dict):
+def _numbering(key: str, carry: list, fill: list, types: dict, incoming: dict):
     def number(batches):
         state, pid = None, None
         for pdf in batches:
@@ -107,24 +120,45 @@ def _numbering(key: str, carry: list, types: dict, incoming: dict):
             out = pdf.drop(columns=[PART])
             out[SEQ] = seq.astype("int64")
             for i, c in enumerate(carry):
-                values = _nullable(pdf[c], types[c])
-                prev = values.shift(1)
+                prev = _nullable(pdf[c], types[c]).shift(1)
                 prev[starts.values] = None
                 if continuing:
                     prev.iloc[0] = state[2][i]
                 out[f"prev_{c}"] = prev
-            state = (keys.iloc[-1], int(out[SEQ].iloc[-1]), [pdf[c].iloc[-1] for c in carry])
+            fills_after = []
+            for i, f in enumerate(fill):
+                values = _nullable(pdf[f], types[f])
+                before = values.shift(1)
+                before[starts.values] = None
+                if continuing:
+                    before.iloc[0] = state[3][i]
+                out[f"last_{f}"] = before.groupby(run.values).ffill()
+                through = values.groupby(run.values).ffill().iloc[-1]
+                if _is_null(through) and continuing and run.iloc[-1] == 0:
+                    through = state[3][i]
+                fills_after.append(through)
+            state = (keys.iloc[-1], int(out[SEQ].iloc[-1]), [pdf[c].iloc[-1] for c in carry], fills_after)
             yield out
 
     return number
 
 
-def with_previous(df: DataFrame, key: str, order: list[Column], carry: list[str], partitions: int | None = None) -> DataFrame:
-    """Add ``_seq`` (1-based position within ``key`` by ``order``) and ``prev_<c>``
-    (the previous row's ``c`` within the key, NULL for the first) for each carried column.
+def with_previous(
+    df: DataFrame,
+    key: str,
+    order: list[Column],
+    carry: list[str],
+    partitions: int | None = None,
+    fill: list[str] | None = None,
+) -> DataFrame:
+    """Add ``_seq`` (1-based position within ``key`` by ``order``), ``prev_<c>``
+    (the previous row's ``c`` within the key, NULL for the first) for each
+    carried column, and ``last_<f>`` (the last non-NULL ``f`` before the row
+    within the key) for each ``fill`` column, which gives as-of lookups.
 
     ``order`` must make the order total within a key (end it with a unique column).
     """
+    fill = list(fill or [])
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(key).asc_nulls_last(), *order]
@@ -147,13 +181,17 @@ def with_previous(df: DataFrame, key: str, order: list[Column], carry: list[str]
             T.StructField("last_count", T.LongType()),
         ]
         + [T.StructField(f"last_{c}", types[c]) for c in carry]
+        + [T.StructField(f"fill_{f}", types[f]) for f in fill]
     )
-    summaries = [r.asDict() for r in ranged.mapInPandas(_summaries(key, carry), summary_schema).collect()]
-    incoming = _incoming(summaries)
+    summaries = [
+        r.asDict() for r in ranged.mapInPandas(_summaries(key, carry, fill), summary_schema).collect()
+    ]
+    incoming = _incoming(summaries, carry, fill)
 
     out_schema = T.StructType(
         list(df.schema.fields)
         + [T.StructField(SEQ, T.LongType())]
         + [T.StructField(f"prev_{c}", types[c]) for c in carry]
+        + [T.StructField(f"last_{f}", types[f]) for f in fill]
     )
-    return ranged.mapInPandas(_numbering(key, carry, types, incoming), out_schema)
+    return ranged.mapInPandas(_numbering(key, carry, fill, types, incoming), out_schema)

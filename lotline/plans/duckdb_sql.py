@@ -571,7 +571,10 @@ def _payment(financed: str) -> str:
     )
 
 
-_FINANCED = "greatest(CAST(m.listing_price AS DOUBLE) - coalesce(t.down_payment, 0), 0)"
+_FINANCED = (
+    "(CASE WHEN m.listing_price IS NULL THEN NULL "
+    "ELSE greatest(CAST(m.listing_price AS DOUBLE) - coalesce(t.down_payment, 0), 0) END)"
+)
 
 SEARCH_INVENTORY_SQL = _SEARCH_CTES + "SELECT * FROM page"
 

@@ -34,3 +34,18 @@ def test_with_previous_matches_window_under_skew(spark):
     assert expected.exceptAll(got).count() == 0
     hot_partitions = got.where("vin = 'HOT'").select(F.spark_partition_id()).distinct().count()
     assert hot_partitions > 1
+
+
+def test_last_non_null_fill_matches_window(spark):
+    rng = random.Random(11)
+    rows = []
+    for i in range(5000):
+        key = "HOT" if rng.random() < 0.5 else f"K{rng.randint(0, 200)}"
+        value = None if rng.random() < 0.7 else rng.randint(0, 1000)
+        rows.append((key, i, value))
+    df = spark.createDataFrame(rows, "k string, pos long, v long")
+    got = with_previous(df, "k", [F.asc("pos")], [], partitions=9, fill=["v"])
+    w = Window.partitionBy("k").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    expected = df.select("*", F.row_number().over(Window.partitionBy("k").orderBy("pos")).cast("long").alias("_seq"),
+                         F.last("v", ignorenulls=True).over(w).alias("last_v"))
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
