@@ -163,7 +163,7 @@ def _candidates(intervals: DataFrame, ranked: DataFrame, first: Column, last: Co
 
 def _prepared(searches: DataFrame, inventory: DataFrame):
     keyed = keyed_vehicles(inventory, searches)
-    ranked = ranked_vehicles(keyed)
+    ranked = ranked_vehicles(keyed).checkpoint()
     intervals = rank_intervals(ranked, search_keys(searches)).checkpoint()
     return ranked, intervals
 
@@ -193,22 +193,28 @@ def search_inventory(searches: DataFrame, inventory: DataFrame, size: int = PAGE
     stops when it has ``size`` matches or its interval is exhausted.
     """
     ranked, intervals = _prepared(searches, inventory)
-    pending = intervals.select("*", F.col("r_lo").alias("start"), F.lit(size).cast("bigint").alias("width"))
-    found = None
+    pending = intervals.select(
+        "*", F.col("r_lo").alias("start"), F.lit(size).cast("bigint").alias("width"), F.lit(0).cast("bigint").alias("have")
+    )
+    batches = []
     while True:
         last = F.least(F.col("start") + F.col("width") - 1, F.col("r_hi"))
         batch = _candidates(pending, ranked, F.col("start"), last).checkpoint()
-        found = batch if found is None else found.unionByName(batch).checkpoint()
-        counts = found.groupBy("search_id").agg(F.count(F.lit(1)).alias("_found"))
+        batches.append(batch)
+        got = batch.groupBy("search_id").agg(F.count(F.lit(1)).alias("_got"))
+        have = F.col("have") + F.coalesce(F.col("_got"), F.lit(0))
         pending = (
-            pending.join(counts, "search_id", "left")
-            .where((F.coalesce(F.col("_found"), F.lit(0)) < size) & (F.col("start") + F.col("width") <= F.col("r_hi")))
+            pending.join(got, "search_id", "left")
+            .where((have < size) & (F.col("start") + F.col("width") <= F.col("r_hi")))
             .select(*intervals.columns, (F.col("start") + F.col("width")).alias("start"),
-                    (F.col("width") * 2).alias("width"))
+                    (F.col("width") * 2).alias("width"), have.alias("have"))
             .checkpoint()
         )
-        if pending.limit(1).count() == 0:
+        if pending.isEmpty():
             break
+    found = batches[0]
+    for b in batches[1:]:
+        found = found.unionByName(b)
     return first_page(found.drop("vrank"), size)
 
 

@@ -1,10 +1,12 @@
 """Ordered neighbours within a key, without sending a whole key to one task.
 
 ``with_previous`` numbers the rows of each key in a given order and attaches
-the previous row's values. A window partitioned by the key would do the same
-but would process each key in a single task; a key holding a large share of
-the rows (the dealer placeholder VIN) would then stall the job. Here the rows
-are range-partitioned on (key, order), so one key may span many partitions,
+the previous row's values. A window partitioned by the key does the same but
+processes each key in a single task, which is fine while every key is small:
+the largest key is measured first (a map-side combined count) and windows are
+used when it is at most ``max_group_rows``. A key holding a large share of the
+rows (the dealer placeholder VIN) would stall a window, so then the rows are
+range-partitioned on (key, order), so one key may span many partitions,
 and each partition is numbered independently with vectorised pandas. The only
 cross-partition information is one summary row per partition (its first and
 last key, the length of its last key's run and that run's last values); from
@@ -19,12 +21,14 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SEQ = "_seq"
 PART = "_range_part"
+MAX_GROUP_ROWS = 1_000_000
+NULL_KEY = "\u0000<null key>\u0000"
 
 # The per-partition functions below run in Python workers; ship them by value
 # so executors do not need this package installed.
@@ -109,9 +113,10 @@ def _numbering(key: str, carry: list, fill: list, types: dict, incoming: dict):
             if pid is None:
                 pid = int(pdf[PART].iloc[0])
                 state = incoming.get(pid)
-            keys = pdf[key]
+            raw_keys = pdf[key]
+            keys = raw_keys.astype(object).where(raw_keys.notna(), NULL_KEY)
             starts = keys.ne(keys.shift())
-            continuing = state is not None and _same(state[0], keys.iloc[0])
+            continuing = state is not None and _same(state[0], raw_keys.iloc[0])
             starts.iloc[0] = not continuing
             run = starts.cumsum()
             seq = pdf.groupby(run).cumcount() + 1
@@ -137,12 +142,28 @@ def _numbering(key: str, carry: list, fill: list, types: dict, incoming: dict):
                 if _is_null(through) and continuing and run.iloc[-1] == 0:
                     through = state[3][i]
                 fills_after.append(through)
-            state = (keys.iloc[-1], int(out[SEQ].iloc[-1]), [pdf[c].iloc[-1] for c in carry], fills_after)
+            state = (raw_keys.iloc[-1], int(out[SEQ].iloc[-1]), [pdf[c].iloc[-1] for c in carry], fills_after)
             yield out
 
     return number
 
 
+def _with_window(df: DataFrame, key: str, order: list[Column], carry: list[str], fill: list[str]) -> DataFrame:
+    w = Window.partitionBy(key).orderBy(*order)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    return df.select(
+        "*",
+        F.row_number().over(w).cast("long").alias(SEQ),
+        *[F.lag(c).over(w).alias(f"prev_{c}") for c in carry],
+        *[F.last(f, ignorenulls=True).over(before).alias(f"last_{f}") for f in fill],
+    )
+
+
+def largest_group(df: DataFrame, key: str) -> int:
+    """Row count of the most frequent key (counted with map-side combine)."""
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
+
+
 def with_previous(
     df: DataFrame,
     key: str,
@@ -150,15 +171,20 @@ def with_previous(
     carry: list[str],
     partitions: int | None = None,
     fill: list[str] | None = None,
+    max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Add ``_seq`` (1-based position within ``key`` by ``order``), ``prev_<c>``
     (the previous row's ``c`` within the key, NULL for the first) for each
     carried column, and ``last_<f>`` (the last non-NULL ``f`` before the row
     within the key) for each ``fill`` column, which gives as-of lookups.
 
-    ``order`` must make the order total within a key (end it with a unique column).
+    ``order`` must make the order total within a key (end it with a unique
+    column). Keys of at most ``max_group_rows`` rows use a window; a larger
+    key switches the whole computation to the range-partitioned scan.
     """
     fill = list(fill or [])
+    if largest_group(df, key) <= max_group_rows:
+        return _with_window(df, key, order, carry, fill)
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(key).asc_nulls_last(), *order]
