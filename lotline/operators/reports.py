@@ -42,41 +42,59 @@ def _hours_between(start: Column, end: Column) -> Column:
 # ---------------------------------------------------------------- raw input
 
 
+def _fingerprint(value: Column) -> Column:
+    """128-bit fingerprint of a value: two independent 64-bit hashes.
+
+    Distinct values are counted on fingerprints so long text (descriptions,
+    URLs) is never shuffled; a collision among a billion values has a
+    probability around 1e-20.
+    """
+    return F.struct(F.xxhash64(value).alias("h1"), F.xxhash64(F.lit("\u0001"), value).alias("h2"))
+
+
 def raw_column_profile(raw: DataFrame) -> DataFrame:
     """NULLs, blanks and distinct values of every raw column, copies included.
 
-    The table is unpivoted to (column, value) once and aggregated twice: the
-    first aggregation combines map-side, so frequent values (an always-empty
-    column, a placeholder VIN) shrink before the shuffle.
+    NULL and blank counts are one plain aggregate. Distinct values are counted
+    by unpivoting (column, fingerprint) and aggregating twice; the first
+    aggregation combines map-side, so frequent values (an always-empty column,
+    a placeholder VIN) shrink before the shuffle. Doubles are normalised first
+    so NaN is one value and -0.0 equals 0.0.
     """
-    entries = []
-    for field in RAW_LISTINGS.fields:
+    fields = RAW_LISTINGS.fields
+    counts = []
+    cells = []
+    for field in fields:
         c = F.col(f"`{field.name}`")
         text = isinstance(field.dataType, T.StringType)
+        counts.append(F.count(F.when(c.isNull(), F.lit(1))).alias(f"n_{field.name}"))
+        blank = F.count(F.when(c.isNotNull() & (trim_spaces(c) == ""), F.lit(1))) if text else F.lit(None)
+        counts.append(blank.cast("bigint").alias(f"b_{field.name}"))
         if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-            value = F.when(c == 0, F.lit(0.0)).otherwise(c).cast("string")
+            value = F.when(F.isnan(c), F.lit(float("nan"))).when(c == 0, F.lit(0.0)).otherwise(c)
         else:
-            value = c.cast("string")
-        entries.append(
-            F.struct(
-                F.lit(field.name).alias("column_name"),
-                F.lit(text).alias("text"),
-                value.alias("value"),
-            )
-        )
-    cells = raw.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-    per_value = cells.groupBy("column_name", "text", "value").agg(F.count(F.lit(1)).alias("n"))
-    blank = F.col("value").isNotNull() & (trim_spaces("value") == "")
-    summary = per_value.groupBy("column_name", "text").agg(
-        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_rows"),
-        F.sum(F.when(blank, F.col("n")).otherwise(0)).alias("blank_rows"),
-        F.count("value").alias("distinct_values"),
-    )
-    return summary.select(
+            value = c
+        cells.append(F.when(c.isNotNull(), F.struct(F.lit(field.name).alias("column_name"), _fingerprint(value).alias("fp"))))
+    totals = raw.agg(*counts)
+    per_column = totals.select(
+        F.explode(
+            F.array(*[
+                F.struct(F.lit(f.name).alias("column_name"), F.col(f"n_{f.name}").alias("null_rows"),
+                         F.col(f"b_{f.name}").alias("blank_rows"))
+                for f in fields
+            ])
+        ).alias("e")
+    ).select("e.*")
+    present = raw.select(F.explode(F.filter(F.array(*cells), lambda x: x.isNotNull())).alias("e")).select("e.*")
+    distinct = (
+        present.groupBy("column_name", "fp").agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
+    )
+    return per_column.join(distinct, "column_name", "left").select(
         "column_name",
         F.col("null_rows").cast("bigint"),
-        F.when(F.col("text"), F.col("blank_rows")).cast("bigint").alias("blank_rows"),
-        F.col("distinct_values").cast("bigint"),
+        F.col("blank_rows").cast("bigint"),
+        F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint").alias("distinct_values"),
     )
 
 

@@ -98,14 +98,14 @@ class Run:
         self.parts[name] = list(base.parts.get(name, []))
         path = self._write_part(name, df)
         self.parts[name].append(path)
-        return self._read(name, [path])
+        return self.read_parts(name, [path])
 
-    def _read(self, name: str, paths: list) -> DataFrame:
+    def read_parts(self, name: str, paths: list) -> DataFrame:
         schema = T.StructType.fromJson(json.loads(self.schemas[name]))
         return self.store.spark.read.schema(schema).parquet(*paths)
 
     def read(self, name: str) -> DataFrame:
-        return self._read(name, self.parts[name])
+        return self.read_parts(name, self.parts[name])
 
 
 class TableStore:

@@ -138,7 +138,7 @@ def keyed_merge(target: KeyedTable, prepare, combine) -> callable:
             old = list(base.parts.get(target.name, [])) if base is not None else []
             kept = [p for p in old if _bucket_of(p) not in touched]
             affected = [p for p in old if _bucket_of(p) in touched]
-            current = base._read(target.name, affected) if affected else None
+            current = base.read_parts(target.name, affected) if affected else None
             merged = combine(current, delta.drop("_bucket"))
             run = _begin_epoch(store, epoch_id)
             if base is not None:
