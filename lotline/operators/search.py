@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from lotline.functions.finance import financed_amount, loan_payment
 from lotline.functions.text import trim_spaces
 from lotline.operators.sequences import SEQ, with_previous
+from lotline.sources.store import ensure_checkpoint_dir
 
 PAGE_SIZE = 20
 
@@ -162,6 +163,7 @@ def _candidates(intervals: DataFrame, ranked: DataFrame, first: Column, last: Co
 
 
 def _prepared(searches: DataFrame, inventory: DataFrame):
+    ensure_checkpoint_dir(searches.sparkSession)
     keyed = keyed_vehicles(inventory, searches)
     ranked = ranked_vehicles(keyed).checkpoint()
     intervals = rank_intervals(ranked, search_keys(searches)).checkpoint()

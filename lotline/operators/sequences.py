@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lotline.sources.store import ensure_checkpoint_dir
+
 SEQ = "_seq"
 PART = "_range_part"
 MAX_GROUP_ROWS = 1_000_000
@@ -186,6 +188,7 @@ def with_previous(
     if largest_group(df, key) <= max_group_rows:
         return _with_window(df, key, order, carry, fill)
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(key).asc_nulls_last(), *order]
     # The range-partition index is stored with the rows: it identifies the

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lotline.sources.store import ensure_checkpoint_dir
 from lotline.sources.tables import conform
 
 PART_LIMIT_BYTES = 240 * 1024 * 1024  # 251,658,240 bytes per exported part
@@ -87,6 +88,7 @@ def export_csv_parts(df: DataFrame, path: str, key: str, limit_bytes: int = PART
     file with its data rows and its size in bytes.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     header_bytes = len((",".join(df.columns) + "\n").encode("utf-8"))
     capacity = max(1, limit_bytes - header_bytes)
     sized = df.withColumn("_bytes", _record_bytes(df)).checkpoint()
