@@ -565,3 +565,36 @@ def inventory_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         F.col("a_listing_id").alias("after_listing_id"),
         F.col("a_record_resolution").alias("after_resolution"),
     ).where(F.col("change").isNotNull())
+
+
+def stale_inventory_listings(inventory: DataFrame, audit: DataFrame) -> DataFrame:
+    """Inventory vehicles whose shown listing is older than one still held back.
+
+    One row per (vin, held listing): the inventory row's listing and date, and
+    a listing of the same vin that ranks before it in the inventory's own
+    order (newer date, an undated listing counting as newest, ties by larger
+    listing id) but sits in the audit queue unreleased: pending, rejected, or
+    approved/updated yet failing the release gates. days_newer is the whole
+    days between the two dates (NULL if either is undated). The inventory side
+    has one row per vin, so the join never multiplies audit rows.
+    """
+    held = audit.join(inventory.select("listing_id"), "listing_id", "left_anti").select(
+        "vin",
+        F.col("listing_id").alias("held_listing_id"),
+        F.col("posting_date").alias("held_posting_date"),
+        "approval_status",
+    )
+    shown = inventory.select(
+        "vin", F.col("listing_id").alias("shown_listing_id"), F.col("posting_date").alias("shown_posting_date")
+    )
+    held_date, shown_date = F.col("held_posting_date"), F.col("shown_posting_date")
+    same_date = (held_date.isNull() & shown_date.isNull()) | (held_date == shown_date)
+    ranks_before = (
+        (held_date.isNull() & shown_date.isNotNull())
+        | (held_date > shown_date)
+        | (same_date & (F.col("held_listing_id") > F.col("shown_listing_id")))
+    )
+    return held.join(shown, "vin").where(ranks_before).select(
+        "vin", "shown_listing_id", "shown_posting_date", "held_listing_id", "held_posting_date", "approval_status",
+        F.timestamp_diff("DAY", shown_date, held_date).cast("int").alias("days_newer"),
+    )

@@ -618,3 +618,16 @@ SELECT CAST(posting_date AS DATE) AS posting_day, count(*) AS listings,
        count(*) FILTER (WHERE {_blank('vin')}) AS vin_issues
 FROM classified GROUP BY 1
 """
+
+# ---------------------------------------------------------------- own additions
+
+STALE_INVENTORY_LISTINGS_SQL = FLOW_CTES + """
+SELECT i.vin, i.listing_id AS shown_listing_id, i.posting_date AS shown_posting_date,
+       a.listing_id AS held_listing_id, a.posting_date AS held_posting_date, a.approval_status,
+       CAST(floor((epoch_us(a.posting_date) - epoch_us(i.posting_date)) / 86400000000.0) AS INTEGER) AS days_newer
+FROM audit a JOIN inventory i ON a.vin = i.vin
+WHERE a.listing_id NOT IN (SELECT listing_id FROM inventory)
+  AND ((a.posting_date IS NULL AND i.posting_date IS NOT NULL)
+       OR a.posting_date > i.posting_date
+       OR (a.posting_date IS NOT DISTINCT FROM i.posting_date AND a.listing_id > i.listing_id))
+"""

@@ -304,6 +304,12 @@ def inventory_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.inventory_freshness(out.inventory, out.fact)
 
 
+def stale_inventory_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vehicles shown with an older listing while a newer one waits in review."""
+    out = flow.evaluate(_inputs(spark, source_dir))
+    return reports.stale_inventory_listings(out.inventory, out.audit)
+
+
 def inventory_geo_grid(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.inventory_geo_grid(flow.evaluate(_inputs(spark, source_dir)).inventory)
 

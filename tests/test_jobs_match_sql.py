@@ -66,6 +66,7 @@ CASES = {
     "loan_payment_quotes": S.LOAN_PAYMENT_QUOTES_SQL,
     "affordable_inventory": S.AFFORDABLE_INVENTORY_SQL,
     "append_review_decisions": S.APPEND_REVIEW_DECISIONS_SQL,
+    "stale_inventory_listings": S.STALE_INVENTORY_LISTINGS_SQL,
 }
 
 # The flow's core datasets are also checked on the table copy with NULLs,
