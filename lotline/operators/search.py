@@ -164,7 +164,7 @@ def _candidates(intervals: DataFrame, ranked: DataFrame, first: Column, last: Co
 
 def _prepared(searches: DataFrame, inventory: DataFrame):
     ensure_checkpoint_dir(searches.sparkSession)
-    keyed = keyed_vehicles(inventory, searches)
+    keyed = keyed_vehicles(inventory, searches).checkpoint()
     ranked = ranked_vehicles(keyed).checkpoint()
     intervals = rank_intervals(ranked, search_keys(searches)).checkpoint()
     return ranked, intervals
@@ -191,12 +191,14 @@ def search_inventory(searches: DataFrame, inventory: DataFrame, size: int = PAGE
     """Each search's first page, reading only as many ranks as it needs.
 
     Round i reads ranks [start, start + width) of every search still short of
-    ``size`` matches, starting with width ``size`` and doubling; a search
-    stops when it has ``size`` matches or its interval is exhausted.
+    ``size`` matches, starting with width ``4 * size`` (the mileage filter
+    usually removes some candidates) and doubling; a search stops when it has
+    ``size`` matches or its interval is exhausted.
     """
     ranked, intervals = _prepared(searches, inventory)
     pending = intervals.select(
-        "*", F.col("r_lo").alias("start"), F.lit(size).cast("bigint").alias("width"), F.lit(0).cast("bigint").alias("have")
+        "*", F.col("r_lo").alias("start"), F.lit(4 * size).cast("bigint").alias("width"),
+        F.lit(0).cast("bigint").alias("have"),
     )
     batches = []
     while True:

@@ -102,10 +102,18 @@ def listing_rank_by_vin(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_listing_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sixteen assertions over a fresh build.
+
+    The staged-dataset checks read the stored classified listings: one row per
+    staged row with listing_id and title_status unchanged, so the results are
+    the staged ones without staging the raw table a second time.
+    """
     i = _inputs(spark, source_dir)
     store = TableStore(spark, fresh_folder(spark, "warehouse"))
     run = build_warehouse(i, store)
-    return checks.run_checks(flow.staged(i), run.read("listing_fact"), run.read("consumer_inventory"))
+    return checks.run_checks(
+        run.read("classified_listings"), run.read("listing_fact"), run.read("consumer_inventory")
+    )
 
 
 def check_unique_listing_ids(spark: SparkSession, source_dir: str) -> DataFrame:
