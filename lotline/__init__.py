@@ -9,4 +9,3 @@ and the consumer inventory (the latest admitted listing of each vehicle).
 Every step is a plain DataFrame function; nothing runs row by row in Python.
 """
 
-__all__ = ["schemas"]

@@ -31,8 +31,3 @@ def latest_per_vin(fact: DataFrame, null_dates_first: bool = True) -> DataFrame:
     return rank_by_recency(fact, null_dates_first).where(F.col("listing_rank") == 1).select(
         *FACT_COLUMNS
     )
-
-
-def chronological(fact: DataFrame) -> Window:
-    """Oldest first within a vin, undated listings last, then by listing id."""
-    return Window.partitionBy("vin").orderBy(F.asc_nulls_last("posting_date"), F.asc("listing_id"))
