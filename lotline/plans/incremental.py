@@ -6,7 +6,8 @@ already holds are skipped (re-delivered copies), the rest are classified, and
 their audit, quarantine, resolved and fact rows are added as new parts of the
 existing tables. The inventory is re-ranked from the old inventory plus the
 new fact rows, which is exact because the latest row of a vin among old and
-new rows is the latest of (old latest, new rows). The merge commits as one
+new rows is the latest of (old latest, new rows); only the vin hash buckets
+the new rows fall into are re-ranked and rewritten. The merge commits as one
 new run, so a stopped merge leaves the previous run current, and merging the
 same batch again adds nothing.
 """
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from lotline.operators import history, review
 from lotline.plans.flow import FlowInputs, classified, decisions
 from lotline.plans.policy import DEFAULT, Policy
+from lotline.plans.warehouse import INVENTORY_BUCKETS
 from lotline.sources.store import Run, TableStore
 
 
@@ -43,7 +45,11 @@ def merge_listings(
     run.extend("quarantine_listings", base, review.quarantine(new_audit))
     new_resolved = run.extend("resolved_listings", base, review.resolved_listings(new_audit))
     new_fact = run.extend("listing_fact", base, review.listing_fact(new_classified, new_resolved, policy.blank_make_blocks))
-    candidates = base.read("consumer_inventory").unionByName(new_fact)
-    run.write("consumer_inventory", history.latest_per_vin(candidates, policy.null_dates_first))
+
+    def rerank(current: DataFrame | None, fact_rows: DataFrame) -> DataFrame:
+        rows = fact_rows if current is None else current.unionByName(fact_rows)
+        return history.latest_per_vin(rows, policy.null_dates_first)
+
+    run.merge_bucketed("consumer_inventory", base, new_fact, "vin", INVENTORY_BUCKETS, rerank)
     store.commit(run)
     return run

@@ -27,6 +27,10 @@ PUBLISHED = (
 
 REVIEW_TABLES = ("audit_queue", "quarantine_listings", "resolved_listings")
 
+# The inventory is stored in hash buckets of vin so an incremental merge
+# rewrites only the buckets its new listings fall into.
+INVENTORY_BUCKETS = 64
+
 
 def build_warehouse(
     inputs: FlowInputs,
@@ -54,7 +58,9 @@ def build_warehouse(
     resolved = run.write("resolved_listings", review.resolved_listings(audit))
     if full:
         fact = run.write("listing_fact", review.listing_fact(c, resolved, policy.blank_make_blocks))
-        run.write("consumer_inventory", history.latest_per_vin(fact, policy.null_dates_first))
+        run.write_bucketed(
+            "consumer_inventory", history.latest_per_vin(fact, policy.null_dates_first), "vin", INVENTORY_BUCKETS
+        )
     store.commit(run)
     return run
 

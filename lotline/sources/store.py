@@ -69,6 +69,15 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/lotline/{purpose}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def bucket_of(key: str, buckets: int):
+    """Hash bucket of a key column (stable across runs and Spark versions' xxhash64)."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
+
+
+def _bucket_number(path: str) -> int:
+    return int(path.rsplit("_bucket=", 1)[1])
+
+
 @dataclass
 class Run:
     """One build: its own folder plus the parts of every table it holds."""
@@ -109,11 +118,52 @@ class Run:
 
     def read_parts(self, name: str, paths: list) -> DataFrame:
         schema = T.StructType.fromJson(json.loads(self.schemas[name]))
+        if not paths:
+            return self.store.spark.createDataFrame([], schema)
         return self.store.spark.read.schema(schema).parquet(*paths)
 
     def read(self, name: str) -> DataFrame:
         return self.read_parts(name, self.parts[name])
 
+    # -- tables bucketed by a hash of their key ---------------------------------
+
+    def _write_buckets(self, name: str, df: DataFrame, key: str, buckets: int) -> list:
+        """Write ``df`` split into bucket folders; returns the folders written."""
+        out = f"{self.path}/{name}/part-{len(self.parts.get(name, [])):05d}"
+        df.withColumn("_bucket", bucket_of(key, buckets)).write.mode("errorifexists").partitionBy(
+            "_bucket"
+        ).parquet(out)
+        self.schemas[name] = df.schema.json()
+        try:
+            present = self.store.spark.read.parquet(out).select("_bucket").distinct().collect()
+        except Exception:  # an empty table writes no bucket folder at all
+            present = []
+        return [f"{out}/_bucket={r[0]}" for r in sorted(present)]
+
+    def write_bucketed(self, name: str, df: DataFrame, key: str, buckets: int) -> DataFrame:
+        """Write ``df`` as table ``name``, one folder per hash bucket of ``key``."""
+        self.parts[name] = self._write_buckets(name, df, key, buckets)
+        return self.read(name)
+
+    def merge_bucketed(self, name: str, base: "Run | None", delta: DataFrame, key: str, buckets: int, combine) -> None:
+        """Table ``name`` = ``base``'s table with ``delta`` merged in, bucket by bucket.
+
+        Only the buckets that ``delta``'s keys fall into are read and rewritten
+        as ``combine(current rows of those buckets or None, delta)``; every
+        other bucket folder of ``base`` is reused as it is.
+        """
+        touched = {r[0] for r in delta.select(bucket_of(key, buckets).alias("b")).distinct().collect()}
+        old = list(base.parts.get(name, [])) if base is not None else []
+        if base is not None and name in base.schemas:
+            self.schemas[name] = base.schemas[name]
+        kept = [p for p in old if _bucket_number(p) not in touched]
+        affected = [p for p in old if _bucket_number(p) in touched]
+        if not touched:
+            self.parts[name] = kept
+            return
+        current = base.read_parts(name, affected) if affected else None
+        self.parts[name] = kept + self._write_buckets(name, combine(current, delta), key, buckets)
+
 
 class TableStore:
     """A folder of versioned, atomically published runs."""

@@ -21,7 +21,7 @@ from lotline.functions.text import is_blank
 from lotline.operators import history, repair, review, standardize
 from lotline.operators.classify import classify_mileages, classify_prices
 from lotline.schemas import CLASSIFIED_COLUMNS, FACT_COLUMNS, RAW_LISTINGS
-from lotline.sources.store import TableStore
+from lotline.sources.store import TableStore, bucket_of
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -97,11 +97,7 @@ class KeyedTable:
     buckets: int = 64
 
     def bucket(self) -> Column:
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets))
-
-
-def _bucket_of(path: str) -> int:
-    return int(path.rsplit("_bucket=", 1)[1])
+        return bucket_of(self.key, self.buckets)
 
 
 def _epoch_committed(store: TableStore, epoch_id: int) -> bool:
@@ -129,25 +125,16 @@ def keyed_merge(target: KeyedTable, prepare, combine) -> callable:
         store = target.store
         if _epoch_committed(store, epoch_id):
             return
-        delta = prepare(batch).withColumn("_bucket", target.bucket()).persist()
+        delta = prepare(batch).persist()
         try:
-            touched = {r[0] for r in delta.select("_bucket").distinct().collect()}
-            if not touched:
+            if delta.isEmpty():
                 return
             base = store.current_run()
-            old = list(base.parts.get(target.name, [])) if base is not None else []
-            kept = [p for p in old if _bucket_of(p) not in touched]
-            affected = [p for p in old if _bucket_of(p) in touched]
-            current = base.read_parts(target.name, affected) if affected else None
-            merged = combine(current, delta.drop("_bucket"))
             run = _begin_epoch(store, epoch_id)
             if base is not None:
                 run.parts.update({k: list(v) for k, v in base.parts.items()})
                 run.schemas.update(base.schemas)
-            out = f"{run.path}/{target.name}"
-            merged.withColumn("_bucket", target.bucket()).write.partitionBy("_bucket").parquet(out)
-            run.parts[target.name] = kept + [f"{out}/_bucket={b}" for b in sorted(touched)]
-            run.schemas[target.name] = merged.schema.json()
+            run.merge_bucketed(target.name, base, delta, target.key, target.buckets, combine)
             store.commit(run)
         finally:
             delta.unpersist()

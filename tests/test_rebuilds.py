@@ -36,6 +36,20 @@ def test_incremental_merge_equals_full_build(spark, sf001, scratch):
     assert again.read("listing_fact").groupBy("listing_id").count().where("count > 1").count() == 0
 
 
+def test_small_merge_rewrites_only_touched_inventory_buckets(spark, sf001, scratch):
+    inputs = FlowInputs.from_dir(spark, sf001)
+    cutoff = F.lit("2026-05-31 12:00:00").cast("timestamp_ntz")
+    history = inputs.listings.where(F.col("scraped_at") < cutoff)
+    batch = inputs.listings.where(F.col("scraped_at") >= cutoff)
+    store = TableStore(spark, f"{scratch}/small")
+    first = build_warehouse(FlowInputs(history, inputs.reviews, inputs.dictionary), store)
+    merged = merge_listings(store, batch, inputs.reviews, inputs.dictionary)
+    full = build_warehouse(inputs, TableStore(spark, f"{scratch}/full"))
+    assert same(merged.read("consumer_inventory"), full.read("consumer_inventory"))
+    before, after = set(first.parts["consumer_inventory"]), set(merged.parts["consumer_inventory"])
+    assert before & after and after - before
+
+
 def test_review_round_trip_equals_one_build(spark, sf001, scratch):
     inputs = FlowInputs.from_dir(spark, sf001)
     cutoff = F.lit("2026-04-15 00:00:00").cast("timestamp_ntz")
