@@ -130,9 +130,9 @@ class Run:
     def _write_buckets(self, name: str, df: DataFrame, key: str, buckets: int) -> list:
         """Write ``df`` split into bucket folders; returns the folders written."""
         out = f"{self.path}/{name}/part-{len(self.parts.get(name, [])):05d}"
-        df.withColumn("_bucket", bucket_of(key, buckets)).write.mode("errorifexists").partitionBy(
-            "_bucket"
-        ).parquet(out)
+        # One task per bucket value, so each bucket folder gets a single file.
+        bucketed = df.withColumn("_bucket", bucket_of(key, buckets))
+        bucketed.repartition(buckets, "_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(out)
         self.schemas[name] = df.schema.json()
         try:
             present = self.store.spark.read.parquet(out).select("_bucket").distinct().collect()
