@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from lotline.operators import history, review
 from lotline.plans.flow import FlowInputs, classified, decisions
 from lotline.plans.policy import DEFAULT, Policy
-from lotline.plans.warehouse import INVENTORY_BUCKETS
 from lotline.sources.store import Run, TableStore
 
 
@@ -50,6 +49,7 @@ def merge_listings(
         rows = fact_rows if current is None else current.unionByName(fact_rows)
         return history.latest_per_vin(rows, policy.null_dates_first)
 
-    run.merge_bucketed("consumer_inventory", base, new_fact, "vin", INVENTORY_BUCKETS, rerank)
+    # The bucket count recorded with the base run wins; 1 only for a base without one.
+    run.merge_bucketed("consumer_inventory", base, new_fact, "vin", 1, rerank)
     store.commit(run)
     return run

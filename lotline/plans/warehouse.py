@@ -8,6 +8,8 @@ lineage between stages.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 
 from lotline.operators import history, review
@@ -28,8 +30,15 @@ PUBLISHED = (
 REVIEW_TABLES = ("audit_queue", "quarantine_listings", "resolved_listings")
 
 # The inventory is stored in hash buckets of vin so an incremental merge
-# rewrites only the buckets its new listings fall into.
-INVENTORY_BUCKETS = 64
+# rewrites only the buckets its new listings fall into. The count follows the
+# data (about a million fact rows per bucket, at least one) and is recorded
+# with the run, so later merges keep using it.
+ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 4096
+
+
+def inventory_buckets(fact_rows: int) -> int:
+    return max(1, min(MAX_BUCKETS, -(-fact_rows // ROWS_PER_BUCKET)))
 
 
 def build_warehouse(
@@ -38,13 +47,15 @@ def build_warehouse(
     policy: Policy = DEFAULT,
     reviews: DataFrame | None = None,
     tables: tuple = PUBLISHED,
+    buckets: int | None = None,
 ) -> Run:
     """Rebuild the outputs from the inputs and commit them together.
 
     ``reviews`` replaces ``inputs.reviews`` (e.g. the durable decision store).
     ``tables`` limits the build to the review side (audit queue, quarantine,
-    resolved listings) when the fact and inventory are not wanted. Review
-    decisions are only read, never written.
+    resolved listings) when the fact and inventory are not wanted. ``buckets``
+    fixes the inventory's bucket count (by default it follows the fact's size).
+    Review decisions are only read, never written.
     """
     run = store.begin()
     current = decisions(reviews if reviews is not None else inputs.reviews, policy)
@@ -54,13 +65,17 @@ def build_warehouse(
         audit = run.write("audit_queue", review.audit_queue(c, current))
     else:
         audit = run.write("audit_queue", review.audit_queue(classified(inputs, policy), current))
-    run.write("quarantine_listings", review.quarantine(audit))
-    resolved = run.write("resolved_listings", review.resolved_listings(audit))
+    # Quarantine and resolved listings both only read the audit queue: write them concurrently.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        quarantined = pool.submit(run.write, "quarantine_listings", review.quarantine(audit))
+        resolving = pool.submit(run.write, "resolved_listings", review.resolved_listings(audit))
+        quarantined.result()
+        resolved = resolving.result()
     if full:
         fact = run.write("listing_fact", review.listing_fact(c, resolved, policy.blank_make_blocks))
-        run.write_bucketed(
-            "consumer_inventory", history.latest_per_vin(fact, policy.null_dates_first), "vin", INVENTORY_BUCKETS
-        )
+        # Counting a stored Parquet table reads only its footers.
+        n = buckets or inventory_buckets(fact.count())
+        run.write_bucketed("consumer_inventory", history.latest_per_vin(fact, policy.null_dates_first), "vin", n)
     store.commit(run)
     return run
 

@@ -30,6 +30,7 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("committed_at", T.TimestampNTZType()),
         T.StructField("tables", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
         T.StructField("schemas", T.MapType(T.StringType(), T.StringType())),
+        T.StructField("buckets", T.MapType(T.StringType(), T.IntegerType())),
     ]
 )
 
@@ -86,6 +87,7 @@ class Run:
     run_id: str
     parts: dict = field(default_factory=dict)
     schemas: dict = field(default_factory=dict)
+    buckets: dict = field(default_factory=dict)
 
     @property
     def path(self) -> str:
@@ -130,19 +132,25 @@ class Run:
     def _write_buckets(self, name: str, df: DataFrame, key: str, buckets: int) -> list:
         """Write ``df`` split into bucket folders; returns the folders written."""
         out = f"{self.path}/{name}/part-{len(self.parts.get(name, [])):05d}"
-        # One task per bucket value, so each bucket folder gets a single file.
+        # Each bucket value lands in one task (adaptive execution may give a task
+        # several small buckets), so each bucket folder gets a single file.
         bucketed = df.withColumn("_bucket", bucket_of(key, buckets))
-        bucketed.repartition(buckets, "_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(out)
+        bucketed.repartition("_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(out)
         self.schemas[name] = df.schema.json()
         try:
-            present = self.store.spark.read.parquet(out).select("_bucket").distinct().collect()
+            files = self.store.spark.read.parquet(out).inputFiles()
         except Exception:  # an empty table writes no bucket folder at all
-            present = []
-        return [f"{out}/_bucket={r[0]}" for r in sorted(present)]
+            files = []
+        present = sorted({int(f.split("_bucket=", 1)[1].split("/", 1)[0]) for f in files})
+        return [f"{out}/_bucket={b}" for b in present]
 
     def write_bucketed(self, name: str, df: DataFrame, key: str, buckets: int) -> DataFrame:
-        """Write ``df`` as table ``name``, one folder per hash bucket of ``key``."""
+        """Write ``df`` as table ``name``, one folder per hash bucket of ``key``.
+
+        The bucket count is recorded with the run; later merges use it.
+        """
         self.parts[name] = self._write_buckets(name, df, key, buckets)
+        self.buckets[name] = buckets
         return self.read(name)
 
     def merge_bucketed(self, name: str, base: "Run | None", delta: DataFrame, key: str, buckets: int, combine) -> None:
@@ -152,6 +160,9 @@ class Run:
         as ``combine(current rows of those buckets or None, delta)``; every
         other bucket folder of ``base`` is reused as it is.
         """
+        if base is not None and name in base.buckets:
+            buckets = base.buckets[name]
+        self.buckets[name] = buckets
         touched = {r[0] for r in delta.select(bucket_of(key, buckets).alias("b")).distinct().collect()}
         old = list(base.parts.get(name, [])) if base is not None else []
         if base is not None and name in base.schemas:
@@ -182,7 +193,9 @@ class TableStore:
 
     def commit(self, run: Run) -> None:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        row = self.spark.createDataFrame([(run.run_id, now, dict(run.parts), dict(run.schemas))], _COMMIT_SCHEMA)
+        row = self.spark.createDataFrame(
+            [(run.run_id, now, dict(run.parts), dict(run.schemas), dict(run.buckets))], _COMMIT_SCHEMA
+        )
         row.coalesce(1).write.mode("append").parquet(self.commit_log)
 
     def committed_runs(self) -> DataFrame:
@@ -194,12 +207,14 @@ class TableStore:
     def current_run(self) -> Run | None:
         """The latest committed run, or None before the first commit."""
         latest = self.committed_runs().agg(
-            F.max_by(F.struct("run_id", "tables", "schemas"), F.struct("committed_at", "run_id")).alias("r")
+            F.max_by(F.struct("run_id", "tables", "schemas", "buckets"), F.struct("committed_at", "run_id")).alias("r")
         ).first()
         if latest is None or latest["r"] is None:
             return None
         r = latest["r"]
-        return Run(self, r["run_id"], {k: list(v) for k, v in r["tables"].items()}, dict(r["schemas"]))
+        return Run(
+            self, r["run_id"], {k: list(v) for k, v in r["tables"].items()}, dict(r["schemas"]), dict(r["buckets"] or {})
+        )
 
     def read(self, name: str) -> DataFrame:
         run = self.current_run()

@@ -134,6 +134,7 @@ def keyed_merge(target: KeyedTable, prepare, combine) -> callable:
             if base is not None:
                 run.parts.update({k: list(v) for k, v in base.parts.items()})
                 run.schemas.update(base.schemas)
+                run.buckets.update(base.buckets)
             run.merge_bucketed(target.name, base, delta, target.key, target.buckets, combine)
             store.commit(run)
         finally:

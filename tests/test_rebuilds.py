@@ -42,7 +42,7 @@ def test_small_merge_rewrites_only_touched_inventory_buckets(spark, sf001, scrat
     history = inputs.listings.where(F.col("scraped_at") < cutoff)
     batch = inputs.listings.where(F.col("scraped_at") >= cutoff)
     store = TableStore(spark, f"{scratch}/small")
-    first = build_warehouse(FlowInputs(history, inputs.reviews, inputs.dictionary), store)
+    first = build_warehouse(FlowInputs(history, inputs.reviews, inputs.dictionary), store, buckets=256)
     merged = merge_listings(store, batch, inputs.reviews, inputs.dictionary)
     full = build_warehouse(inputs, TableStore(spark, f"{scratch}/full"))
     assert same(merged.read("consumer_inventory"), full.read("consumer_inventory"))
