@@ -17,13 +17,39 @@ from lotline.functions.text import is_blank
 
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
+# HyperLogLog sketch size (2^12 buckets: about 1.6 % relative standard error,
+# exact for small counts).
+HLL_LG_K = 12
 
 
-def approx_distinct_vins_by_state(staged: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    vin = F.when(~is_blank(F.col("vin")), F.col("vin"))
-    return staged.groupBy("state").agg(
-        F.approx_count_distinct(vin, rsd).cast("double").alias("approx_vins")
-    )
+def _present_vin() -> F.Column:
+    return F.when(~is_blank(F.col("vin")), F.col("vin"))
+
+
+def vin_sketches(staged: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Per state, a mergeable HyperLogLog sketch of its non-blank VINs (``state, vin_sketch``).
+
+    Sketches of separate loads can be stored and unioned, so refreshing the
+    estimate after a load reads only that load.
+    """
+    return staged.groupBy("state").agg(F.hll_sketch_agg(_present_vin(), lg_k).alias("vin_sketch"))
+
+
+def merge_vin_sketches(*sketches: DataFrame) -> DataFrame:
+    """Union per-state sketches (e.g. the stored ones and a new load's)."""
+    rows = sketches[0]
+    for more in sketches[1:]:
+        rows = rows.unionByName(more)
+    return rows.groupBy("state").agg(F.hll_union_agg("vin_sketch", True).alias("vin_sketch"))
+
+
+def estimate_vins(sketches: DataFrame) -> DataFrame:
+    return sketches.select("state", F.hll_sketch_estimate("vin_sketch").cast("double").alias("approx_vins"))
+
+
+def approx_distinct_vins_by_state(staged: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Estimated distinct non-blank VINs per state (0 where a state has none)."""
+    return estimate_vins(vin_sketches(staged, lg_k))
 
 
 def approx_price_quantiles_by_make(inventory: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -23,6 +23,20 @@ def test_distinct_vins_within_five_percent(spark, sf001):
         assert abs(approx[state] - n) <= 0.05 * n
 
 
+def test_merged_load_sketches_equal_one_pass(spark, sf001):
+    staged = flow.staged(flow.FlowInputs.from_dir(spark, sf001))
+    early = F.col("posting_date") < F.lit("2026-04-01").cast("timestamp_ntz")
+    merged = sketches.estimate_vins(sketches.merge_vin_sketches(
+        sketches.vin_sketches(staged.where(early)), sketches.vin_sketches(staged.where(~early | F.col("posting_date").isNull()))
+    ))
+    exact = {r.state: r.n for r in staged.groupBy("state").agg(
+        F.count_distinct(F.when(~is_blank("vin"), F.col("vin"))).alias("n")).collect()}
+    got = {r.state: r.approx_vins for r in merged.collect()}
+    assert got.keys() == exact.keys()
+    for state, n in exact.items():
+        assert abs(got[state] - n) <= 0.05 * n
+
+
 def test_quantiles_within_rank_error(spark, sf001):
     inventory = flow.evaluate(flow.FlowInputs.from_dir(spark, sf001)).inventory
     prices = {}
