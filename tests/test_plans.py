@@ -34,3 +34,17 @@ def test_scan_prunes_columns(spark, sf001):
     staged = flow.staged(flow.FlowInputs.from_dir(spark, sf001))
     text = _plan(staged)
     assert "description" not in text.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_no_job_plans_a_cross_product(spark, sf0001):
+    import inspect
+
+    from lotline.plans import jobs
+
+    names = [n for n, f in inspect.getmembers(jobs, inspect.isfunction)
+             if f.__module__ == jobs.__name__ and not n.startswith("_") and n != "published"]
+    assert len(names) > 50
+    for name in names:
+        df = getattr(jobs, name)(spark, sf0001)
+        text = _plan(df)
+        assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text, name
