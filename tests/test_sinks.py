@@ -93,3 +93,16 @@ def test_table_store_publishes_whole_runs(spark, scratch):
     again.write("t", spark.range(5))
     store.commit(again)
     assert store.read("t").count() == 5
+
+
+def test_runs_and_frames_are_exposed_as_sql_views(spark, scratch):
+    from lotline.sources.store import publish_run_views, publish_views
+
+    store = TableStore(spark, f"{scratch}/views")
+    run = store.begin()
+    run.write("fact_rows", spark.range(4).withColumnRenamed("id", "listing_id"))
+    store.commit(run)
+    publish_run_views(store.current_run(), prefix="current_")
+    publish_views({"numbers": spark.range(3)})
+    assert spark.sql("SELECT count(*) AS n FROM current_fact_rows").first().n == 4
+    assert spark.sql("SELECT sum(id) AS s FROM numbers").first().s == 3
