@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.llm import chunk_dedup, decontamination, quality_rules, sharding, tokens
+from lotline.llm import chunk_dedup, decontamination, jaccard_join, quality_rules, sharding, suffix_dedup, tokens
 from lotline.llm.tables import read_table, written
 
 SHARDS = 40
@@ -82,3 +82,23 @@ def find_repeated_chunks(spark: SparkSession, source_dir: str) -> DataFrame:
         F.greatest(F.size("spans"), F.lit(0)).cast("long").alias("n_spans"),
         F.coalesce("spans", F.expr("cast(array() as array<struct<start:int,end:int>>)")).alias("spans"),
     )
+
+
+def group_similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    return jaccard_join.similar_documents(docs, size=4, threshold=0.85)
+
+
+def find_repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What remains of every document without the strings of 200 bytes that occur more than once."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    spans = suffix_dedup.repeated_spans(docs)
+    n_removed = F.aggregate(F.col("spans"), F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
+    return docs.join(spans, "doc_id", "left").select(
+        "doc_id",
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        F.coalesce(n_removed, F.lit(0)).cast("long").alias("n_removed"),
+        F.greatest(F.coalesce(F.size("spans"), F.lit(0)), F.lit(0)).cast("long").alias("n_spans"),
+        F.sha2(suffix_dedup.kept_bytes(F.col("text"), F.col("spans")), 256).alias("kept_sha256"),
+    )
