@@ -12,7 +12,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.llm import chunk_dedup, decontamination, jaccard_join, quality_rules, sharding, suffix_dedup, tokens
+from lotline.llm import (
+    chunk_dedup,
+    decontamination,
+    jaccard_join,
+    neighbour_quality,
+    personal_data,
+    quality_rules,
+    sharding,
+    suffix_dedup,
+    tokens,
+)
 from lotline.llm.tables import read_table, written
 
 SHARDS = 40
@@ -102,3 +112,26 @@ def find_repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
         F.greatest(F.coalesce(F.size("spans"), F.lit(0)), F.lit(0)).cast("long").alias("n_spans"),
         F.sha2(suffix_dedup.kept_bytes(F.col("text"), F.col("spans")), 256).alias("kept_sha256"),
     )
+
+
+def score_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality score of every document; a quarter of the ids is held out from the labels to measure accuracy."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 4 == 2
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, source_dir, "labels").where(~held_out)
+    model = neighbour_quality.fit(docs, labels)
+    scored = neighbour_quality.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def find_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spans of personal data and secrets in every document."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, stored=lambda df: written(df.drop("text"), "personal-data"))
+    count = lambda kind: F.size(F.filter("base", lambda x: x["kind"] == personal_data.KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *map(count, personal_data.PATTERNS),
+        F.sha2(personal_data.listed(F.col("base")), 256).alias("base_sha256"),
+        personal_data.listed(F.col("spans")).alias("spans"),
+    )
