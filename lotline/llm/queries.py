@@ -102,12 +102,12 @@ def group_similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def find_repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
     """What remains of every document without the strings of 200 bytes that occur more than once."""
-    docs = read_table(spark, source_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    spans = suffix_dedup.repeated_spans(docs)
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    spans = suffix_dedup.repeated_spans(docs).withColumnRenamed("doc_id", "_id")
     n_removed = F.aggregate(F.col("spans"), F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
-    return docs.join(spans, "doc_id", "left").select(
+    return docs.join(spans, F.col("doc_id").eqNullSafe(F.col("_id")), "left").select(
         "doc_id",
-        F.octet_length("text").cast("long").alias("n_bytes"),
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         F.coalesce(n_removed, F.lit(0)).cast("long").alias("n_removed"),
         F.greatest(F.coalesce(F.size("spans"), F.lit(0)), F.lit(0)).cast("long").alias("n_spans"),
         F.sha2(suffix_dedup.kept_bytes(F.col("text"), F.col("spans")), 256).alias("kept_sha256"),

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from lotline.llm.chunking import sliding_min
 from lotline.llm.packed import pieces, span_hashes, text_bytes
+from lotline.llm.tables import written
 
 LENGTH = 200
 SAMPLE = 32
@@ -121,21 +122,23 @@ def _repeats(length: int):
 
 def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
     """doc_id and spans: the maximal byte runs covered by strings of ``length`` bytes that occur elsewhere too."""
-    texts = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
     found = segments(texts, length)
-    ranks = found.groupBy("sample").agg(F.count("*").alias("n"), F.min("whole").alias("least"), F.max("whole").alias("most")).where("n > 1")
-    repeated = found.join(ranks.select("sample", (F.col("least") != F.col("most")).alias("mixed")), "sample")
-
-    mixed = repeated.where("mixed")
+    again = found.groupBy("sample").agg(F.count("*").alias("n")).where("n > 1").select("sample")
+    repeated = written(found.join(again, "sample"), "segments")
+    texts_of = repeated.groupBy("sample").agg((F.min("whole") != F.max("whole")).alias("mixed"))
+    mixed = repeated.join(texts_of.where("mixed").select("sample"), "sample")
+    alike = repeated.join(texts_of.where("not mixed").select("sample"), "sample")
     held = mixed.groupBy("sample", "whole").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "first", "end")).alias("at"))
     body = F.substring(F.col("text").cast("binary"), F.col("at.first") + 1, F.col("at.end") - F.col("at.first") + (length - 1))
-    bodies = texts.join(held.withColumn("doc_id", F.col("at.doc_id")), "doc_id").select("sample", "whole", "times", body.cast("string").alias("body"))
+    # the texts are shuffled in the way in which callers join them with the spans, so Spark can use that exchange twice
+    bodies = texts.join(held, F.col("doc_id").eqNullSafe(F.col("at.doc_id"))).select("sample", "whole", "times", body.cast("string").alias("body"))
     sorted_ = bodies.groupBy(F.pmod("sample", F.lit(buckets)).alias("bucket")).applyInArrow(_repeats(length), "sample long, whole long, from int, to int")
 
     span = lambda start, end: F.struct(start.cast("int").alias("start"), (end + (length - 1)).cast("int").alias("end")).alias("span")
     parts = mixed.join(sorted_, ["sample", "whole"]).select("doc_id", span(F.col("first") + F.col("from"), F.col("first") + F.col("to")))
-    parts = parts.union(repeated.where("not mixed").select("doc_id", span(F.col("first"), F.col("end"))))
+    parts = parts.union(alike.select("doc_id", span(F.col("first"), F.col("end"))))
     return parts.groupBy("doc_id").agg(F.array_sort(F.collect_list("span")).alias("spans")).withColumn("spans", F.aggregate("spans", F.expr(f"cast(array() as {SPANS})"), _merged))
 
 
