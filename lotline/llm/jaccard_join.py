@@ -199,7 +199,8 @@ def similar_documents(docs: DataFrame, size: int = 5, threshold: float = 0.8, do
     """doc_id, n_shingles and component_id: the lowest id that links of at least ``threshold`` reach."""
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
     sets = written(sketched(texts, size, threshold), "shingle-sketches")
-    classes = sets.where("n_shingles > 0 and doc_id is not null").groupBy("high", "low").agg(F.min("doc_id").alias("lowest"))
+    # stored, so that the join below can split the rows of a set that very many documents share
+    classes = written(sets.where("n_shingles > 0 and doc_id is not null").groupBy("high", "low").agg(F.min("doc_id").alias("lowest")), "shingle-lowest")
     named = written(sets.join(classes, ["high", "low"], "left").select("doc_id", "n_shingles", "lowest", "keys"), "shingle-classes")
 
     keyed = named.where("doc_id = lowest").select("doc_id", F.explode("keys").alias("key"))

@@ -125,9 +125,10 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
     found = segments(texts, length)
-    again = found.groupBy("sample").agg(F.count("*").alias("n")).where("n > 1").select("sample")
+    # stored counts let the joins below split the rows of a sample that very many documents hold
+    again = written(found.groupBy("sample").agg(F.count("*").alias("n")).where("n > 1").select("sample"), "samples")
     repeated = written(found.join(again, "sample"), "segments")
-    texts_of = repeated.groupBy("sample").agg((F.min("whole") != F.max("whole")).alias("mixed"))
+    texts_of = written(repeated.groupBy("sample").agg((F.min("whole") != F.max("whole")).alias("mixed")), "samples")
     mixed = repeated.join(texts_of.where("mixed").select("sample"), "sample")
     alike = repeated.join(texts_of.where("not mixed").select("sample"), "sample")
     held = mixed.groupBy("sample", "whole").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "first", "end")).alias("at"))
