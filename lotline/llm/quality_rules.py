@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotline.llm.tables import written
+
 BLANKS = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 8
@@ -28,6 +30,7 @@ WINDOW = 8
 #: Ratios that the adaptive rules judge, each with the value up to which it is always fine.
 RATIOS = {"symbols_per_word": 0.1, "repeated_lines": 0.5, "exclamations_per_word": 0.25}
 SPREADS = 4.0
+MAX_BROADCAST_GROUPS = 100_000
 
 
 def words(text: Column) -> Column:
@@ -145,8 +148,10 @@ def judge(
     verdicts read them.
     """
     measured = stored(measure(docs, text))
-    cut = limits(measured, lang, source)
-    joined = measured.join(cut, F.col(lang).eqNullSafe(F.col("_lang")) & F.col(source).eqNullSafe(F.col("_source")), "left")
+    cut = written(limits(measured, lang, source), "quality-limits")
+    # about a hundred bytes a row; with more groups Spark chooses the join
+    few = cut.limit(MAX_BROADCAST_GROUPS + 1).count() <= MAX_BROADCAST_GROUPS
+    joined = measured.join(F.broadcast(cut) if few else cut, F.col(lang).eqNullSafe(F.col("_lang")) & F.col(source).eqNullSafe(F.col("_source")), "left")
     failed = F.array_compact(
         F.array(*(F.when(ratio > F.col(f"_most_{name}"), F.lit(name)) for name, ratio in _ratios().items()))
     )
