@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ LABELS = (APPROVED, UPDATED, REJECTED)
 STATUS_COLUMNS = ["model_quality_status", "price_quality_status", "mileage_quality_status"]
 CATEGORY_COLUMNS = STATUS_COLUMNS + ["title_status", "drivetrain", "fuel_type"]
 SEED = 20240611
+HASHED_FEATURES = 128
 
 
 def _numeric(c: str) -> F.Column:
@@ -50,21 +51,16 @@ def features(audit: DataFrame) -> DataFrame:
 
 
 def _pipeline() -> Pipeline:
-    indexers = [
-        StringIndexer(inputCol=f"c_{c}", outputCol=f"i_{c}", handleInvalid="keep", stringOrderType="alphabetAsc")
-        for c in CATEGORY_COLUMNS
-    ]
-    label = StringIndexer(inputCol="approval_status", outputCol="label", stringOrderType="alphabetAsc")
+    """Categories are hashed to a fixed number of features, as some of them are free text."""
+    hashed = FeatureHasher(inputCols=[f"c_{c}" for c in CATEGORY_COLUMNS], outputCol="categories", numFeatures=HASHED_FEATURES)
     numeric = ["f_vin_null", "f_vin_length", "f_make_null", "f_model_length", "f_price", "f_mileage",
                "f_year", "f_issues"] + [f"f_{c}" for c in FLAG_COLUMNS]
-    assembler = VectorAssembler(
-        inputCols=numeric + [f"i_{c}" for c in CATEGORY_COLUMNS], outputCol="features", handleInvalid="keep"
-    )
+    assembler = VectorAssembler(inputCols=[*numeric, "categories"], outputCol="features", handleInvalid="keep")
     forest = RandomForestClassifier(
-        featuresCol="features", labelCol="label", numTrees=200, maxDepth=5, maxBins=64,
-        minInstancesPerNode=5, seed=SEED,
+        featuresCol="features", labelCol="label", numTrees=200, maxDepth=6, maxBins=64,
+        minInstancesPerNode=5, featureSubsetStrategy="0.4", seed=SEED,
     )
-    return Pipeline(stages=indexers + [label, assembler, forest])
+    return Pipeline(stages=[hashed, assembler, forest])
 
 
 def decided(audit: DataFrame) -> DataFrame:
@@ -73,18 +69,16 @@ def decided(audit: DataFrame) -> DataFrame:
 
 def train(audit: DataFrame) -> PipelineModel:
     """Fit on audit rows with a decision in ``LABELS``."""
-    return _pipeline().fit(features(decided(audit)))
+    label = F.array_position(F.array(*map(F.lit, LABELS)), F.col("approval_status")) - 1
+    return _pipeline().fit(features(decided(audit)).withColumn("label", label.cast("double")))
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """listing_id, predicted_status and confidence (the winning class probability)."""
-    label_stage = model.stages[len(CATEGORY_COLUMNS)]
-    scored = model.transform(features(rows).withColumn("approval_status", F.lit(APPROVED)))
-    to_label = IndexToString(inputCol="prediction", outputCol="predicted_status", labels=label_stage.labels)
-    named = to_label.transform(scored)
-    return named.select(
+    scored = model.transform(features(rows))
+    return scored.select(
         "listing_id",
-        "predicted_status",
+        F.get(F.array(*map(F.lit, LABELS)), F.col("prediction").cast("int")).alias("predicted_status"),
         F.array_max(vector_to_array("probability")).alias("confidence"),
     )
 

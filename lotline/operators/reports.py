@@ -29,6 +29,8 @@ ISSUES = [
 
 MICROS_PER_HOUR = 3_600_000_000.0
 
+PLACEHOLDER_VIN = "0" * 17
+
 
 def _days_between(start: Column, end: Column) -> Column:
     """Whole days from ``start`` to ``end`` (truncated), for timestamps without zone."""
@@ -341,6 +343,20 @@ def weekly_listing_trend(fact: DataFrame) -> DataFrame:
     )
 
 
+def dealer_placeholder_share(fact: DataFrame) -> DataFrame:
+    """Share of admitted listings per state and ISO week whose VIN is the dealer placeholder.
+
+    Such listings can't be followed per vehicle.
+    """
+    week = F.to_date(F.date_trunc("week", "posting_date")).alias("week_start")
+    placeholder = F.count(F.when(F.col("vin") == PLACEHOLDER_VIN, F.lit(1)))
+    return fact.groupBy("state", week).agg(
+        F.count(F.lit(1)).alias("listings"),
+        placeholder.alias("placeholder_listings"),
+        (placeholder / F.count(F.lit(1))).alias("placeholder_share"),
+    )
+
+
 def vin_attribute_conflicts(fact: DataFrame) -> DataFrame:
     """VINs whose listings disagree on (make, model, year), NULL counted as a value."""
     combos = fact.groupBy("vin", "make", "model", "year").agg(F.count(F.lit(1)).alias("n"))
@@ -567,7 +583,7 @@ def inventory_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     ).where(F.col("change").isNotNull())
 
 
-def stale_inventory_listings(inventory: DataFrame, audit: DataFrame) -> DataFrame:
+def stale_inventory_listings(inventory: DataFrame, audit: DataFrame, fact: DataFrame) -> DataFrame:
     """Inventory vehicles whose shown listing is older than one still held back.
 
     One row per (vin, held listing): the inventory row's listing and date, and
@@ -578,7 +594,7 @@ def stale_inventory_listings(inventory: DataFrame, audit: DataFrame) -> DataFram
     days between the two dates (NULL if either is undated). The inventory side
     has one row per vin, so the join never multiplies audit rows.
     """
-    held = audit.join(inventory.select("listing_id"), "listing_id", "left_anti").select(
+    held = audit.join(fact.select("listing_id"), "listing_id", "left_anti").select(
         "vin",
         F.col("listing_id").alias("held_listing_id"),
         F.col("posting_date").alias("held_posting_date"),

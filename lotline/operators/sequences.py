@@ -1,169 +1,26 @@
 """Ordered neighbours within a key, without sending a whole key to one task.
 
 ``with_previous`` numbers the rows of each key in a given order and attaches
-the previous row's values. A window partitioned by the key does the same but
-processes each key in a single task, which is fine while every key is small:
-the largest key is measured first (a map-side combined count) and windows are
-used when it is at most ``max_group_rows``. A key holding a large share of the
-rows (the dealer placeholder VIN) would stall a window, so then the rows are
-range-partitioned on (key, order), so one key may span many partitions,
-and each partition is numbered independently with vectorised pandas. The only
-cross-partition information is one summary row per partition (its first and
-last key, the length of its last key's run and that run's last values); from
-these the driver derives, per partition, the run length and last values a key
-carries in from earlier partitions. That table has one row per partition, so
-it is bounded by the partition count, not by the data.
+the previous row's values, like a window partitioned by the key. There, one
+task would handle all rows of a key, which stalls on a key that holds a large
+share of them (the dealer placeholder VIN). So the rows are first cut into
+ranges of (key, order), and the window runs per range and key: a large key is
+spread over many ranges, and every task stays small.
+
+A key that continues from one range to the next needs three things carried
+over: how many rows came before, the last row's values, and the last non-NULL
+values. Only such keys have them, and there are fewer of them than ranges, so
+that table is always small enough to broadcast.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lotline.sources.store import ensure_checkpoint_dir
 
 SEQ = "_seq"
-PART = "_range_part"
-MAX_GROUP_ROWS = 1_000_000
-NULL_KEY = "\u0000<null key>\u0000"
-
-# The per-partition functions below run in Python workers; ship them by value
-# so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
-
-
-def _same(a, b) -> bool:
-    if a is None or (not isinstance(a, str) and pd.isna(a)):
-        return b is None or (not isinstance(b, str) and pd.isna(b))
-    return a == b
-
-
-def _nullable(series: pd.Series, dtype: T.DataType) -> pd.Series:
-    if isinstance(dtype, _INTEGRAL):
-        return series.astype("Int64")
-    return series
-
-
-def _is_null(v) -> bool:
-    return v is None or (not isinstance(v, str) and pd.isna(v))
-
-
-def _summaries(key: str, carry: list, fill: list):
-    def summarize(batches):
-        pid, rows, first_key, last_key, last_count = None, 0, None, None, 0
-        last_values, last_filled = None, [None] * len(fill)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pid = int(pdf[PART].iloc[0])
-            keys = pdf[key]
-            if rows == 0:
-                first_key = keys.iloc[0]
-            tail = keys.iloc[-1]
-            continuing = rows > 0 and _same(tail, last_key)
-            in_tail = keys.map(lambda k: _same(k, tail)).to_numpy()
-            last_count = last_count + len(pdf) if continuing else int(in_tail.sum())
-            for i, f in enumerate(fill):
-                tail_values = pdf[f][in_tail].dropna()
-                if len(tail_values):
-                    last_filled[i] = tail_values.iloc[-1]
-                elif not continuing:
-                    last_filled[i] = None
-            last_key = tail
-            last_values = [pdf[c].iloc[-1] for c in carry]
-            rows += len(pdf)
-        if rows:
-            yield pd.DataFrame(
-                [[pid, rows, first_key, last_key, last_count] + last_values + last_filled],
-                columns=["pid", "rows", "first_key", "last_key", "last_count"]
-                + [f"last_{c}" for c in carry] + [f"fill_{f}" for f in fill],
-            )
-
-    return summarize
-
-
-def _incoming(summaries: list, carry: list, fill: list) -> dict:
-    """Per partition id: (key, rows of that key before it, last carried values, last non-null fills)."""
-    incoming, state = {}, None
-    for s in sorted(summaries, key=lambda r: r["pid"]):
-        if state is not None and _same(state[0], s["first_key"]):
-            incoming[s["pid"]] = state
-        values = [s[f"last_{c}"] for c in carry]
-        fills = [s[f"fill_{f}"] for f in fill]
-        single = _same(s["first_key"], s["last_key"])
-        if single and state is not None and _same(state[0], s["last_key"]):
-            fills = [v if not _is_null(v) else old for v, old in zip(fills, state[3])]
-            state = (s["last_key"], state[1] + s["rows"], values, fills)
-        else:
-            state = (s["last_key"], s["last_count"], values, fills)
-    return incoming
-
-
-def _numbering(key: str, carry: list, fill: list, types: dict, incoming: dict):
-    def number(batches):
-        state, pid = None, None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            if pid is None:
-                pid = int(pdf[PART].iloc[0])
-                state = incoming.get(pid)
-            raw_keys = pdf[key]
-            keys = raw_keys.astype(object).where(raw_keys.notna(), NULL_KEY)
-            starts = keys.ne(keys.shift())
-            continuing = state is not None and _same(state[0], raw_keys.iloc[0])
-            starts.iloc[0] = not continuing
-            run = starts.cumsum()
-            seq = pdf.groupby(run).cumcount() + 1
-            if continuing:
-                seq = seq + (run == 0) * state[1]
-            out = pdf.drop(columns=[PART])
-            out[SEQ] = seq.astype("int64")
-            for i, c in enumerate(carry):
-                prev = _nullable(pdf[c], types[c]).shift(1)
-                prev[starts.values] = None
-                if continuing:
-                    prev.iloc[0] = state[2][i]
-                out[f"prev_{c}"] = prev
-            fills_after = []
-            for i, f in enumerate(fill):
-                values = _nullable(pdf[f], types[f])
-                before = values.shift(1)
-                before[starts.values] = None
-                if continuing:
-                    before.iloc[0] = state[3][i]
-                out[f"last_{f}"] = before.groupby(run.values).ffill()
-                through = values.groupby(run.values).ffill().iloc[-1]
-                if _is_null(through) and continuing and run.iloc[-1] == 0:
-                    through = state[3][i]
-                fills_after.append(through)
-            state = (raw_keys.iloc[-1], int(out[SEQ].iloc[-1]), [pdf[c].iloc[-1] for c in carry], fills_after)
-            yield out
-
-    return number
-
-
-def _with_window(df: DataFrame, key: str, order: list[Column], carry: list[str], fill: list[str]) -> DataFrame:
-    w = Window.partitionBy(key).orderBy(*order)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    return df.select(
-        "*",
-        F.row_number().over(w).cast("long").alias(SEQ),
-        *[F.lag(c).over(w).alias(f"prev_{c}") for c in carry],
-        *[F.last(f, ignorenulls=True).over(before).alias(f"last_{f}") for f in fill],
-    )
-
-
-def largest_group(df: DataFrame, key: str) -> int:
-    """Row count of the most frequent key (counted with map-side combine)."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
 
 
 def with_previous(
@@ -173,7 +30,6 @@ def with_previous(
     carry: list[str],
     partitions: int | None = None,
     fill: list[str] | None = None,
-    max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Add ``_seq`` (1-based position within ``key`` by ``order``), ``prev_<c>``
     (the previous row's ``c`` within the key, NULL for the first) for each
@@ -181,46 +37,39 @@ def with_previous(
     within the key) for each ``fill`` column, which gives as-of lookups.
 
     ``order`` must make the order total within a key (end it with a unique
-    column). Keys of at most ``max_group_rows`` rows use a window; a larger
-    key switches the whole computation to the range-partitioned scan.
+    column).
     """
-    fill = list(fill or [])
-    if largest_group(df, key) <= max_group_rows:
-        return _with_window(df, key, order, carry, fill)
-    spark = df.sparkSession
+    fill, spark = list(fill or []), df.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort = [F.col(key).asc_nulls_last(), *order]
-    # The range-partition index is stored with the rows: it identifies the
-    # partition however the result is later combined with other plans.
-    ranged = (
-        df.repartitionByRange(n, *sort)
-        .sortWithinPartitions(*sort)
-        .withColumn(PART, F.spark_partition_id())
-        .checkpoint()
-    )
+    ranged = df.repartitionByRange(n, F.col(key).asc_nulls_last(), *order).withColumn("_range", F.spark_partition_id())
 
-    types = {f.name: f.dataType for f in df.schema.fields}
-    summary_schema = T.StructType(
-        [
-            T.StructField("pid", T.IntegerType()),
-            T.StructField("rows", T.LongType()),
-            T.StructField("first_key", types[key]),
-            T.StructField("last_key", types[key]),
-            T.StructField("last_count", T.LongType()),
-        ]
-        + [T.StructField(f"last_{c}", types[c]) for c in carry]
-        + [T.StructField(f"fill_{f}", types[f]) for f in fill]
+    within = Window.partitionBy("_range", key).orderBy(*order)
+    before = within.rowsBetween(Window.unboundedPreceding, -1)
+    numbered = ranged.select(
+        "*",
+        F.row_number().over(within).cast("long").alias(SEQ),
+        F.lead(F.lit(True)).over(within).isNull().alias("_is_last"),
+        *[F.lag(c).over(within).alias(f"prev_{c}") for c in carry],
+        *[F.last(f, ignorenulls=True).over(before).alias(f"last_{f}") for f in fill],
+    ).checkpoint()
+
+    # keys in several ranges: fewer than there are ranges
+    spread = numbered.groupBy(F.col(key).alias("_key")).agg(F.min("_range").alias("a"), F.max("_range").alias("b")).where("a < b")
+    ends = numbered.where("_is_last").join(F.broadcast(spread), F.col(key).eqNullSafe(F.col("_key")))
+    earlier = Window.partitionBy("_key").orderBy("_range")
+    all_earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(
+        "_key",
+        F.col("_range").alias("_at"),
+        F.sum(SEQ).over(all_earlier).alias("_before"),
+        *[F.lag(c).over(earlier).alias(f"_prev_{c}") for c in carry],
+        *[F.last(F.coalesce(F.col(f), F.col(f"last_{f}")), ignorenulls=True).over(all_earlier).alias(f"_last_{f}") for f in fill],
     )
-    summaries = [
-        r.asDict() for r in ranged.mapInPandas(_summaries(key, carry, fill), summary_schema).collect()
-    ]
-    incoming = _incoming(summaries, carry, fill)
-
-    out_schema = T.StructType(
-        list(df.schema.fields)
-        + [T.StructField(SEQ, T.LongType())]
-        + [T.StructField(f"prev_{c}", types[c]) for c in carry]
-        + [T.StructField(f"last_{f}", types[f]) for f in fill]
+    joined = numbered.join(F.broadcast(carried), (F.col("_range") == F.col("_at")) & F.col(key).eqNullSafe(F.col("_key")), "left")
+    return joined.select(
+        *df.columns,
+        (F.col(SEQ) + F.coalesce("_before", F.lit(0))).alias(SEQ),
+        *[F.when(F.col(SEQ) == 1, F.col(f"_prev_{c}")).otherwise(F.col(f"prev_{c}")).alias(f"prev_{c}") for c in carry],
+        *[F.coalesce(f"last_{f}", f"_last_{f}").alias(f"last_{f}") for f in fill],
     )
-    return ranged.mapInPandas(_numbering(key, carry, fill, types, incoming), out_schema)

@@ -434,6 +434,13 @@ SELECT state, CAST(date_trunc('week', posting_date) AS DATE) AS week_start, coun
 FROM fact GROUP BY state, CAST(date_trunc('week', posting_date) AS DATE)
 """
 
+DEALER_PLACEHOLDER_SHARE_SQL = FLOW_CTES + """
+SELECT state, CAST(date_trunc('week', posting_date) AS DATE) AS week_start, count(*) AS listings,
+       count(*) FILTER (vin = repeat('0', 17)) AS placeholder_listings,
+       count(*) FILTER (vin = repeat('0', 17)) / count(*) AS placeholder_share
+FROM fact GROUP BY state, CAST(date_trunc('week', posting_date) AS DATE)
+"""
+
 VIN_ATTRIBUTE_CONFLICTS_SQL = FLOW_CTES + """
 SELECT vin, count(*) AS listings, count(DISTINCT (make, model, year)) AS combinations, count(DISTINCT make) AS makes
 FROM fact GROUP BY vin HAVING count(DISTINCT (make, model, year)) > 1
@@ -626,7 +633,7 @@ SELECT i.vin, i.listing_id AS shown_listing_id, i.posting_date AS shown_posting_
        a.listing_id AS held_listing_id, a.posting_date AS held_posting_date, a.approval_status,
        CAST(floor((epoch_us(a.posting_date) - epoch_us(i.posting_date)) / 86400000000.0) AS INTEGER) AS days_newer
 FROM audit a JOIN inventory i ON a.vin = i.vin
-WHERE a.listing_id NOT IN (SELECT listing_id FROM inventory)
+WHERE a.listing_id NOT IN (SELECT listing_id FROM fact)
   AND ((a.posting_date IS NULL AND i.posting_date IS NOT NULL)
        OR a.posting_date > i.posting_date
        OR (a.posting_date IS NOT DISTINCT FROM i.posting_date AND a.listing_id > i.listing_id))

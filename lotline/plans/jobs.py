@@ -212,7 +212,9 @@ def held_after_review(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def review_outcome_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted decisions for pending audit rows, learned from decided ones."""
-    return outcome_model.review_outcome_predictions(flow.evaluate(_inputs(spark, source_dir)).audit)
+    path = f"{fresh_folder(spark, 'outcome-model')}/audit_queue"
+    flow.evaluate(_inputs(spark, source_dir)).audit.write.parquet(path)
+    return outcome_model.review_outcome_predictions(spark.read.parquet(path))
 
 
 def correction_changes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -255,6 +257,10 @@ def weekly_listing_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.weekly_listing_trend(flow.evaluate(_inputs(spark, source_dir)).fact)
 
 
+def dealer_placeholder_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.dealer_placeholder_share(flow.evaluate(_inputs(spark, source_dir)).fact)
+
+
 def vin_attribute_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.vin_attribute_conflicts(flow.evaluate(_inputs(spark, source_dir)).fact)
 
@@ -315,7 +321,7 @@ def inventory_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
 def stale_inventory_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Vehicles shown with an older listing while a newer one waits in review."""
     out = flow.evaluate(_inputs(spark, source_dir))
-    return reports.stale_inventory_listings(out.inventory, out.audit)
+    return reports.stale_inventory_listings(out.inventory, out.audit, out.fact)
 
 
 def inventory_geo_grid(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -357,5 +363,5 @@ def export_fact_csv_chunks(spark: SparkSession, source_dir: str) -> DataFrame:
 def append_review_decisions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append the review log as one batch to a new decision store; return the store."""
     store = DecisionStore(spark, fresh_folder(spark, "decisions"))
-    store.append(tables.scan_reviews(spark, source_dir))
+    store.append(tables.scan_reviews(spark, source_dir), "first")
     return store.read()

@@ -19,7 +19,7 @@ def apply_review_batch(
     decisions: DecisionStore,
     warehouse: TableStore,
     batch: DataFrame,
-    batch_id: str | None = None,
+    batch_id: str,
 ) -> Run:
     """Append ``batch`` to the decision store and rebuild every output from it."""
     decisions.append(batch, batch_id)

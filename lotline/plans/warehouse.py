@@ -76,6 +76,12 @@ def build_warehouse(
         # Counting a stored Parquet table reads only its footers.
         n = buckets or inventory_buckets(fact.count())
         run.write_bucketed("consumer_inventory", history.latest_per_vin(fact, policy.null_dates_first), "vin", n)
+    base = None if full else store.current_run()
+    if base is not None:
+        # the tables that weren't rebuilt stay published
+        for name in base.parts.keys() - run.parts.keys():
+            run.parts[name], run.schemas[name] = base.parts[name], base.schemas[name]
+            run.buckets |= {name: base.buckets[name]} if name in base.buckets else {}
     store.commit(run)
     return run
 

@@ -1,7 +1,7 @@
 """Durable, append-only store of review decisions.
 
 Decisions survive every rebuild of the warehouse and are never rewritten. A
-batch is identified by a batch id (by default a fingerprint of its content);
+batch is identified by an id that its sender chooses, as two different batches may hold equal rows;
 its rows are written into a folder of their own and the batch becomes visible
 only when a row naming it is appended to the store's batch log. Appending a
 batch whose id is already logged does nothing, so a batch that is retried
@@ -14,12 +14,14 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lotline.operators.review import PENDING
 from lotline.schemas import REVIEWS
+from lotline.sources.store import nothing_there
 from lotline.sources.tables import conform
 
 _LOG_SCHEMA = T.StructType(
@@ -32,13 +34,6 @@ _LOG_SCHEMA = T.StructType(
 )
 
 
-def batch_fingerprint(batch: DataFrame) -> str:
-    """Order-independent content fingerprint: row count and sum of row hashes."""
-    row_hash = F.xxhash64(*[F.col(c) for c in batch.columns])
-    r = batch.agg(F.count(F.lit(1)).alias("n"), F.sum(row_hash.cast("decimal(38,0)")).alias("h")).first()
-    return f"{r['n']}-{r['h']}"
-
-
 class DecisionStore:
     """Append-only decision store rooted at a folder (created on first append)."""
 
@@ -53,14 +48,16 @@ class DecisionStore:
     def batches(self) -> DataFrame:
         try:
             return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
-        except Exception:
+        except AnalysisException as error:
+            if not nothing_there(error):
+                raise
             return self.spark.createDataFrame([], _LOG_SCHEMA)
 
     def _committed(self) -> list:
         first = self.batches().groupBy("batch_id").agg(F.min(F.struct("committed_at", "path")).alias("b"))
         return [r["b"]["path"] for r in first.select("b").collect()]
 
-    def append(self, batch: DataFrame, batch_id: str | None = None) -> bool:
+    def append(self, batch: DataFrame, batch_id: str) -> bool:
         """Store ``batch`` once; returns False when this batch id is already stored.
 
         Missing statuses default to 'pending'; every other value is kept as given.
@@ -68,14 +65,13 @@ class DecisionStore:
         rows = conform(batch, REVIEWS).withColumn(
             "approval_status", F.coalesce(F.col("approval_status"), F.lit(PENDING))
         )
-        bid = batch_id or batch_fingerprint(rows)
-        if self.batches().where(F.col("batch_id") == bid).limit(1).count() > 0:
+        if self.batches().where(F.col("batch_id") == batch_id).limit(1).count() > 0:
             return False
         path = f"{self.root}/data/{uuid.uuid4().hex}"
         rows.write.mode("errorifexists").parquet(path)
         written = self.spark.read.parquet(path).count()
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        entry = self.spark.createDataFrame([(bid, path, written, now)], _LOG_SCHEMA)
+        entry = self.spark.createDataFrame([(batch_id, path, written, now)], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
         return True
 

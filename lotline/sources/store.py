@@ -20,6 +20,7 @@ import json
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +36,11 @@ _COMMIT_SCHEMA = T.StructType(
 )
 
 
+def nothing_there(error: AnalysisException) -> bool:
+    """Whether a read failed because the path doesn't exist or holds no data file yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and stored tables.
 
@@ -139,7 +145,9 @@ class Run:
         self.schemas[name] = df.schema.json()
         try:
             files = self.store.spark.read.parquet(out).inputFiles()
-        except Exception:  # an empty table writes no bucket folder at all
+        except AnalysisException as error:  # an empty table writes no bucket folder at all
+            if not nothing_there(error):
+                raise
             files = []
         present = sorted({int(f.split("_bucket=", 1)[1].split("/", 1)[0]) for f in files})
         return [f"{out}/_bucket={b}" for b in present]
@@ -201,7 +209,9 @@ class TableStore:
     def committed_runs(self) -> DataFrame:
         try:
             return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.commit_log)
-        except Exception:
+        except AnalysisException as error:
+            if not nothing_there(error):
+                raise
             return self.spark.createDataFrame([], _COMMIT_SCHEMA)
 
     def current_run(self) -> Run | None:

@@ -21,9 +21,10 @@ _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 def _convert(c: Column, source: T.DataType, target: T.DataType) -> Column:
     if source == target:
         return c
-    if isinstance(target, _INTEGRAL) and isinstance(source, T.StringType):
-        # '2015.0' is a whole number; a direct string-to-int cast rejects it.
-        return F.trim(c).try_cast(T.DecimalType(38, 6)).try_cast(target)
+    if isinstance(target, _INTEGRAL) and isinstance(source, (T.StringType, T.DoubleType, T.FloatType, T.DecimalType)):
+        # '2015.0' is a whole number, '12.7' is none and doesn't fit
+        number = (F.trim(c) if isinstance(source, T.StringType) else c).try_cast(T.DecimalType(38, 6))
+        return F.when(number == F.floor(number), number.try_cast(target))
     if isinstance(target, (T.DoubleType, T.FloatType)) and isinstance(source, T.StringType):
         return F.trim(c).try_cast(target)
     return c.try_cast(target)

@@ -11,6 +11,7 @@ its rows touch and commits a new run that reuses all other buckets.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -100,37 +101,44 @@ class KeyedTable:
         return bucket_of(self.key, self.buckets)
 
 
-def _epoch_committed(store: TableStore, epoch_id: int) -> bool:
-    tag = f"epoch-{epoch_id:012d}-"
+def _epoch_tag(target: KeyedTable, checkpoint: str, epoch_id: int) -> str:
+    """Names a micro-batch: its number counts only within one checkpoint and table."""
+    stream = hashlib.sha256(f"{checkpoint}\n{target.name}".encode()).hexdigest()[:16]
+    return f"epoch-{stream}-{epoch_id:012d}-"
+
+
+def _epoch_committed(store: TableStore, tag: str) -> bool:
     return store.committed_runs().where(F.col("run_id").startswith(tag)).limit(1).count() > 0
 
 
-def _begin_epoch(store: TableStore, epoch_id: int):
+def _begin_epoch(store: TableStore, tag: str):
     run = store.begin()
-    run.run_id = f"epoch-{epoch_id:012d}-{run.run_id}"
+    run.run_id = f"{tag}{run.run_id}"
     return run
 
 
-def keyed_merge(target: KeyedTable, prepare, combine) -> callable:
+def keyed_merge(target: KeyedTable, prepare, combine, checkpoint: str) -> callable:
     """A foreachBatch function merging each micro-batch into ``target``.
 
     ``prepare(batch)`` gives the rows the batch contributes, keyed by the
     table's key; ``combine(current, delta)`` merges them with the stored rows
     of the touched buckets (``current`` is None when there are none). The
-    result is committed as a new run tagged with the micro-batch id, so a
-    replayed micro-batch is skipped.
+    result is committed as a new run tagged with the checkpoint, the table and
+    the micro-batch id, so a replayed micro-batch is skipped and several streams
+    can share a store.
     """
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         store = target.store
-        if _epoch_committed(store, epoch_id):
+        tag = _epoch_tag(target, checkpoint, epoch_id)
+        if _epoch_committed(store, tag):
             return
         delta = prepare(batch).persist()
         try:
             if delta.isEmpty():
                 return
             base = store.current_run()
-            run = _begin_epoch(store, epoch_id)
+            run = _begin_epoch(store, tag)
             if base is not None:
                 run.parts.update({k: list(v) for k, v in base.parts.items()})
                 run.schemas.update(base.schemas)
@@ -146,7 +154,7 @@ def keyed_merge(target: KeyedTable, prepare, combine) -> callable:
 def start_keyed_merge(stream: DataFrame, target: KeyedTable, prepare, combine, checkpoint: str,
                       available_now: bool = True, output_mode: str = "append") -> StreamingQuery:
     writer = (
-        stream.writeStream.foreachBatch(keyed_merge(target, prepare, combine))
+        stream.writeStream.foreachBatch(keyed_merge(target, prepare, combine, checkpoint))
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
     )

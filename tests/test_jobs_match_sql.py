@@ -67,6 +67,7 @@ CASES = {
     "affordable_inventory": S.AFFORDABLE_INVENTORY_SQL,
     "append_review_decisions": S.APPEND_REVIEW_DECISIONS_SQL,
     "stale_inventory_listings": S.STALE_INVENTORY_LISTINGS_SQL,
+    "dealer_placeholder_share": S.DEALER_PLACEHOLDER_SHARE_SQL,
 }
 
 # The flow's core datasets are also checked on the table copy with NULLs,

@@ -60,7 +60,7 @@ def test_review_round_trip_equals_one_build(spark, sf001, scratch):
     after = apply_review_batch(inputs, decisions, warehouse, inputs.reviews.where(~early), "second")
 
     everything = DecisionStore(spark, f"{scratch}/all")
-    everything.append(inputs.reviews)
+    everything.append(inputs.reviews, "all")
     once = build_warehouse(inputs, TableStore(spark, f"{scratch}/once"), reviews=everything.read())
     for table in ("audit_queue", "quarantine_listings", "listing_fact", "consumer_inventory"):
         assert same(after.read(table), once.read(table)), table
@@ -69,6 +69,13 @@ def test_review_round_trip_equals_one_build(spark, sf001, scratch):
     assert after.read("quarantine_listings").join(fact_ids, "listing_id", "left_semi").count() == 0
 
 
+def test_a_review_only_build_keeps_the_inventory_published(spark, sf001, scratch):
+    inputs, store = FlowInputs.from_dir(spark, sf001), TableStore(spark, f"{scratch}/kept")
+    before = build_warehouse(inputs, store).read("consumer_inventory")
+    build_warehouse(inputs, store, tables=REVIEW_TABLES)
+    assert same(store.read("consumer_inventory"), before)
+
+
 def test_build_does_not_depend_on_partitioning(spark, sf001, scratch):
     inputs = FlowInputs.from_dir(spark, sf001)
     first = build_warehouse(inputs, TableStore(spark, f"{scratch}/a")).read("consumer_inventory")

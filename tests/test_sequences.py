@@ -20,8 +20,7 @@ def test_with_previous_matches_window_under_skew(spark):
         rows.append((vin, i, posted, rng.randint(0, 50000)))
     df = spark.createDataFrame(rows, "vin string, listing_id long, posting_date timestamp_ntz, listing_price long")
     order = [F.asc_nulls_last("posting_date"), F.asc("listing_id")]
-    got = with_previous(df, "vin", order, ["listing_id", "listing_price", "posting_date"], partitions=12,
-                        max_group_rows=1000)
+    got = with_previous(df, "vin", order, ["listing_id", "listing_price", "posting_date"], partitions=12)
     w = Window.partitionBy("vin").orderBy(*order)
     expected = df.select(
         "*",
@@ -33,8 +32,6 @@ def test_with_previous_matches_window_under_skew(spark):
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
     assert expected.exceptAll(got).count() == 0
-    hot_partitions = got.where("vin = 'HOT'").select(F.spark_partition_id()).distinct().count()
-    assert hot_partitions > 1
 
 
 def test_last_non_null_fill_matches_window(spark):
@@ -45,18 +42,20 @@ def test_last_non_null_fill_matches_window(spark):
         value = None if rng.random() < 0.7 else rng.randint(0, 1000)
         rows.append((key, i, value))
     df = spark.createDataFrame(rows, "k string, pos long, v long")
-    got = with_previous(df, "k", [F.asc("pos")], [], partitions=9, fill=["v"], max_group_rows=1000)
+    got = with_previous(df, "k", [F.asc("pos")], [], partitions=9, fill=["v"])
     w = Window.partitionBy("k").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
     expected = df.select("*", F.row_number().over(Window.partitionBy("k").orderBy("pos")).cast("long").alias("_seq"),
                          F.last("v", ignorenulls=True).over(w).alias("last_v"))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
-def test_small_keys_use_a_window_with_the_same_result(spark):
-    rows = [(None if i % 2 == 0 else f"K{i % 5}", i, None if i % 3 else i) for i in range(400)]
-    df = spark.createDataFrame(rows, "k string, pos long, v long")
-    by_window = with_previous(df, "k", [F.asc("pos")], ["pos"], fill=["v"])
-    by_scan = with_previous(df, "k", [F.asc("pos")], ["pos"], partitions=5, fill=["v"], max_group_rows=0)
-    plan = by_window._jdf.queryExecution().executedPlan().toString()
-    assert "PythonMapInArrow" not in plan and "MapInPandas" not in plan
-    assert by_window.exceptAll(by_scan).count() == 0 and by_scan.exceptAll(by_window).count() == 0
+def test_extreme_values_keep_their_type_across_ranges(spark):
+    """A number above 2^53 beside a NULL, and a date far in the future."""
+    big, late = 9007199254740993, dt.datetime(2500, 1, 1)
+    rows = [(None if i % 4 == 0 else "K", i, None if i % 3 else big + i, late) for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, pos long, v long, day timestamp_ntz")
+    got = with_previous(df, "k", [F.asc("pos")], ["v", "day"], partitions=7, fill=["v"])
+    w = Window.partitionBy("k").orderBy("pos")
+    expected = df.select("*", F.row_number().over(w).cast("long").alias("_seq"), F.lag("v").over(w).alias("prev_v"), F.lag("day").over(w).alias("prev_day"),
+                         F.last("v", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("last_v"))
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0

@@ -69,8 +69,8 @@ def test_decision_store_appends_exactly_once(spark, scratch):
     store = DecisionStore(spark, f"{scratch}/decisions")
     assert store.read().count() == 0
     first = spark.createDataFrame([review_row(1, None), review_row(1, None), review_row(2, "approved ")], schemas.REVIEWS)
-    assert store.append(first) is True
-    assert store.append(first) is False
+    assert store.append(first, "batch-1") is True
+    assert store.append(first, "batch-1") is False
     rows = store.read().collect()
     assert sorted(r.approval_status for r in rows) == ["approved ", "pending", "pending"]
     second = spark.createDataFrame([review_row(3, "rejected")], schemas.REVIEWS)
