@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,6 +78,17 @@ def test_decision_store_appends_exactly_once(spark, scratch):
     assert store.append(second, "batch-2") is True
     assert store.append(second, "batch-2") is False
     assert store.read().count() == 4
+    # another batch with equal rows is a batch of its own
+    assert store.append(second, "batch-3") is True and store.read().count() == 5
+
+
+def test_a_broken_log_is_an_error_and_not_an_empty_store(spark, scratch):
+    store = DecisionStore(spark, f"{scratch}/broken")
+    os.makedirs(store.log_path)
+    with open(f"{store.log_path}/part-0.parquet", "w") as file:
+        file.write("not a Parquet file")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        store.read().count()
 
 
 def test_table_store_publishes_whole_runs(spark, scratch):

@@ -101,3 +101,17 @@ def test_micro_batches_rewrite_only_touched_buckets(spark, scratch):
     # One bucket rewritten (its old folder, if any, replaced); every other bucket reused as is.
     assert len(last - previous) == 1 and len(previous - last) <= 1
     assert store.read("current").count() == 6
+
+
+def test_two_streams_and_a_new_checkpoint_share_a_store(spark, scratch):
+    folder, store = f"{scratch}/feed", TableStore(spark, f"{scratch}/store")
+    spark.createDataFrame([review_row(1, "approved")], schemas.REVIEWS).write.parquet(folder)
+    for name, checkpoint in (("first", "a"), ("second", "b")):
+        target = sq.KeyedTable(store, name, "listing_id", buckets=2)
+        sq.run_to_end(sq.start_keyed_merge(feeds.review_feed(spark, folder), target, sq.as_is, sq.merge_decisions, f"{scratch}/{checkpoint}"))
+    assert store.read("first").count() == store.read("second").count() == 1
+    more = f"{scratch}/more"
+    spark.createDataFrame([review_row(2, "rejected")], schemas.REVIEWS).write.parquet(more)
+    target = sq.KeyedTable(store, "first", "listing_id", buckets=2)
+    sq.run_to_end(sq.start_keyed_merge(feeds.review_feed(spark, more), target, sq.as_is, sq.merge_decisions, f"{scratch}/c"))
+    assert store.read("first").count() == 2

@@ -24,6 +24,12 @@ def test_conform_types_names_and_bad_values(spark):
     assert rows[7].model is None and rows[7].scraped_at is None
 
 
+def test_a_fraction_is_no_whole_number(spark):
+    raw = spark.createDataFrame([("1", "12.7", 2015.9), ("2", "12.0", 2015.0)], "id string, price string, year double")
+    rows = {r.id: (r.price, r.year) for r in conform(raw, schemas.RAW_LISTINGS).collect()}
+    assert rows == {1: (None, None), 2: (12, 2015)}
+
+
 def test_conform_keeps_matching_columns_untouched(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/car_listings.parquet")
     conformed = conform(raw, schemas.RAW_LISTINGS)
