@@ -81,14 +81,14 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
 
     jumps, totals = [], nodes
     for _ in range(MAX_ROUNDS):
-        jumps.append(totals.select("id", "up").where("up is not null"))
-        if not jumps[-1].take(1):
+        # only messages that haven't reached their root yet go on
+        going = totals.where("up is not null")
+        jumps.append(going.select("id", "up"))
+        if not going.take(1):
             break
         above = totals.select(F.col("id").alias("up"), F.col("up").alias("_up"), F.col("score").alias("_score"), F.col("steps").alias("_steps"))
-        further = totals.join(above, "up", "left").select(
-            "tree", "id", F.col("_up").alias("up"), (F.col("score") + F.coalesce("_score", F.lit(0.0))).alias("score"), (F.col("steps") + F.coalesce("_steps", F.lit(0))).alias("steps")
-        )
-        totals = written(further, "replies")
+        further = going.join(above, "up").select("tree", "id", F.col("_up").alias("up"), (F.col("score") + F.col("_score")).alias("score"), (F.col("steps") + F.col("_steps")).alias("steps"))
+        totals = written(totals.where("up is null").union(further.select(totals.columns)), "replies")
     ranked = leaves.join(totals.where("up is null").select("id", (F.col("score") / F.col("steps")).alias("mean")), "id")
     best = ranked.withColumn("branch", F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("mean"), "id"))).where(F.col("branch") <= branches)
     paths = best.select("tree", F.col("id").alias("leaf"), "branch", F.lit(0).cast("long").alias("place"), "id")
