@@ -128,10 +128,12 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     # stored counts let the joins below split the rows of a sample that very many documents hold
     again = written(found.groupBy("sample").agg(F.count("*").alias("n")).where("n > 1").select("sample"), "samples")
     repeated = written(found.join(again, "sample"), "segments")
-    texts_of = written(repeated.groupBy("sample").agg((F.min("whole") != F.max("whole")).alias("mixed")), "samples")
-    mixed = repeated.join(texts_of.where("mixed").select("sample"), "sample")
-    alike = repeated.join(texts_of.where("not mixed").select("sample"), "sample")
-    held = mixed.groupBy("sample", "whole").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "first", "end")).alias("at"))
+    # counted per text before anything meets by sample, so that a sample which very many documents hold is spread and small
+    texts_of = written(repeated.groupBy("sample", "whole").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "first", "end")).alias("at")), "segment-texts")
+    kinds = written(texts_of.groupBy("sample").agg((F.count("*") > 1).alias("mixed")), "samples")
+    mixed = repeated.join(kinds.where("mixed").select("sample"), "sample")
+    alike = repeated.join(kinds.where("not mixed").select("sample"), "sample")
+    held = texts_of.join(kinds.where("mixed").select("sample"), "sample")
     body = F.substring(F.col("text").cast("binary"), F.col("at.first") + 1, F.col("at.end") - F.col("at.first") + (length - 1))
     # the texts are shuffled in the way in which callers join them with the spans, so Spark can use that exchange twice
     bodies = texts.join(held, F.col("doc_id").eqNullSafe(F.col("at.doc_id"))).select("sample", "whole", "times", body.cast("string").alias("body"))
