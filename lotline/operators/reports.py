@@ -44,14 +44,9 @@ def _hours_between(start: Column, end: Column) -> Column:
 # ---------------------------------------------------------------- raw input
 
 
-def _fingerprint(value: Column) -> Column:
-    """128-bit fingerprint of a value: two independent 64-bit hashes.
-
-    Distinct values are counted on fingerprints so long text (descriptions,
-    URLs) is never shuffled; a collision among a billion values has a
-    probability around 1e-20.
-    """
-    return F.struct(F.xxhash64(value).alias("h1"), F.xxhash64(F.lit("\u0001"), value).alias("h2"))
+def _fingerprint(value: Column, is_text: bool) -> Column:
+    """What stands for a value when distinct ones are counted: the SHA-256 of a text, so that long ones aren't shuffled."""
+    return F.sha2(value, 256) if is_text else value.cast("string")
 
 
 def raw_column_profile(raw: DataFrame) -> DataFrame:
@@ -76,7 +71,7 @@ def raw_column_profile(raw: DataFrame) -> DataFrame:
             value = F.when(F.isnan(c), F.lit(float("nan"))).when(c == 0, F.lit(0.0)).otherwise(c)
         else:
             value = c
-        cells.append(F.when(c.isNotNull(), F.struct(F.lit(field.name).alias("column_name"), _fingerprint(value).alias("fp"))))
+        cells.append(F.when(c.isNotNull(), F.struct(F.lit(field.name).alias("column_name"), _fingerprint(value, text).alias("fp"))))
     totals = raw.agg(*counts)
     per_column = totals.select(
         F.explode(

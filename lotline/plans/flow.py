@@ -72,9 +72,13 @@ class FlowOutputs:
     inventory: DataFrame
 
 
-def evaluate(inputs: FlowInputs, policy: Policy = DEFAULT) -> FlowOutputs:
-    """The whole flow as lazy frames, for reports that need no stored copy."""
-    c = classified(inputs, policy)
+def evaluate(inputs: FlowInputs, policy: Policy = DEFAULT, stored: DataFrame | None = None) -> FlowOutputs:
+    """The whole flow as lazy frames, for reports.
+
+    Several outputs read the classified listings. Where the caller has them
+    stored, pass them as ``stored``, and the raw listings aren't read again.
+    """
+    c = classified(inputs, policy) if stored is None else stored
     audit = review.audit_queue(c, current_reviews(inputs, policy))
     resolved = review.resolved_listings(audit)
     fact = review.listing_fact(c, resolved, policy.blank_make_blocks)

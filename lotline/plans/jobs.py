@@ -6,8 +6,9 @@ shopper_searches).
 Jobs that publish tables (the audit queue, quarantine,
 resolved listings, listing fact and consumer inventory) build the warehouse
 into a fresh store under the session's ``spark.checkpoint.dir`` and return the
-requested table read back from the committed run. Reports evaluate the flow
-lazily, so Spark plans each of them end to end from the raw tables.
+requested table read back from the committed run. Reports store the classified
+listings there and evaluate the rest of the flow lazily from them, so each
+report reads the raw listings once.
 """
 
 from __future__ import annotations
@@ -26,6 +27,19 @@ def _inputs(spark: SparkSession, source_dir: str) -> flow.FlowInputs:
     return flow.FlowInputs.from_dir(spark, source_dir)
 
 
+def _stored(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """df written to a fresh folder and read back, for jobs that read it more than once."""
+    path = fresh_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _evaluated(spark: SparkSession, source_dir: str) -> flow.FlowOutputs:
+    """Every dataset of the flow, from classified listings stored once."""
+    i = _inputs(spark, source_dir)
+    return flow.evaluate(i, stored=_stored(spark, flow.classified(i), "classified"))
+
+
 def published(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Build and commit the warehouse, then read ``table`` from that run.
 
@@ -95,7 +109,7 @@ def build_listing_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def listing_rank_by_vin(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.listing_rank_by_vin(flow.evaluate(_inputs(spark, source_dir)).fact)
+    return reports.listing_rank_by_vin(_evaluated(spark, source_dir).fact)
 
 
 # ---------------------------------------------------------------- checks
@@ -117,29 +131,27 @@ def run_listing_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_unique_listing_ids(spark: SparkSession, source_dir: str) -> DataFrame:
-    i = _inputs(spark, source_dir)
-    out = flow.evaluate(i)
-    return checks.unique_listing_id_report(flow.staged(i), out.fact, out.inventory)
+    out = _evaluated(spark, source_dir)
+    return checks.unique_listing_id_report(out.classified, out.fact, out.inventory)
 
 
 def check_not_null_columns(spark: SparkSession, source_dir: str) -> DataFrame:
-    i = _inputs(spark, source_dir)
-    out = flow.evaluate(i)
-    return checks.not_null_report(flow.staged(i), out.fact, out.inventory)
+    out = _evaluated(spark, source_dir)
+    return checks.not_null_report(out.classified, out.fact, out.inventory)
 
 
 def check_resolution_values(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact = flow.evaluate(_inputs(spark, source_dir)).fact
+    fact = _evaluated(spark, source_dir).fact
     return checks.check_accepted_values(fact, "record_resolution", review.RESOLUTIONS)
 
 
 def check_inventory_positive_price(spark: SparkSession, source_dir: str) -> DataFrame:
-    inv = flow.evaluate(_inputs(spark, source_dir)).inventory
+    inv = _evaluated(spark, source_dir).inventory
     return checks.check_positive(inv, "listing_price").select("listing_id", "vin", "listing_price")
 
 
 def check_inventory_coordinates(spark: SparkSession, source_dir: str) -> DataFrame:
-    inv = flow.evaluate(_inputs(spark, source_dir)).inventory
+    inv = _evaluated(spark, source_dir).inventory
     return checks.check_coordinates(inv).select("listing_id", "vin", "latitude", "longitude")
 
 
@@ -153,7 +165,7 @@ def check_staged_titles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_inventory_vin_unique(spark: SparkSession, source_dir: str) -> DataFrame:
-    inv = flow.evaluate(_inputs(spark, source_dir)).inventory
+    inv = _evaluated(spark, source_dir).inventory
     return checks.count_by(inv, "vin").where("occurrences > 1").withColumnRenamed("occurrences", "rows")
 
 
@@ -182,7 +194,7 @@ def vin_variant_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def make_repair_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     i = _inputs(spark, source_dir)
-    staged, dictionary = flow.staged(i), flow.dictionary(i)
+    staged, dictionary = _stored(spark, flow.staged(i), "staged"), flow.dictionary(i)
     return reports.make_repair_coverage(staged, dictionary, repair.prefix_matches(staged, dictionary))
 
 
@@ -199,39 +211,37 @@ def approx_distinct_vins_by_state(spark: SparkSession, source_dir: str) -> DataF
 
 
 def audit_issue_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.audit_issue_summary(flow.evaluate(_inputs(spark, source_dir)).audit)
+    return reports.audit_issue_summary(_evaluated(spark, source_dir).audit)
 
 
 def review_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.review_backlog(flow.evaluate(_inputs(spark, source_dir)).audit)
+    return reports.review_backlog(_evaluated(spark, source_dir).audit)
 
 
 def held_after_review(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.held_after_review(flow.evaluate(_inputs(spark, source_dir)).resolved)
+    return reports.held_after_review(_evaluated(spark, source_dir).resolved)
 
 
 def review_outcome_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predicted decisions for pending audit rows, learned from decided ones."""
-    path = f"{fresh_folder(spark, 'outcome-model')}/audit_queue"
-    flow.evaluate(_inputs(spark, source_dir)).audit.write.parquet(path)
-    return outcome_model.review_outcome_predictions(spark.read.parquet(path))
+    return outcome_model.review_outcome_predictions(_stored(spark, _evaluated(spark, source_dir).audit, "audit-queue"))
 
 
 def correction_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.correction_changes(flow.evaluate(_inputs(spark, source_dir)).audit)
+    return reports.correction_changes(_evaluated(spark, source_dir).audit)
 
 
 def review_turnaround(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.review_turnaround(flow.evaluate(_inputs(spark, source_dir)).audit)
+    return reports.review_turnaround(_evaluated(spark, source_dir).audit)
 
 
 def daily_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    out = flow.evaluate(_inputs(spark, source_dir))
+    out = _evaluated(spark, source_dir)
     return reports.daily_quality_report(out.classified, out.audit, out.quarantine, out.fact)
 
 
 def resolution_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    out = flow.evaluate(_inputs(spark, source_dir))
+    out = _evaluated(spark, source_dir)
     return reports.resolution_counts(out.fact, out.inventory)
 
 
@@ -241,7 +251,7 @@ def flow_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     run = build_warehouse(i, store)
     return reports.flow_reconciliation(
         i.listings,
-        flow.staged(i),
+        run.read("classified_listings"),
         run.read("audit_queue"),
         run.read("quarantine_listings"),
         run.read("resolved_listings"),
@@ -254,100 +264,100 @@ def flow_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def weekly_listing_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.weekly_listing_trend(flow.evaluate(_inputs(spark, source_dir)).fact)
+    return reports.weekly_listing_trend(_evaluated(spark, source_dir).fact)
 
 
 def dealer_placeholder_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.dealer_placeholder_share(flow.evaluate(_inputs(spark, source_dir)).fact)
+    return reports.dealer_placeholder_share(_evaluated(spark, source_dir).fact)
 
 
 def vin_attribute_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.vin_attribute_conflicts(flow.evaluate(_inputs(spark, source_dir)).fact)
+    return reports.vin_attribute_conflicts(_evaluated(spark, source_dir).fact)
 
 
 def vin_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.vin_price_history(flow.evaluate(_inputs(spark, source_dir)).fact)
+    return reports.vin_price_history(_evaluated(spark, source_dir).fact)
 
 
 def vin_price_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
-    out = flow.evaluate(_inputs(spark, source_dir))
+    out = _evaluated(spark, source_dir)
     return reports.vin_price_timeline(out.inventory, out.fact)
 
 
 def price_change_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.price_change_events(flow.evaluate(_inputs(spark, source_dir)).fact)
+    return reports.price_change_events(_evaluated(spark, source_dir).fact)
 
 
 def price_direction_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.price_direction_changes(flow.evaluate(_inputs(spark, source_dir)).fact)
+    return reports.price_direction_changes(_evaluated(spark, source_dir).fact)
 
 
 def repost_activity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.repost_activity(flow.evaluate(_inputs(spark, source_dir)).fact)
+    return reports.repost_activity(_evaluated(spark, source_dir).fact)
 
 
 def approx_top_models(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sketches.top_models(flow.evaluate(_inputs(spark, source_dir)).fact)
+    return sketches.top_models(_evaluated(spark, source_dir).fact)
 
 
 # ---------------------------------------------------------------- inventory reports
 
 
 def regional_inventory_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.regional_inventory_summary(flow.evaluate(_inputs(spark, source_dir)).inventory)
+    return reports.regional_inventory_summary(_evaluated(spark, source_dir).inventory)
 
 
 def make_model_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.make_model_catalog(flow.evaluate(_inputs(spark, source_dir)).inventory)
+    return reports.make_model_catalog(_evaluated(spark, source_dir).inventory)
 
 
 def price_band_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.price_band_histogram(flow.evaluate(_inputs(spark, source_dir)).inventory)
+    return reports.price_band_histogram(_evaluated(spark, source_dir).inventory)
 
 
 def market_price_by_model_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.market_price_by_model_year(flow.evaluate(_inputs(spark, source_dir)).inventory)
+    return reports.market_price_by_model_year(_evaluated(spark, source_dir).inventory)
 
 
 def make_share_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.make_share_by_state(flow.evaluate(_inputs(spark, source_dir)).inventory)
+    return reports.make_share_by_state(_evaluated(spark, source_dir).inventory)
 
 
 def inventory_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
-    out = flow.evaluate(_inputs(spark, source_dir))
+    out = _evaluated(spark, source_dir)
     return reports.inventory_freshness(out.inventory, out.fact)
 
 
 def stale_inventory_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Vehicles shown with an older listing while a newer one waits in review."""
-    out = flow.evaluate(_inputs(spark, source_dir))
+    out = _evaluated(spark, source_dir)
     return reports.stale_inventory_listings(out.inventory, out.audit, out.fact)
 
 
 def inventory_geo_grid(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.inventory_geo_grid(flow.evaluate(_inputs(spark, source_dir)).inventory)
+    return reports.inventory_geo_grid(_evaluated(spark, source_dir).inventory)
 
 
 def approx_price_quantiles_by_make(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sketches.approx_price_quantiles_by_make(flow.evaluate(_inputs(spark, source_dir)).inventory)
+    return sketches.approx_price_quantiles_by_make(_evaluated(spark, source_dir).inventory)
 
 
 # ---------------------------------------------------------------- shopper searches
 
 
 def search_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
-    inv = flow.evaluate(_inputs(spark, source_dir)).inventory
+    inv = _evaluated(spark, source_dir).inventory
     return search.search_inventory(tables.scan_searches(spark, source_dir), inv)
 
 
 def loan_payment_quotes(spark: SparkSession, source_dir: str) -> DataFrame:
-    inv = flow.evaluate(_inputs(spark, source_dir)).inventory
+    inv = _evaluated(spark, source_dir).inventory
     searches = tables.scan_searches(spark, source_dir)
     return search.loan_payment_quotes(search.search_inventory(searches, inv), searches)
 
 
 def affordable_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
-    inv = flow.evaluate(_inputs(spark, source_dir)).inventory
+    inv = _evaluated(spark, source_dir).inventory
     return search.affordable_inventory(tables.scan_searches(spark, source_dir), inv)
 
 
@@ -356,7 +366,7 @@ def affordable_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def export_fact_csv_chunks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the listing fact as header-led CSV parts of at most ~240 MiB."""
-    fact = flow.evaluate(_inputs(spark, source_dir)).fact
+    fact = _evaluated(spark, source_dir).fact
     return csv_files.export_csv_parts(fact, fresh_folder(spark, "fact-csv"), "listing_id")
 
 

@@ -81,8 +81,8 @@ def export_csv_parts(df: DataFrame, path: str, key: str, limit_bytes: int = PART
     Rows are spread over buckets by ``key``; within a bucket a running sum of
     record sizes (ordered by ``key``) gives each row a part number, so a part
     exceeds the limit by less than one record and a record is never split.
-    Each (bucket, part) pair is written by exactly one task as one file that
-    starts with the header. The numbered rows are checkpointed once (in the
+    Each part is written by a task of its own as one file that starts with the
+    header. The numbered rows are checkpointed once (in the
     session's checkpoint folder) so sizing, writing and counting read the
     same rows without recomputing the input. The manifest lists every part
     file with its data rows and its size in bytes.
@@ -100,55 +100,34 @@ def export_csv_parts(df: DataFrame, path: str, key: str, limit_bytes: int = PART
     numbered = bucketed.withColumn(
         "_part", F.floor(F.coalesce(F.sum("_bytes").over(w), F.lit(0)) / F.lit(capacity)).cast("bigint")
     ).checkpoint()
-    parts_estimate = max(1, math.ceil(total / capacity) + buckets)
+    # One row per part: few enough for one task to number and for every task to hold.
+    counts = numbered.groupBy("_bucket", "_part").agg(F.count(F.lit(1)).alias("row_count"))
+    order = Window.orderBy("_bucket", "_part")
+    files = counts.withColumn("_file", F.row_number().over(order) - 1).checkpoint()
+    placed = numbered.join(F.broadcast(files.drop("row_count")), ["_bucket", "_part"])
     (
-        numbered.drop("_bytes")
-        .repartition(parts_estimate, "_bucket", "_part")
+        placed.repartitionById(max(1, files.count()), F.col("_file"))
+        .select(*[F.col(f"`{c}`") for c in df.columns])
         .write.mode("errorifexists")
-        .partitionBy("_bucket", "_part")
         .options(**_DIALECT)
         .csv(path)
     )
-    counts = numbered.groupBy("_bucket", "_part").agg(F.count(F.lit(1)).alias("row_count"))
-    return csv_manifest(spark, path, counts)
+    return csv_manifest(spark, path, files.select("_file", "row_count"))
 
 
-def csv_manifest(spark: SparkSession, path: str, counts: DataFrame | None = None) -> DataFrame:
-    """part_name (relative path), row_count and byte_count of every CSV part under ``path``.
+def csv_manifest(spark: SparkSession, path: str, counts: DataFrame) -> DataFrame:
+    """part_name (file name), row_count and byte_count of every CSV part under ``path``.
 
-    ``counts`` gives rows per (_bucket, _part) folder when the writer knows
-    them; otherwise every part is read back and counted.
+    ``counts`` has the rows of each file by its number, which Spark puts into the file's name.
     """
-    root = path.rstrip("/")
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.csv")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select(F.col("path").alias("file"), F.col("length").alias("byte_count"))
-    )
-    name = F.regexp_extract(F.col("file"), r"([^/]+/[^/]+/[^/]+\.csv)$", 1)
-    listed = files.select(name.alias("part_name"), "byte_count")
-    if counts is not None:
-        folder = F.concat(F.lit("_bucket="), F.col("_bucket"), F.lit("/_part="), F.col("_part"))
-        keyed = counts.select(folder.alias("_folder"), "row_count")
-        in_folder = listed.withColumn("_folder", F.regexp_extract("part_name", r"^([^/]+/[^/]+)/", 1))
-        rows = in_folder.join(keyed, "_folder", "left")
-    else:
-        per_file = (
-            _reader(spark)
-            .option("recursiveFileLookup", "true")
-            .csv(root)
-            .select(F.input_file_name().alias("file"))
-            .groupBy(name.alias("part_name"))
-            .agg(F.count(F.lit(1)).alias("row_count"))
-        )
-        rows = listed.join(per_file, "part_name", "left")
-    return rows.select(
-        "part_name",
-        F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"),
-        F.col("byte_count").cast("bigint"),
+        .load(path.rstrip("/"))
+        .select(F.regexp_extract("path", r"([^/]+)$", 1).alias("part_name"), F.col("length").alias("byte_count"))
     )
+    numbered = files.withColumn("_file", F.regexp_extract("part_name", r"^part-(\d+)-", 1).cast("int"))
+    return numbered.join(counts, "_file").select("part_name", F.col("row_count").cast("bigint"), F.col("byte_count").cast("bigint"))
 
 
 def read_csv_parts(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from lotline.plans import flow
+import pytest
+
 from lotline.operators import repair
+from lotline.plans import flow, jobs
+from lotline.sources import tables
 
 
 def _plan(df) -> str:
@@ -39,8 +42,6 @@ def test_scan_prunes_columns(spark, sf001):
 def test_no_job_plans_a_cross_product(spark, sf0001):
     import inspect
 
-    from lotline.plans import jobs
-
     names = [n for n, f in inspect.getmembers(jobs, inspect.isfunction)
              if f.__module__ == jobs.__name__ and not n.startswith("_") and n != "published"]
     assert len(names) > 50
@@ -48,3 +49,22 @@ def test_no_job_plans_a_cross_product(spark, sf0001):
         df = getattr(jobs, name)(spark, sf0001)
         text = _plan(df)
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text, name
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["vin_price_timeline", "daily_quality_report", "check_unique_listing_ids", "make_repair_coverage", "resolution_counts",
+     "stale_inventory_listings", "price_direction_changes", "review_outcome_model", "search_inventory", "export_fact_csv_chunks"],
+)
+def test_reports_read_the_raw_listings_once(spark, sf0001, monkeypatch, name):
+    raw = tables.scan_listings(spark, sf0001)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(tables, "scan_listings", lambda *_: raw.mapInArrow(counted, raw.schema))
+    getattr(jobs, name)(spark, sf0001).collect()
+    assert read.value == raw.count()
