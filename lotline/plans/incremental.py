@@ -7,7 +7,8 @@ their audit, quarantine, resolved and fact rows are added as new parts of the
 existing tables. The inventory is re-ranked from the old inventory plus the
 new fact rows, which is exact because the latest row of a vin among old and
 new rows is the latest of (old latest, new rows); only the vin hash buckets
-the new rows fall into are re-ranked and rewritten. The merge commits as one
+the new rows fall into are re-ranked and rewritten, unless the inventory has
+outgrown its buckets and gets more of them. The merge commits as one
 new run, so a stopped merge leaves the previous run current, and merging the
 same batch again adds nothing.
 """
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from lotline.operators import history, review
 from lotline.plans.flow import FlowInputs, classified, decisions
 from lotline.plans.policy import DEFAULT, Policy
-from lotline.sources.store import Run, TableStore
+from lotline.sources.store import ROWS_PER_BUCKET, Run, TableStore
 
 
 def merge_listings(
@@ -28,6 +29,7 @@ def merge_listings(
     reviews: DataFrame,
     dictionary: DataFrame,
     policy: Policy = DEFAULT,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> Run:
     """Classify and route ``new_listings`` and commit them into ``store``'s tables."""
     base = store.current_run()
@@ -49,7 +51,7 @@ def merge_listings(
         rows = fact_rows if current is None else current.unionByName(fact_rows)
         return history.latest_per_vin(rows, policy.null_dates_first)
 
-    # The bucket count recorded with the base run wins; 1 only for a base without one.
-    run.merge_bucketed("consumer_inventory", base, new_fact, "vin", 1, rerank)
+    # The bucket count recorded with the base run is the start; 1 only for a base without one.
+    run.merge_bucketed("consumer_inventory", base, new_fact, "vin", 1, rerank, rows_per_bucket)
     store.commit(run)
     return run

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from lotline.operators import history, review
 from lotline.plans.flow import FlowInputs, FlowOutputs, classified, decisions
 from lotline.plans.policy import DEFAULT, Policy
-from lotline.sources.store import Run, TableStore
+from lotline.sources.store import ROWS_PER_BUCKET, Run, TableStore
 
 PUBLISHED = (
     "classified_listings",
@@ -29,16 +29,9 @@ PUBLISHED = (
 
 REVIEW_TABLES = ("audit_queue", "quarantine_listings", "resolved_listings")
 
-# The inventory is stored in hash buckets of vin so an incremental merge
-# rewrites only the buckets its new listings fall into. The count follows the
-# data (about a million fact rows per bucket, at least one) and is recorded
-# with the run, so later merges keep using it.
-ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 4096
-
-
 def inventory_buckets(fact_rows: int) -> int:
-    return max(1, min(MAX_BUCKETS, -(-fact_rows // ROWS_PER_BUCKET)))
+    """Hash buckets of vin that the inventory is stored in, so that a merge rewrites only those its listings fall into."""
+    return max(1, -(-fact_rows // ROWS_PER_BUCKET))
 
 
 def build_warehouse(

@@ -70,6 +70,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(f"{work_root(spark)}/lotline/checkpoints")
 
 
+#: Rows that a bucket of a keyed table is meant to hold; one task writes it.
+ROWS_PER_BUCKET = 1_000_000
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the work root for one job's outputs."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
@@ -161,15 +165,27 @@ class Run:
         self.buckets[name] = buckets
         return self.read(name)
 
-    def merge_bucketed(self, name: str, base: "Run | None", delta: DataFrame, key: str, buckets: int, combine) -> None:
+    def merge_bucketed(
+        self, name: str, base: "Run | None", delta: DataFrame, key: str, buckets: int, combine, rows_per_bucket: int | None = None
+    ) -> None:
         """Table ``name`` = ``base``'s table with ``delta`` merged in, bucket by bucket.
 
         Only the buckets that ``delta``'s keys fall into are read and rewritten
         as ``combine(current rows of those buckets or None, delta)``; every
-        other bucket folder of ``base`` is reused as it is.
+        other bucket folder of ``base`` is reused as it is. With
+        ``rows_per_bucket``, a table whose buckets hold over twice as many rows
+        on average is written anew with more of them.
         """
         if base is not None and name in base.buckets:
             buckets = base.buckets[name]
+        if rows_per_bucket:
+            # counting a stored Parquet table reads only its footers
+            current = base.read(name) if base is not None and base.parts.get(name) else None
+            rows = delta.count() + (current.count() if current is not None else 0)
+            if rows > 2 * buckets * rows_per_bucket:
+                self.buckets[name] = -(-rows // rows_per_bucket)
+                self.parts[name] = self._write_buckets(name, combine(current, delta), key, self.buckets[name])
+                return
         self.buckets[name] = buckets
         touched = {r[0] for r in delta.select(bucket_of(key, buckets).alias("b")).distinct().collect()}
         old = list(base.parts.get(name, [])) if base is not None else []

@@ -50,6 +50,18 @@ def test_small_merge_rewrites_only_touched_inventory_buckets(spark, sf001, scrat
     assert before & after and after - before
 
 
+def test_inventory_outgrows_its_first_bucket(spark, sf0001, scratch):
+    inputs = FlowInputs.from_dir(spark, sf0001)
+    early = F.col("id") % 10 == 0
+    store = TableStore(spark, f"{scratch}/growing")
+    first = build_warehouse(FlowInputs(inputs.listings.where(early), inputs.reviews, inputs.dictionary), store)
+    assert first.buckets["consumer_inventory"] == 1
+    merged = merge_listings(store, inputs.listings.where(~early), inputs.reviews, inputs.dictionary, rows_per_bucket=20)
+    full = build_warehouse(inputs, TableStore(spark, f"{scratch}/full"))
+    assert merged.buckets["consumer_inventory"] > 2 and len(merged.parts["consumer_inventory"]) > 2
+    assert same(merged.read("consumer_inventory"), full.read("consumer_inventory"))
+
+
 def test_review_round_trip_equals_one_build(spark, sf001, scratch):
     inputs = FlowInputs.from_dir(spark, sf001)
     cutoff = F.lit("2026-04-15 00:00:00").cast("timestamp_ntz")
