@@ -609,3 +609,38 @@ def stale_inventory_listings(inventory: DataFrame, audit: DataFrame, fact: DataF
         "vin", "shown_listing_id", "shown_posting_date", "held_listing_id", "held_posting_date", "approval_status",
         F.timestamp_diff("DAY", shown_date, held_date).cast("int").alias("days_newer"),
     )
+
+
+def reviewer_scorecard(votes: DataFrame) -> DataFrame:
+    """Each reviewer's median turnaround and agreement with colleagues on the same listings.
+
+    Only the final vote of a reviewer on a listing counts: the latest
+    submitted, ties to the larger vote id. Votes are alike when equal but for
+    case and outer spaces. Colleagues' votes are counted per listing and never
+    paired; the median comes from positions in each reviewer's ordered gaps,
+    so a busy reviewer's votes needn't fit in one task.
+    """
+    final = (
+        votes.dropna(subset=["reviewer_id", "listing_id", "vote", "submitted_at"])
+        .groupBy("listing_id", "reviewer_id")
+        .agg(F.max(F.struct("submitted_at", "vote_id", "opened_at", "vote")).alias("f"))
+        .select(
+            "listing_id", "reviewer_id", F.lower(trim_spaces("f.vote")).alias("vote"),
+            F.timestamp_diff("MICROSECOND", F.col("f.opened_at"), F.col("f.submitted_at")).alias("gap"),
+        )
+    )
+    alike = final.groupBy("listing_id", "vote").agg(F.count(F.lit(1)).alias("alike"))
+    everyone = alike.groupBy("listing_id").agg(F.sum("alike").alias("everyone"))
+    compared = final.join(alike, ["listing_id", "vote"]).join(everyone, "listing_id")
+    ordered = with_previous(compared, "reviewer_id", [F.col("gap"), F.col("listing_id")], [])
+    totals = ordered.groupBy("reviewer_id").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.sum(F.col("everyone") - 1).alias("comparisons"),
+        F.sum(F.col("alike") - 1).alias("agreements"),
+    )
+    middle = F.col(SEQ).isin(F.expr("(listings + 1) div 2"), F.expr("listings div 2 + 1"))
+    medians = ordered.join(totals, "reviewer_id").where(middle).groupBy("reviewer_id").agg((F.avg("gap") / 60_000_000).alias("median_minutes"))
+    rate = F.when(F.col("comparisons") > 0, F.col("agreements") / F.col("comparisons"))
+    return totals.join(medians, "reviewer_id").select(
+        "reviewer_id", "listings", "median_minutes", "comparisons", "agreements", rate.alias("agreement_rate")
+    )

@@ -638,3 +638,29 @@ WHERE a.listing_id NOT IN (SELECT listing_id FROM fact)
        OR a.posting_date > i.posting_date
        OR (a.posting_date IS NOT DISTINCT FROM i.posting_date AND a.listing_id > i.listing_id))
 """
+
+REVIEWER_SCORECARD_SQL = """
+WITH final AS (
+    SELECT *, lower(trim(vote, ' ')) AS said FROM review_votes
+    WHERE reviewer_id IS NOT NULL AND listing_id IS NOT NULL AND vote IS NOT NULL AND submitted_at IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY reviewer_id, listing_id ORDER BY submitted_at DESC, vote_id DESC) = 1
+), pairs AS (
+    SELECT a.reviewer_id, count(b.vote_id) AS comparisons, count(*) FILTER (WHERE a.said = b.said) AS agreements
+    FROM final a LEFT JOIN final b ON a.listing_id = b.listing_id AND a.reviewer_id <> b.reviewer_id GROUP BY 1
+), own AS (
+    SELECT reviewer_id, count(*) AS listings, median((epoch_us(submitted_at) - epoch_us(opened_at)) / 60000000.0) AS median_minutes
+    FROM final GROUP BY 1
+)
+SELECT reviewer_id, listings, median_minutes, comparisons, agreements,
+       CASE WHEN comparisons > 0 THEN agreements / comparisons END AS agreement_rate
+FROM own JOIN pairs USING (reviewer_id)
+"""
+
+SUGGEST_MISSING_VINS_SQL = FLOW_CTES + """
+SELECT a.listing_id, min(f.vin) AS suggested_vin, count(*) AS matching_listings
+FROM audit a JOIN fact f ON lower(trim(a.make, ' ')) = lower(trim(f.make, ' ')) AND lower(trim(a.model, ' ')) = lower(trim(f.model, ' '))
+     AND a.year = f.year AND abs(a.mileage - f.mileage) <= 1000
+WHERE a.approval_status = 'pending' AND a.has_vin_issue = 1
+  AND regexp_full_match(f.vin, '[A-Za-z0-9]{17}') AND f.vin <> repeat('0', 17)
+GROUP BY a.listing_id HAVING count(DISTINCT f.vin) = 1
+"""

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotline.operators import checks, outcome_model, repair, reports, review, search, sketches
+from lotline.operators import checks, outcome_model, repair, reports, review, search, sketches, suggestions
 from lotline.plans import flow
 from lotline.plans.warehouse import PUBLISHED, REVIEW_TABLES, build_warehouse
 from lotline.sources import csv_files, tables
@@ -260,6 +260,20 @@ def flow_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def reviewer_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.reviewer_scorecard(tables.scan_votes(spark, source_dir))
+
+
+def suggest_missing_vins(spark: SparkSession, source_dir: str) -> DataFrame:
+    out = _evaluated(spark, source_dir)
+    return suggestions.missing_vins(out.audit, out.fact)
+
+
+def suggest_make_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
+    i = _inputs(spark, source_dir)
+    return suggestions.make_spellings(flow.repaired(i), flow.dictionary(i))
+
+
 # ---------------------------------------------------------------- fact and history reports
 
 

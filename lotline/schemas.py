@@ -59,6 +59,18 @@ REVIEWS = T.StructType(
 # Hand-kept list of preferred manufacturer spellings.
 DICTIONARY = T.StructType([T.StructField("manufacturer", T.StringType())])
 
+# One row per time a reviewer opened a listing for review.
+REVIEW_VOTES = T.StructType(
+    [
+        T.StructField("vote_id", T.LongType()),
+        T.StructField("listing_id", T.LongType()),
+        T.StructField("reviewer_id", T.LongType()),
+        T.StructField("vote", T.StringType()),
+        T.StructField("opened_at", T.TimestampNTZType()),
+        T.StructField("submitted_at", T.TimestampNTZType()),
+    ]
+)
+
 # Saved shopper searches with financing terms.
 SEARCHES = T.StructType(
     [

@@ -72,3 +72,8 @@ def scan_dictionary(spark: SparkSession, source_dir: str) -> DataFrame:
 def scan_searches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Saved shopper searches."""
     return read_parquet(spark, table_path(source_dir, "shopper_searches"), schemas.SEARCHES)
+
+
+def scan_votes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviewers' single votes."""
+    return read_parquet(spark, table_path(source_dir, "review_votes"), schemas.REVIEW_VOTES)

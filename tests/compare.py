@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("car_listings", "listing_reviews", "make_dictionary", "shopper_searches")
+TABLES = ("car_listings", "listing_reviews", "make_dictionary", "shopper_searches", "review_votes")
 
 
 def duck(source_dir: str, sql: str, tables=TABLES):

@@ -68,13 +68,16 @@ CASES = {
     "append_review_decisions": S.APPEND_REVIEW_DECISIONS_SQL,
     "stale_inventory_listings": S.STALE_INVENTORY_LISTINGS_SQL,
     "dealer_placeholder_share": S.DEALER_PLACEHOLDER_SHARE_SQL,
+    "reviewer_scorecard": S.REVIEWER_SCORECARD_SQL,
+    "suggest_missing_vins": S.SUGGEST_MISSING_VINS_SQL,
 }
 
 # The flow's core datasets are also checked on the table copy with NULLs,
 # repeated rows and repeated keys.
 ODD_CASES = ["staged_listings", "repaired_listings", "classified_listings", "latest_review_per_listing",
              "build_listing_warehouse", "audit_queue", "listing_fact", "run_listing_checks",
-             "raw_column_profile", "search_inventory", "affordable_inventory", "vin_price_history"]
+             "raw_column_profile", "search_inventory", "affordable_inventory", "vin_price_history",
+             "reviewer_scorecard", "suggest_missing_vins"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
