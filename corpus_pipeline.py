@@ -28,10 +28,15 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keeps the document with the lowest id of each group that shares at least 80 % of its five-word shingles."""
-    groups = jaccard_join.similar_documents(docs, size=5, threshold=0.8)
-    others = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one row of each group that shares at least 80 % of its five-word shingles: the one with the lowest id.
+
+    Ids may repeat or be NULL, so rows are told apart by a stored number. NULL ids come last.
+    """
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = jaccard_join.similar_documents(rows, size=5, threshold=0.8, doc_id="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    firsts = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(place)["_row"].alias("_row"))
+    return rows.join(firsts, "_row", "left_semi").select(docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
