@@ -19,7 +19,8 @@ Words are runs of ASCII letters and digits and of any non-ASCII characters,
 compared in lower case (A-Z only). A window is ``window`` consecutive words of
 an item; an item with fewer words is one window. NULL and wordless texts have
 no windows and no hits. Repeated documents each get their own result, and
-repeated items count once per item id. Other columns pass through.
+repeated items count once per item id. Items without an id are searched like
+any other, but add no name to the items found. Other columns pass through.
 """
 
 from __future__ import annotations
@@ -119,7 +120,7 @@ class ShardIndex:
 class Phrases:
     """The distinct windows of a block of benchmark items, as symbols, with the items that hold each."""
 
-    def __init__(self, items: list[tuple[str, str]], window: int = WINDOW):
+    def __init__(self, items: list[tuple[str | None, str]], window: int = WINDOW):
         data, bounds = text_bytes(pa.array([text for _, text in items], pa.string()))
         starts, ends, first = word_limits(data, bounds, BREAKS)
         hashes = span_hashes(data, starts, ends, LOWER)
@@ -181,7 +182,7 @@ def _search_batch(texts: pa.Array, phrases: Phrases) -> tuple[np.ndarray, list[l
         np.add.at(covered, places, 1)
         np.add.at(covered, places + size, -1)
         for text, window in set(zip(of[places].tolist(), which.tolist())):
-            items[text].update(phrases.names[i] for i in holders[window])
+            items[text].update(phrases.names[i] for i in holders[window] if phrases.names[i] is not None)
     hit = np.flatnonzero(np.cumsum(covered)[:-1] > 0)
     for text, a, b in zip(of[hit].tolist(), start[hit].tolist(), stop[hit].tolist()):
         spans[text].append((a, b))
@@ -196,7 +197,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     """
     size = benchmark.agg(F.sum(F.octet_length(item_text))).first()[0] or 0
     blocks = 1 + int(size) // block_bytes
-    phrased = benchmark.select(F.col(item_id).cast("string").alias("name"), F.coalesce(F.col(item_text), F.lit("")).alias("body")).where("name is not null")
+    phrased = benchmark.select(F.col(item_id).cast("string").alias("name"), F.coalesce(F.col(item_text), F.lit("")).alias("body"))
     out = docs.drop("n_words", "hit_words", "items")
     for name, kind in (("n_words", "long"), ("hit_words", FOUND), ("items", "array<string>")):
         out = out.withColumn(name, F.lit(None).cast(kind))

@@ -109,6 +109,15 @@ def test_benchmark_passages_are_found_and_cut(spark, block_bytes):
     assert cut[3] == "so  here" and cut[2] == prose(8, 50) + " . End" and cut[0] is None and cut[4] == texts[4]
 
 
+def test_items_without_an_id_are_searched_too(spark):
+    item = prose(7, 12)
+    bench = spark.createDataFrame([(None, item), ("named", prose(9, 12))], "item_id string, text string")
+    found = decontamination.find_contamination(corpus(spark, [f"Before: {item} - after", prose(8, 50)]), bench)
+    rows = {r["doc_id"]: r for r in found.collect()}
+    assert [(len(rows[k]["hit_words"]), rows[k]["items"]) for k in range(2)] == [(12, []), (0, [])]
+    assert {r["doc_id"]: r["text"] for r in decontamination.remove_contamination(found).collect()}[0] == "Before:  - after"
+
+
 def test_tokens_equal_the_tokenizers_library(spark):
     from tokenizers import Tokenizer
 
