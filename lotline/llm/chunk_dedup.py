@@ -4,7 +4,8 @@ A gear rolling hash cuts every text where the content says so, hence a passage
 that occurs in two documents is cut alike in both, whatever stands before it.
 Chunks are compared by 128-bit digest over the whole corpus. The first
 occurrence (lowest id, then lowest position) stays; later ones are removed when
-they form runs of at least ``min_run`` bytes, so short common phrases stay.
+they form runs of at least ``min_run`` bytes, so short common phrases stay, or
+when they make up a whole text, so copies of short documents go.
 
 Only digests and positions are shuffled. Counting is combined per task first,
 and the join splits hot digests, so a passage in a third of all documents is
@@ -31,13 +32,13 @@ MIN_RUN = 96
 
 
 def chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least: int = LEAST) -> DataFrame:
-    """One row per chunk: doc_id, start, size (bytes) and digest (high, low)."""
+    """One row per chunk: doc_id, start, size (bytes), digest (high, low) and whether the text ends with it."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, bounds = text_bytes(batch.column(1))
             raw = memoryview(data)
-            rows, starts, sizes, digests, held = [], [], [], [], 0
+            rows, starts, sizes, digests, lasts, held = [], [], [], [], [], 0
             for row in range(len(bounds) - 1):
                 a, b = int(bounds[row]), int(bounds[row + 1])
                 limits = np.concatenate([[0], local_limits(data[a:b], least), [b - a]]) if b > a else np.zeros(1, np.int64)
@@ -46,6 +47,7 @@ def chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least: i
                 starts.append(limits[:-1])
                 sizes.append(np.diff(limits))
                 rows.append(np.full(len(limits) - 1, row))
+                lasts.append(limits[1:] == b - a)
                 held += len(limits)
                 if held > 200_000 or row == len(bounds) - 2:
                     both = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
@@ -56,14 +58,15 @@ def chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least: i
                             pa.array(np.concatenate(sizes), pa.int32()),
                             pa.array(both[:, 0]),
                             pa.array(both[:, 1]),
+                            pa.array(np.concatenate(lasts), pa.bool_()),
                         ],
-                        names=["doc_id", "start", "size", "high", "low"],
+                        names=["doc_id", "start", "size", "high", "low", "last"],
                     )
-                    rows, starts, sizes, digests, held = [], [], [], [], 0
+                    rows, starts, sizes, digests, lasts, held = [], [], [], [], [], 0
 
     kind = docs.schema[doc_id].dataType.simpleString()
     return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text")).mapInArrow(
-        cut, f"doc_id {kind}, start int, size int, high long, low long"
+        cut, f"doc_id {kind}, start int, size int, high long, low long, last boolean"
     )
 
 
@@ -75,17 +78,18 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     copies = all_chunks.join(firsts.drop("_last"), ["high", "low"]).where(~place.eqNullSafe(F.col("first")))
     runs = (
         copies.groupBy("doc_id")
-        .agg(F.array_sort(F.collect_set(F.struct("start", (F.col("start") + F.col("size")).alias("end")))).alias("found"))
-        .withColumn("spans", F.aggregate("found", F.expr("cast(array() as array<struct<start:int,end:int>>)"), _joined))
+        .agg(F.array_sort(F.collect_set(F.struct("start", (F.col("start") + F.col("size")).alias("end"), "last"))).alias("found"))
+        .withColumn("spans", F.aggregate("found", F.expr("cast(array() as array<struct<start:int,end:int,last:boolean>>)"), _joined))
     )
-    long = F.filter("spans", lambda x: x["end"] - x["start"] >= min_run)
-    return runs.select("doc_id", long.alias("spans")).where(F.size("spans") > 0)
+    long = F.filter("spans", lambda x: (x["end"] - x["start"] >= min_run) | ((x["start"] == 0) & x["last"]))
+    spans = F.transform(long, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end")))
+    return runs.select("doc_id", spans.alias("spans")).where(F.size("spans") > 0)
 
 
 def _joined(runs, chunk):
     """Appends a chunk to the runs so far, or lengthens the last run if the chunk follows it."""
     last = F.get(runs, F.size(runs) - 1)
-    longer = F.concat(F.slice(runs, 1, F.greatest(F.size(runs) - 1, F.lit(0))), F.array(F.struct(last["start"].alias("start"), chunk["end"].alias("end"))))
+    longer = F.concat(F.slice(runs, 1, F.greatest(F.size(runs) - 1, F.lit(0))), F.array(F.struct(last["start"].alias("start"), chunk["end"].alias("end"), chunk["last"].alias("last"))))
     return F.when(last["end"] == chunk["start"], longer).otherwise(F.concat(runs, F.array(chunk)))
 
 

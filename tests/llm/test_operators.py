@@ -189,6 +189,13 @@ def test_chunks_resist_insertions_and_first_copy_stays(spark):
     assert passage in texts[0] and passage not in texts[3] and texts[6] is None
 
 
+def test_copies_of_short_texts_are_removed_whole(spark):
+    short, phrase = "Page not found.", prose(13, 14)
+    docs = corpus(spark, [short, short, phrase, f"{prose(14, 60)} {short} {prose(15, 60)}", phrase, "", ""])
+    spans = {r["doc_id"]: [tuple(x) for x in r["spans"]] for r in chunk_dedup.repeated_spans(docs).collect()}
+    assert spans == {1: [(0, len(short))], 4: [(0, len(phrase))]}
+
+
 def test_neighbours_recognise_held_out_junk(spark):
     texts = [prose(k, 60) if k % 2 else " ".join(f"{w}$$$" for w in prose(k, 60).split()) for k in range(200)]
     docs = corpus(spark, texts + [None, ""])
