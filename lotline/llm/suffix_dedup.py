@@ -15,6 +15,9 @@ suffixes, block by block, without ever ordering the whole corpus.
    on its own, by hashes of the suffixes' first ``length`` bytes, which
    resolves even the longest ties in one step. A bucket holds each distinct text once, however
    many documents repeat it.
+4. Crowded samples. A line that very many documents share, each with other text
+   round it, has more different texts than a bucket should hold. Their suffixes
+   are counted by hash instead, so one sample spreads over all tasks.
 
 Matches stay within a text. NULL texts count as empty; texts shorter than
 ``length`` have no spans. Rows that repeat an id are documents of their own for
@@ -27,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.llm.chunking import sliding_min
@@ -120,6 +123,35 @@ def _repeats(length: int):
     return sort
 
 
+def _suffixes(length: int):
+    """One row per suffix of each segment text: its place in the segment and the hash of its first bytes."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, bounds = text_bytes(batch.column(3))
+            counts = np.diff(bounds) - length + 1
+            owner = np.repeat(np.arange(len(counts)), counts)
+            at = np.arange(counts.sum()) - (np.cumsum(counts) - counts)[owner]
+            first = bounds[owner] + at
+            columns = [column.take(pa.array(owner)) for column in batch.columns[:3]]
+            hashes = pa.array(span_hashes(data, first, first + length).view(np.int64))
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(at.astype(np.int32)), hashes], names=["sample", "whole", "times", "at", "suffix"])
+
+    return split
+
+
+def _counted_repeats(bodies: DataFrame, length: int) -> DataFrame:
+    """The runs that _repeats finds, by counting suffixes over all tasks."""
+    suffixes = bodies.mapInArrow(_suffixes(length), "sample long, whole long, times long, at int, suffix long")
+    # stored, so that the join can split the rows of a suffix that very many texts hold
+    again = written(suffixes.groupBy("suffix").agg(F.sum("times").alias("n")).where("n > 1").select("suffix"), "suffixes")
+    places = suffixes.join(again, "suffix").groupBy("sample", "whole").agg(F.array_sort(F.collect_list("at")).alias("at"))
+    opens = F.filter("at", lambda x, k: F.coalesce(F.get("at", k - 1) != x - 1, F.lit(True)))
+    closes = F.filter("at", lambda x, k: F.coalesce(F.get("at", k + 1) != x + 1, F.lit(True)))
+    runs = places.select("sample", "whole", F.explode(F.arrays_zip(opens.alias("opens"), closes.alias("closes"))).alias("run"))
+    return runs.select("sample", "whole", F.col("run.opens").alias("from"), (F.col("run.closes") + 1).alias("to"))
+
+
 def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
     """doc_id and spans: the maximal byte runs covered by strings of ``length`` bytes that occur elsewhere too."""
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
@@ -130,14 +162,22 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     repeated = written(found.join(again, "sample"), "segments")
     # counted per text before anything meets by sample, so that a sample which very many documents hold is spread and small
     texts_of = written(repeated.groupBy("sample", "whole").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "first", "end")).alias("at")), "segment-texts")
-    kinds = written(texts_of.groupBy("sample").agg((F.count("*") > 1).alias("mixed")), "samples")
-    mixed = repeated.join(kinds.where("mixed").select("sample"), "sample")
-    alike = repeated.join(kinds.where("not mixed").select("sample"), "sample")
-    held = texts_of.join(kinds.where("mixed").select("sample"), "sample")
+    kinds = written(texts_of.groupBy("sample").agg(F.count("*").alias("n")), "samples")
+    mixed = repeated.join(kinds.where("n > 1").select("sample"), "sample")
+    alike = repeated.join(kinds.where("n = 1").select("sample"), "sample")
+    # a segment text has less than twice length bytes, so the texts of one sample never outgrow a bucket
+    most = max(1, BUCKET_BYTES // (2 * length))
     body = F.substring(F.col("text").cast("binary"), F.col("at.first") + 1, F.col("at.end") - F.col("at.first") + (length - 1))
-    # the texts are shuffled in the way in which callers join them with the spans, so Spark can use that exchange twice
-    bodies = texts.join(held, F.col("doc_id").eqNullSafe(F.col("at.doc_id"))).select("sample", "whole", "times", body.cast("string").alias("body"))
-    sorted_ = bodies.groupBy(F.pmod("sample", F.lit(buckets)).alias("bucket")).applyInArrow(_repeats(length), "sample long, whole long, from int, to int")
+
+    def bodies(which: Column) -> DataFrame:
+        held = texts_of.join(kinds.where(which).select("sample"), "sample")
+        # the texts are shuffled in the way in which callers join them with the spans, so Spark can use that exchange twice
+        return texts.join(held, F.col("doc_id").eqNullSafe(F.col("at.doc_id"))).select("sample", "whole", "times", body.cast("string").alias("body"))
+
+    sorted_ = bodies(F.col("n").between(2, most)).groupBy(F.pmod("sample", F.lit(buckets)).alias("bucket")).applyInArrow(_repeats(length), "sample long, whole long, from int, to int")
+    crowded = F.col("n") > most
+    if kinds.where(crowded).take(1):
+        sorted_ = sorted_.union(_counted_repeats(bodies(crowded), length))
 
     span = lambda start, end: F.struct(start.cast("int").alias("start"), (end + (length - 1)).cast("int").alias("end")).alias("span")
     parts = mixed.join(sorted_, ["sample", "whole"]).select("doc_id", span(F.col("first") + F.col("from"), F.col("first") + F.col("to")))

@@ -158,8 +158,8 @@ def test_components_of_a_long_chain(spark):
     assert roots == {k: 0 for k in range(41)} | {100: 100, 101: 100}
 
 
-def test_repeated_strings_equal_a_scan_of_all_positions(spark):
-    texts = [*ODD, BASE[:199], BASE[:200], prose(4, 80), "é" * 150]
+def _repeated_strings(texts):
+    """Spans of each text by a scan of all positions."""
     raw = [(t or "").encode() for t in texts]
     seen: dict = {}
     for b in raw:
@@ -176,8 +176,32 @@ def test_repeated_strings_equal_a_scan_of_all_positions(spark):
                     spans.append([k, k + 200])
         if spans:
             expected[doc] = [tuple(x) for x in spans]
+    return expected
+
+
+def test_repeated_strings_equal_a_scan_of_all_positions(spark):
+    texts = [*ODD, BASE[:199], BASE[:200], prose(4, 80), "é" * 150]
+    found = {r["doc_id"]: [tuple(x) for x in r["spans"]] for r in suffix_dedup.repeated_spans(corpus(spark, texts)).collect()}
+    assert found == _repeated_strings(texts)
+
+
+def test_a_line_in_many_texts_does_not_fill_one_bucket(spark, monkeypatch):
+    line, most, plain = prose(50, 32), 10, suffix_dedup._repeats
+    texts = [f"{prose(100 + k // 2 if k < 12 else 200 + k, 40)} {line} {prose(300 + k, 40)}" for k in range(60)]
+
+    def checked(length):
+        sort = plain(length)
+
+        def run(table):
+            assert max(table.group_by("sample").aggregate([("whole", "count")])["whole_count"].to_pylist()) <= most
+            return sort(table)
+
+        return run
+
+    monkeypatch.setattr(suffix_dedup, "BUCKET_BYTES", most * 400)
+    monkeypatch.setattr(suffix_dedup, "_repeats", checked)
     found = {r["doc_id"]: [tuple(x) for x in r["spans"]] for r in suffix_dedup.repeated_spans(corpus(spark, texts)).collect()}
-    assert found == expected
+    assert len(found) == 12 and found == _repeated_strings(texts)
 
 
 def test_chunks_resist_insertions_and_first_copy_stays(spark):
