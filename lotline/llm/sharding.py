@@ -49,7 +49,7 @@ def _counts(keyed: DataFrame, probes: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
     summed = keyed.select("key", "size").mapInPandas(histogram, "slot long, size long, rows long")
     size, rows = np.zeros(len(probes) + 1, np.int64), np.zeros(len(probes) + 1, np.int64)
-    for slot, a, b in summed.groupBy("slot").agg(F.sum("size"), F.sum("rows")).toLocalIterator():
+    for slot, a, b in summed.groupBy("slot").agg(F.sum("size"), F.sum("rows")).collect():
         size[slot], rows[slot] = a, b
     return np.cumsum(size)[:-1], np.cumsum(rows)[:-1]
 
