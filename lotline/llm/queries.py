@@ -14,16 +14,19 @@ from pyspark.sql import functions as F
 
 from lotline.llm import (
     chunk_dedup,
+    collocations,
     decontamination,
+    exact_dedup,
     jaccard_join,
     neighbour_quality,
     personal_data,
     quality_rules,
+    ranked_search,
     sharding,
     suffix_dedup,
     tokens,
 )
-from lotline.llm.tables import read_table, written
+from lotline.llm.tables import fresh_folder, read_table, written
 
 SHARDS = 40
 
@@ -135,3 +138,22 @@ def find_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(personal_data.listed(F.col("base")), 256).alias("base_sha256"),
         personal_data.listed(F.col("spans")).alias("spans"),
     )
+
+
+def search_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.ranked_documents(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
+
+
+def find_equal_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents with the same text but for white space, and which one of each group stays."""
+    # a stream reads a single file only by a pattern
+    source = f"{source_dir}/documents.parque[t]"
+    folder = fresh_folder(spark, "exact-dedup")
+    exact_dedup.absorb(spark, source, folder)
+    return exact_dedup.decisions(spark, source, folder).withColumnRenamed("digest", "text_sha256")
+
+
+def find_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of every language."""
+    return collocations.collocations(read_table(spark, source_dir, "documents"))

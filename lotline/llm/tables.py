@@ -28,9 +28,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def fresh_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder in the shared folder."""
+    return f"{shared_folder(spark)}/corpus/{purpose}-{uuid.uuid4().hex}"
+
+
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """The rows of df, stored in the shared folder: later steps reread them and lost executors cost nothing."""
     spark = df.sparkSession
-    path = f"{shared_folder(spark)}/corpus/{purpose}-{uuid.uuid4().hex}"
+    path = fresh_folder(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
