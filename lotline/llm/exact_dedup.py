@@ -27,8 +27,11 @@ from pyspark.sql import functions as F
 from lotline.llm.tables import written
 
 SPACES = r"[\x20\x09-\x0D]+"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # many small stores would reserve far more disk than they fill
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -77,19 +80,25 @@ def absorb(
         # a batch that is repeated adds equal rows, which don't change the latest values
         changed.write.mode("append").parquet(f"{folder}/groups")
 
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKS_DB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         groups = grouped(spark.readStream.schema(noted.schema).parquet(f"{folder}/fingerprints"))
         keyed = groups.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{folder}/state")
         keyed.outputMode("update").foreachBatch(store).start().awaitTermination()
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _clashing(docs: DataFrame, text: str, noted: DataFrame, groups: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
     """Digests that stand for several different texts, by the full texts of all documents that share one."""
-    shared = noted.join(groups.where("size > 1"), "digest", "left_semi").select("quick").distinct()
+    # stored, so that its size is known: texts are only moved where it's too large to broadcast
+    shared = written(noted.join(groups.where("size > 1"), "digest", "left_semi").select("quick").distinct(), "shared-digests")
     texts = docs.select(_bare(text).alias("bare")).withColumn("quick", F.xxhash64("bare")).join(shared, "quick", "left_semi")
     return texts.select("bare").distinct().groupBy(digest(F.col("bare")).alias("digest")).count().where("count > 1").select("digest")
 
