@@ -34,9 +34,9 @@ from pyspark.sql import functions as F
 from lotline.llm.tables import written
 
 #: Text bytes that a task turns into words at once, words whose suffixes it merges at once, and text bytes per range.
-PIECE_BYTES = 1 << 21
-BLOCK_WORDS = 1 << 21
-RANGE_BYTES = 16 << 20
+PIECE_BYTES = 1 << 20
+BLOCK_WORDS = 1 << 20
+RANGE_BYTES = 8 << 20
 #: Suffixes sampled per range, and the size of a part that is sorted directly.
 SAMPLES = 64
 SMALL = 1 << 14
