@@ -11,7 +11,8 @@ Only digests and positions are shuffled. Counting is combined per task first,
 and the join splits hot digests, so a passage in a third of all documents is
 handled like any other. NULL and short texts have one chunk. Rows that repeat
 an id with the same text are the same document: neither copy is removed because
-of the other. A NULL id counts as the lowest.
+of the other. With another text they are documents of their own. A NULL id
+counts as the lowest.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from lotline.llm.chunking import local_limits
 from lotline.llm.packed import text_bytes
+from lotline.llm.tables import row_key, with_spans, written
 
 LEAST = 24
 MIN_RUN = 96
@@ -71,11 +73,13 @@ def chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least: i
 
 
 def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least: int = LEAST, min_run: int = MIN_RUN) -> DataFrame:
-    """doc_id and spans: the byte runs of each document that an earlier place in the corpus already holds."""
-    all_chunks = chunks(docs, doc_id, text, least)
+    """doc_id, text_hash and spans: the byte runs of each document that an earlier place in the corpus already holds."""
+    all_chunks = chunks(docs.select(row_key(doc_id, text).alias("doc_id"), F.col(text).alias("text")), least=least)
     place = F.struct("doc_id", "start")
     firsts = all_chunks.groupBy("high", "low").agg(F.min(place).alias("first"), F.max(place).alias("_last")).where(~F.col("first").eqNullSafe(F.col("_last")))
-    copies = all_chunks.join(firsts.drop("_last"), ["high", "low"]).where(~place.eqNullSafe(F.col("first")))
+    # stored, so that the join can split the rows of a digest that very many documents hold
+    firsts = written(firsts.drop("_last"), "first-chunks")
+    copies = all_chunks.join(firsts, ["high", "low"]).where(~place.eqNullSafe(F.col("first")))
     runs = (
         copies.groupBy("doc_id")
         .agg(F.array_sort(F.collect_set(F.struct("start", (F.col("start") + F.col("size")).alias("end"), "last"))).alias("found"))
@@ -83,7 +87,7 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     )
     long = F.filter("spans", lambda x: (x["end"] - x["start"] >= min_run) | ((x["start"] == 0) & x["last"]))
     spans = F.transform(long, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end")))
-    return runs.select("doc_id", spans.alias("spans")).where(F.size("spans") > 0)
+    return runs.select("doc_id.*", spans.alias("spans")).where(F.size("spans") > 0)
 
 
 def _joined(runs, chunk):
@@ -96,7 +100,7 @@ def _joined(runs, chunk):
 def remove_spans(docs: DataFrame, spans: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """docs without the bytes of their spans; a character cut in two at a span's end is dropped."""
     names = docs.columns
-    joined = docs.join(spans.select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans")), F.col(doc_id).eqNullSafe(F.col("_id")), "left").drop("_id")
+    joined = with_spans(docs, spans, doc_id, text)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -43,23 +43,33 @@ SECRET = r"(?<![A-Za-z0-9])(?=[0-9]*+[A-Za-z])(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{16,
 GAZETTEER = ["password", "passwd", "pwd", "token", "secret", "key", "apikey", "credential", "auth"]
 KINDS = [*PATTERNS, "secret"]
 ROUNDS = 50
+#: Running sums take LEVELS steps, enough for RADIX ** LEVELS matches in a text.
+RADIX, LEVELS = 32, 6
 
 
-def _located(text: Column, matches: Column, pattern: str) -> Column:
-    """(start, end, match, before) of every match; before is the text since the previous one."""
-    gaps = F.split(text, pattern, -1)
-    none = F.expr("cast(array() as array<struct<start:int,end:int,match:string,before:string>>)")
-    placed = F.aggregate(
-        F.arrays_zip(matches.alias("match"), F.slice(gaps, F.lit(1), F.size(matches)).alias("before")),
-        none,
-        lambda found, x: F.concat(found, F.array(_next(F.coalesce(F.get(found, F.size(found) - 1)["end"], F.lit(0)), x))),
-    )
-    return F.when(F.size(matches) > 0, placed).otherwise(none)
+def _running_sums(sizes: Column) -> Column:
+    """Sum of each element and all before it.
+
+    Each step adds up RADIX times as many elements as the one before. An
+    ``aggregate`` that appends to a list would copy the list for every element.
+    """
+    for level in range(LEVELS):
+        reach = RADIX**level
+        steps = F.array(*(F.lit(k * reach) for k in range(1, RADIX) if k * reach < 1 << 31))
+        earlier = lambda a, i: F.aggregate(steps, F.lit(0), lambda total, k: total + F.coalesce(F.get(a, i - k), F.lit(0)))
+        longer = lambda a: F.when(F.size(a) > reach, F.transform(a, lambda x, i: x + earlier(a, i))).otherwise(a)
+        # a one-element transform names the array, so that it isn't computed again for every use
+        sizes = F.get(F.transform(F.array(sizes), longer), F.lit(0))
+    return sizes
 
 
-def _next(at: Column, x: Column) -> Column:
-    start = at + F.length(x["before"])
-    return F.struct(start.alias("start"), (start + F.length(x["match"])).alias("end"), x["match"].alias("match"), x["before"].alias("before"))
+def _located(text: Column, matches: Column, pattern: str, good: Callable[[Column], Column]) -> Column:
+    """(start, end, match, before) of every match that is good; before is the text since the previous match."""
+    gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches))
+    ends = _running_sums(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
+    found = F.filter(F.arrays_zip(matches.alias("match"), gaps.alias("before"), ends.alias("end")), good)
+    placed = F.transform(found, lambda x: F.struct((x["end"] - F.length(x["match"])).alias("start"), x["end"].alias("end"), x["match"].alias("match"), x["before"].alias("before")))
+    return F.when(F.size(matches) > 0, placed).otherwise(F.expr("cast(array() as array<struct<start:int,end:int,match:string,before:string>>)"))
 
 
 def _valid(kind: str) -> Callable[[Column], Column]:
@@ -84,9 +94,8 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
     out = docs.withColumns({f"_{kind}": found for kind, found in matches.items()})
     spans = []
     for place, (kind, pattern) in enumerate(PATTERNS.items()):
-        good = F.filter(_located(body, F.col(f"_{kind}"), pattern), _valid(kind))
-        spans.append(F.transform(good, _span(place)))
-    found = F.transform(_located(body, F.col("_secret"), SECRET), _candidate)
+        spans.append(F.transform(_located(body, F.col(f"_{kind}"), pattern, _valid(kind)), _span(place)))
+    found = F.transform(_located(body, F.col("_secret"), SECRET, lambda x: F.lit(True)), _candidate)
     out = out.withColumn("base", F.array_sort(F.concat(*spans))).withColumn("_found", found)
     apart = F.filter("_found", lambda c: ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
     return out.withColumn("candidates", apart).drop("_found", *(f"_{kind}" for kind in KINDS))
@@ -140,7 +149,7 @@ def vote_reliability(counts: dict[tuple[int, ...], int]) -> dict[tuple[int, ...]
 def learn(scanned: DataFrame) -> tuple[float, dict[str, float]]:
     """Log odds of a secret: the prior, and what each feature adds. Only sums per vote pattern and feature leave Spark."""
     candidates = scanned.select(F.explode("candidates").alias("c")).groupBy("c.votes", "c.features").count()
-    patterns = {tuple(r["votes"]): r["n"] for r in candidates.groupBy("votes").agg(F.sum("count").alias("n")).toLocalIterator()}
+    patterns = {tuple(r["votes"]): r["n"] for r in candidates.groupBy("votes").agg(F.sum("count").alias("n")).collect()}
     if not patterns:
         return -1.0, {}
     chance = vote_reliability(patterns)
@@ -148,7 +157,7 @@ def learn(scanned: DataFrame) -> tuple[float, dict[str, float]]:
     sums = candidates.select(F.explode("features").alias("feature"), "count", likely.alias("p")).groupBy("feature").agg(F.sum(F.col("count") * F.col("p")).alias("yes"), F.sum(F.col("count") * (1 - F.col("p"))).alias("no"))
     yes = sum(n * chance[v] for v, n in patterns.items())
     no = sum(patterns.values()) - yes
-    adds = {r["feature"]: math.log((r["yes"] + 1) / (yes + 4)) - math.log((r["no"] + 1) / (no + 4)) for r in sums.toLocalIterator()}
+    adds = {r["feature"]: math.log((r["yes"] + 1) / (yes + 4)) - math.log((r["no"] + 1) / (no + 4)) for r in sums.collect()}
     return math.log((yes + 1) / (no + 1)), adds
 
 

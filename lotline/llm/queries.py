@@ -26,7 +26,7 @@ from lotline.llm import (
     suffix_dedup,
     tokens,
 )
-from lotline.llm.tables import fresh_folder, read_table, written
+from lotline.llm.tables import fresh_folder, read_table, with_spans, written
 
 SHARDS = 40
 
@@ -85,15 +85,13 @@ def encode_and_decode(spark: SparkSession, source_dir: str) -> DataFrame:
 def find_repeated_chunks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Passages of every document that an earlier document already holds."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    spans = chunk_dedup.repeated_spans(docs)
-    sizes = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
-    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
-    return sizes.join(spans, "doc_id", "left").select(
+    removed = F.aggregate("_spans", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
+    return with_spans(docs, chunk_dedup.repeated_spans(docs)).select(
         "doc_id",
-        "n_bytes",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         F.coalesce(removed, F.lit(0)).cast("long").alias("n_removed"),
-        F.greatest(F.size("spans"), F.lit(0)).cast("long").alias("n_spans"),
-        F.coalesce("spans", F.expr("cast(array() as array<struct<start:int,end:int>>)")).alias("spans"),
+        F.greatest(F.size("_spans"), F.lit(0)).cast("long").alias("n_spans"),
+        F.coalesce("_spans", F.expr("cast(array() as array<struct<start:int,end:int>>)")).alias("spans"),
     )
 
 
@@ -106,14 +104,13 @@ def group_similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def find_repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
     """What remains of every document without the strings of 200 bytes that occur more than once."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    spans = suffix_dedup.repeated_spans(docs).withColumnRenamed("doc_id", "_id")
-    n_removed = F.aggregate(F.col("spans"), F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
-    return docs.join(spans, F.col("doc_id").eqNullSafe(F.col("_id")), "left").select(
+    n_removed = F.aggregate("_spans", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
+    return with_spans(docs, suffix_dedup.repeated_spans(docs)).select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         F.coalesce(n_removed, F.lit(0)).cast("long").alias("n_removed"),
-        F.greatest(F.coalesce(F.size("spans"), F.lit(0)), F.lit(0)).cast("long").alias("n_spans"),
-        F.sha2(suffix_dedup.kept_bytes(F.col("text"), F.col("spans")), 256).alias("kept_sha256"),
+        F.greatest(F.size("_spans"), F.lit(0)).cast("long").alias("n_spans"),
+        F.sha2(suffix_dedup.kept_bytes(F.col("text"), F.col("_spans")), 256).alias("kept_sha256"),
     )
 
 

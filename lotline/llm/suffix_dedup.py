@@ -20,8 +20,8 @@ suffixes, block by block, without ever ordering the whole corpus.
    are counted by hash instead, so one sample spreads over all tasks.
 
 Matches stay within a text. NULL texts count as empty; texts shorter than
-``length`` have no spans. Rows that repeat an id are documents of their own for
-matching, and their spans are joined.
+``length`` have no spans. Rows that repeat an id are documents of their own;
+rows equal in id and text share one result row.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from lotline.llm.chunking import sliding_min
 from lotline.llm.packed import pieces, span_hashes, text_bytes
-from lotline.llm.tables import written
+from lotline.llm.tables import row_key, written
 
 LENGTH = 200
 SAMPLE = 32
@@ -153,8 +153,8 @@ def _counted_repeats(bodies: DataFrame, length: int) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
-    """doc_id and spans: the maximal byte runs covered by strings of ``length`` bytes that occur elsewhere too."""
-    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    """doc_id, text_hash and spans: the maximal byte runs covered by strings of ``length`` bytes that occur elsewhere too."""
+    texts = docs.select(row_key(doc_id, text).alias("doc_id"), F.col(text).alias("text"))
     buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
     found = segments(texts, length)
     # stored counts let the joins below split the rows of a sample that very many documents hold
@@ -182,7 +182,8 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     span = lambda start, end: F.struct(start.cast("int").alias("start"), (end + (length - 1)).cast("int").alias("end")).alias("span")
     parts = mixed.join(sorted_, ["sample", "whole"]).select("doc_id", span(F.col("first") + F.col("from"), F.col("first") + F.col("to")))
     parts = parts.union(alike.select("doc_id", span(F.col("first"), F.col("end"))))
-    return parts.groupBy("doc_id").agg(F.array_sort(F.collect_list("span")).alias("spans")).withColumn("spans", F.aggregate("spans", F.expr(f"cast(array() as {SPANS})"), _merged))
+    spans = parts.groupBy("doc_id").agg(F.array_sort(F.collect_list("span")).alias("spans"))
+    return spans.select("doc_id.*", F.aggregate("spans", F.expr(f"cast(array() as {SPANS})"), _merged).alias("spans"))
 
 
 def _merged(spans, span):

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -39,3 +40,14 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_folder(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def row_key(doc_id: str, text: str) -> Column:
+    """Tells rows apart by id and text, as ids may repeat or be NULL. Only rows equal in both share a key."""
+    return F.struct(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"))
+
+
+def with_spans(docs: DataFrame, spans: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """docs with the column ``_spans``: what ``spans`` (doc_id, text_hash, spans) holds for each row, or NULL."""
+    found = spans.select(F.struct("doc_id", "text_hash").alias("_key"), F.col("spans").alias("_spans"))
+    return docs.join(found, row_key(doc_id, text).eqNullSafe(F.col("_key")), "left").drop("_key")

@@ -26,6 +26,7 @@ from lotline.llm import (
 )
 from lotline.llm.links import components
 from lotline.llm.queries import tokenizer_file
+from lotline.llm.tables import with_spans
 
 SCHEMA = "doc_id long, text string, lang string, source string, size long, n_words string"
 
@@ -256,3 +257,20 @@ def test_personal_data_and_secrets(spark):
     assert kinds == ["email", "ip", "card", "phone", "secret"]
     assert rows[0]["clean"] == "mail <EMAIL> now, ip <IP> or 1.2.3.999; card <CARD>, call <PHONE>. password=<SECRET>"
     assert all(rows[k]["spans"] == [] for k in range(8, 13)) and rows[8]["clean"] is None
+
+
+def test_ids_that_repeat_with_other_texts_keep_their_own_spans(spark):
+    rows = [(1, BASE), (1, "short"), (None, BASE), (None, None), (2, BASE), (2, BASE), (3, prose(60, 40))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    repeats = _repeated_strings([text for _, text in rows])
+    found = with_spans(docs, suffix_dedup.repeated_spans(docs)).collect()
+    assert sorted((str(r.doc_id), [tuple(x) for x in r._spans or []]) for r in found) == sorted((str(d), repeats.get(k, [])) for k, (d, _) in enumerate(rows))
+    kept = sorted((str(r.doc_id), str(r.text)) for r in chunk_dedup.remove_spans(docs, chunk_dedup.repeated_spans(docs)).collect())
+    # the lowest id, which is NULL, keeps the text
+    assert kept == sorted((str(d), "" if text == BASE and d else str(text)) for d, text in rows)
+
+
+def test_places_in_texts_with_very_many_numbers(spark):
+    text = ", ".join(str(k % 997) for k in range(40_000)) + " a@b.cd " + " ".join(f"a{k}@b.cd" for k in range(5000))
+    found = personal_data.find_personal_data(spark.createDataFrame([(text,)], "text string")).first()
+    assert [text[x["start"] : x["end"]] for x in found["spans"]] == ["a@b.cd", *(f"a{k}@b.cd" for k in range(5000))]
