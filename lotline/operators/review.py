@@ -113,8 +113,11 @@ def quarantine(audit: DataFrame) -> DataFrame:
     return audit.where(F.col("approval_status") == REJECTED).select(*AUDIT_COLUMNS)
 
 
-def resolved_listings(audit: DataFrame) -> DataFrame:
-    """Approved or updated audit rows, corrections applied (updated only), rechecked."""
+def resolved_listings(audit: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Approved or updated audit rows, corrections applied (updated only), rechecked.
+
+    ``carry`` names further columns that the rows keep.
+    """
     reviewed = audit.where(F.col("approval_status").isin(APPROVED, UPDATED))
     updated = F.col("approval_status") == UPDATED
     corrected = reviewed.withColumns(
@@ -132,7 +135,7 @@ def resolved_listings(audit: DataFrame) -> DataFrame:
             ),
         }
     )
-    return rechecked.select(*RESOLVED_COLUMNS)
+    return rechecked.select(*RESOLVED_COLUMNS, *carry)
 
 
 def release_gate(blank_blocks: bool = True) -> Column:
@@ -185,9 +188,9 @@ def automated_listings(classified: DataFrame, blank_blocks: bool = True) -> Data
     )
 
 
-def released_listings(resolved: DataFrame, blank_blocks: bool = True) -> DataFrame:
+def released_listings(resolved: DataFrame, blank_blocks: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     return resolved.where(release_gate(blank_blocks)).select(
-        *LISTING_COLUMNS, F.col("approval_status").alias("record_resolution")
+        *LISTING_COLUMNS, F.col("approval_status").alias("record_resolution"), *carry
     )
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotline.operators import checks, outcome_model, repair, reports, review, search, sketches, suggestions
+from lotline.operators import checks, outcome_model, repair, reports, review, search, sketches, suggestions, timeline
 from lotline.plans import flow
 from lotline.plans.warehouse import PUBLISHED, REVIEW_TABLES, build_warehouse
 from lotline.sources import csv_files, tables
@@ -314,6 +314,13 @@ def approx_top_models(spark: SparkSession, source_dir: str) -> DataFrame:
     return sketches.top_models(_evaluated(spark, source_dir).fact)
 
 
+def inventory_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which listing the inventory showed for each vehicle on every past day."""
+    i = _inputs(spark, source_dir)
+    versions = timeline.fact_versions(flow.classified(i), i.reviews, timeline.arrivals(i.listings))
+    return timeline.inventory_history(_stored(spark, versions, "fact-versions"))
+
+
 # ---------------------------------------------------------------- inventory reports
 
 
