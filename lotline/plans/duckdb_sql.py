@@ -64,7 +64,7 @@ AUDIT = f"{CLASSIFIED}, {FLAGS}, {REVIEW}"
 FACT = LISTING + ", record_resolution"
 
 
-def _flow_ctes(reviews: str = "listing_reviews") -> str:
+def _flow_ctes(reviews: str = "listing_reviews", dictionary: str = "make_dictionary") -> str:
     return f"""
 WITH raw_unique AS (
   SELECT * FROM car_listings QUALIFY row_number() OVER (PARTITION BY id) = 1
@@ -83,7 +83,7 @@ staged AS (
 ),
 dict AS (
   SELECT min(m) AS manufacturer, lower(m) AS match_key
-  FROM (SELECT trim(manufacturer, ' ') AS m FROM make_dictionary)
+  FROM (SELECT trim(manufacturer, ' ') AS m FROM {dictionary})
   WHERE m IS NOT NULL AND m <> ''
   GROUP BY lower(m)
 ),

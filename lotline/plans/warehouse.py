@@ -41,6 +41,7 @@ def build_warehouse(
     reviews: DataFrame | None = None,
     tables: tuple = PUBLISHED,
     buckets: int | None = None,
+    listing_buckets: int | None = None,
 ) -> Run:
     """Rebuild the outputs from the inputs and commit them together.
 
@@ -48,24 +49,30 @@ def build_warehouse(
     ``tables`` limits the build to the review side (audit queue, quarantine,
     resolved listings) when the fact and inventory are not wanted. ``buckets``
     fixes the inventory's bucket count (by default it follows the fact's size).
+    ``listing_buckets`` splits the other tables by listing_id too, at the price
+    of a shuffle for each, so that updates rewrite only a part of them.
     Review decisions are only read, never written.
     """
     run = store.begin()
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        return run.write_bucketed(name, df, "listing_id", listing_buckets) if listing_buckets else run.write(name, df)
+
     current = decisions(reviews if reviews is not None else inputs.reviews, policy)
     full = any(t in tables for t in ("classified_listings", "listing_fact", "consumer_inventory"))
     if full:
-        c = run.write("classified_listings", classified(inputs, policy))
-        audit = run.write("audit_queue", review.audit_queue(c, current))
+        c = write("classified_listings", classified(inputs, policy))
+        audit = write("audit_queue", review.audit_queue(c, current))
     else:
-        audit = run.write("audit_queue", review.audit_queue(classified(inputs, policy), current))
+        audit = write("audit_queue", review.audit_queue(classified(inputs, policy), current))
     # Quarantine and resolved listings both only read the audit queue: write them concurrently.
     with ThreadPoolExecutor(max_workers=2) as pool:
-        quarantined = pool.submit(run.write, "quarantine_listings", review.quarantine(audit))
-        resolving = pool.submit(run.write, "resolved_listings", review.resolved_listings(audit))
+        quarantined = pool.submit(write, "quarantine_listings", review.quarantine(audit))
+        resolving = pool.submit(write, "resolved_listings", review.resolved_listings(audit))
         quarantined.result()
         resolved = resolving.result()
     if full:
-        fact = run.write("listing_fact", review.listing_fact(c, resolved, policy.blank_make_blocks))
+        fact = write("listing_fact", review.listing_fact(c, resolved, policy.blank_make_blocks))
         # Counting a stored Parquet table reads only its footers.
         n = buckets or inventory_buckets(fact.count())
         run.write_bucketed("consumer_inventory", history.latest_per_vin(fact, policy.null_dates_first), "vin", n)

@@ -85,8 +85,10 @@ def bucket_of(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
 
 
-def _bucket_number(path: str) -> int:
-    return int(path.rsplit("_bucket=", 1)[1])
+def _bucket_number(path: str) -> int | None:
+    """Bucket of a folder; None for a part that isn't split into buckets."""
+    _, split, number = path.rpartition("_bucket=")
+    return int(number) if split else None
 
 
 @dataclass
@@ -172,7 +174,8 @@ class Run:
 
         Only the buckets that ``delta``'s keys fall into are read and rewritten
         as ``combine(current rows of those buckets or None, delta)``; every
-        other bucket folder of ``base`` is reused as it is. With
+        other bucket folder of ``base`` is reused as it is. Parts that aren't
+        split into buckets yet are rewritten too. With
         ``rows_per_bucket``, a table whose buckets hold over twice as many rows
         on average is written anew with more of them.
         """
@@ -191,14 +194,27 @@ class Run:
         old = list(base.parts.get(name, [])) if base is not None else []
         if base is not None and name in base.schemas:
             self.schemas[name] = base.schemas[name]
-        kept = [p for p in old if _bucket_number(p) not in touched]
-        affected = [p for p in old if _bucket_number(p) in touched]
+        affected = [p for p in old if _bucket_number(p) is None or _bucket_number(p) in touched]
+        kept = [p for p in old if p not in affected]
         if not touched:
-            self.parts[name] = kept
+            self.parts[name] = old
             return
         current = base.read_parts(name, affected) if affected else None
         self.parts[name] = kept + self._write_buckets(name, combine(current, delta), key, buckets)
 
+    def replace_rows(self, name: str, base: "Run", keys: DataFrame, rows: DataFrame, key: str) -> None:
+        """Table ``name`` = ``base``'s table with the rows of all ``keys`` withdrawn and ``rows`` put in their place.
+
+        ``keys`` holds each key once, also those that have no new row.
+        """
+        delta = keys.select(key).join(rows.withColumn("_present", F.lit(True)), key, "left")
+
+        def replaced(current: DataFrame | None, changed: DataFrame) -> DataFrame:
+            new = changed.where("_present").select(*rows.columns)
+            return new if current is None else current.join(keys.select(key), key, "left_anti").select(*rows.columns).unionByName(new)
+
+        self.merge_bucketed(name, base, delta, key, max(1, base.read(name).count() // ROWS_PER_BUCKET), replaced)
+
 
 class TableStore:
     """A folder of versioned, atomically published runs."""
