@@ -13,13 +13,12 @@ pairs a search with every vehicle of its make or state:
 3. An as-of pass over vehicles and search bounds (same ordered scan, carrying
    the last vehicle rank seen) gives every search the exact rank interval of
    its price range.
-4. Candidates are produced by joining (key, rank) for ranks inside that
-   interval only: all of them for match counts, and for the first page a rank
-   window that starts at the interval and doubles (20, 40, 80, ...) only for
-   searches that still lack twenty matches after the mileage filter.
-
-Remaining filters (mileage, NULL prices) are applied to the candidates, so
-the answer is exact.
+4. The first page joins (key, rank) in a rank window that starts at the
+   interval and doubles (80, 160, ...) only for searches that still lack twenty
+   matches after the mileage filter. Remaining filters (mileage, NULL prices)
+   are applied to these candidates, so the answer is exact.
+5. Counts don't look at single vehicles: running totals by mileage over blocks
+   of ranks answer for a whole interval (``count_within_mileage``).
 """
 
 from __future__ import annotations
@@ -29,7 +28,7 @@ from pyspark.sql import functions as F
 
 from lotline.functions.finance import financed_amount, loan_payment
 from lotline.functions.text import trim_spaces
-from lotline.operators.sequences import SEQ, with_previous
+from lotline.operators.sequences import SEQ, running_totals, with_previous
 from lotline.sources.store import ensure_checkpoint_dir
 
 PAGE_SIZE = 20
@@ -38,6 +37,9 @@ PAGE_SIZE = 20
 MAKE, STATE, MODEL = 1, 2, 4
 SEP = "\u001f"
 
+#: Blocks of vehicle ranks hold up to 2 ** (RANK_LEVELS - 1) vehicles.
+RANK_LEVELS = 40
+
 
 def _norm(c: Column) -> Column:
     return F.lower(trim_spaces(c))
@@ -170,12 +172,6 @@ def _prepared(searches: DataFrame, inventory: DataFrame):
     return ranked, intervals
 
 
-def matching_vehicles(searches: DataFrame, inventory: DataFrame) -> DataFrame:
-    """(search_id, vin, listing_id, listing_price, mileage) for every match."""
-    ranked, intervals = _prepared(searches, inventory)
-    return _candidates(intervals, ranked, F.col("r_lo"), F.col("r_hi")).drop("vrank")
-
-
 def first_page(matches: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
     """The ``size`` cheapest matches per search (ties: lower mileage, then vin)."""
     w = Window.partitionBy("search_id").orderBy(
@@ -240,22 +236,123 @@ def loan_payment_quotes(page: DataFrame, searches: DataFrame) -> DataFrame:
     )
 
 
+def highest_price_within(budget: Column, down_payment: Column, apr: Column, term_months: Column) -> Column:
+    """The highest whole price whose monthly payment fits the budget; NULL when none does.
+
+    Payments never fall with the price, so the formula solved for the price is
+    right to within rounding, and the whole prices round it settle the rest.
+    """
+    r, n = apr / F.lit(12.0), term_months.cast("double")
+    borrowed = F.when(r == 0, budget * n).otherwise(budget * (F.lit(1.0) - F.pow(F.lit(1.0) + r, -n)) / r)
+    near = F.floor(F.least(borrowed + F.coalesce(down_payment, F.lit(0.0)), F.lit(float(1 << 52))))
+    fits = lambda price: loan_payment(financed_amount(price, down_payment), apr, term_months) <= budget
+    return F.array_max(F.filter(F.transform(F.array(*map(F.lit, range(-3, 4))), lambda k: near + k), fits))
+
+
+def _price_ranks(ranked: DataFrame, limits: DataFrame) -> DataFrame:
+    """Per (search_id, part): how many vehicles of the search's key cost at most ``price``."""
+    vehicles = ranked.select("gkey", F.col("listing_price").alias("price"), F.lit(0).alias("_kind"), F.col("vrank").alias("_vrank"),
+                             F.lit(None).cast("bigint").alias("search_id"), F.lit(None).cast("string").alias("part"))
+    asked = limits.select("gkey", "price", F.lit(1).alias("_kind"), F.lit(None).cast("bigint").alias("_vrank"), "search_id", "part")
+    order = [F.asc_nulls_last("price"), F.asc("_kind"), F.asc_nulls_last("_vrank"), F.asc_nulls_last("search_id"), F.asc_nulls_last("part")]
+    placed = with_previous(vehicles.unionByName(asked), "gkey", order, [], fill=["_vrank"]).where("_kind = 1")
+    return placed.select("search_id", "part", F.coalesce("last__vrank", F.lit(0)).alias("upto"))
+
+
+def _rank_blocks(first: Column, last: Column) -> Column:
+    """The fewest aligned blocks of 1, 2, 4, ... ranks that make up [first, last], as (level, number)."""
+    def at(level: int) -> Column:
+        size = F.lit(1 << level)
+        start, end = F.ceil(first / size), F.floor((last + 1) / size)
+        block = lambda number: F.struct(F.lit(level).alias("level"), number.cast("bigint").alias("number"))
+        return F.array(F.when((start < end) & (start % 2 == 1), block(start)), F.when((start < end) & (end % 2 == 1), block(end - 1)))
+
+    return F.array_compact(F.flatten(F.array(*map(at, range(RANK_LEVELS)))))
+
+
+def affordable_parts(keys: DataFrame, terms: DataFrame, ranked: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Each search's rank interval in up to three parts: 'covered' by the down payment, within 'budget', 'beyond' it."""
+    asked = keys.select("search_id", "gkey", "s_min_price").join(terms, "search_id")
+    limit = highest_price_within(F.col("monthly_budget"), F.col("down_payment"), F.col("apr"), F.col("term_months"))
+    down = F.when(F.col("monthly_budget") >= 0, F.floor(F.coalesce("down_payment", F.lit(0.0))).cast("bigint"))
+    limits = asked.select("search_id", "gkey", F.explode(F.array(
+        F.struct(F.lit("covered").alias("part"), F.when(limit.isNotNull(), down).alias("price")),
+        F.struct(F.lit("budget").alias("part"), limit.cast("bigint").alias("price")),
+        # any known price, which a lower bound alone asks for too
+        F.struct(F.lit("priced").alias("part"), F.when(F.col("s_min_price").isNotNull(), F.lit((1 << 63) - 1)).alias("price")),
+    )).alias("_l")).select("search_id", "gkey", "_l.*").where(F.col("price").isNotNull())
+    ranks = _price_ranks(ranked, limits).groupBy("search_id").agg(
+        F.max(F.when(F.col("part") == "covered", F.col("upto"))).alias("covered"),
+        F.max(F.when(F.col("part") == "budget", F.col("upto"))).alias("within"),
+        F.max(F.when(F.col("part") == "priced", F.col("upto"))).alias("priced"),
+    )
+    end = F.least("r_hi", "priced")
+    within = F.least(end, F.coalesce("within", F.lit(0)))
+    covered = F.least(within, F.coalesce("covered", F.lit(0)))
+    part = lambda name, first, last: F.struct(F.lit(name).alias("part"), F.greatest("r_lo", first).alias("first"), last.alias("last"))
+    parts = F.array(part("covered", F.lit(1), covered), part("budget", covered + 1, within), part("beyond", within + 1, end))
+    return intervals.join(ranks, "search_id", "left").select("search_id", "gkey", "s_max_mileage", F.explode(parts).alias("_p")).select(
+        "search_id", "gkey", "s_max_mileage", "_p.*").where("first <= last")
+
+
+def count_within_mileage(parts: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Per (search_id, part): vehicles of the part's ranks within the mileage limit, the smallest vin and the cheapest.
+
+    Ranks form a tree of blocks. Every part is made up of a few blocks. In a
+    block, vehicles are ordered by mileage with running totals, so the last one
+    within the limit answers for the whole block. Only blocks that a search
+    asks for are built: a vehicle is in at most one of each size.
+    """
+    asked = parts.select("search_id", "part", "gkey", "s_max_mileage", F.explode(_rank_blocks(F.col("first"), F.col("last"))).alias("_b"))
+    asked = asked.select("search_id", "part", "gkey", "_b.level", _block_key(F.col("_b.level"), F.col("_b.number")).alias("block"), "s_max_mileage").checkpoint()
+    levels = asked.groupBy("gkey").agg(F.collect_set("level").alias("_levels"))
+    held = ranked.join(levels, "gkey").select("*", F.explode("_levels").alias("level"))
+    held = held.withColumn("block", _block_key(F.col("level"), F.expr("shiftright(vrank, level)")))
+    held = held.join(asked.select("block").distinct(), "block", "left_semi")
+
+    # a search without a limit comes after vehicles of unknown mileage, one with a limit before them
+    rows = held.select("block", F.col("mileage").isNull().cast("int").alias("_late"), "mileage", F.lit(0).alias("_kind"), "vin", "listing_price",
+                       F.lit(None).cast("bigint").alias("search_id"), F.lit(None).cast("string").alias("part"))
+    rows = rows.unionByName(asked.select("block", F.when(F.col("s_max_mileage").isNull(), 2).otherwise(0).alias("_late"), F.col("s_max_mileage").alias("mileage"),
+                                         F.lit(1).alias("_kind"), F.lit(None).cast("string").alias("vin"), F.lit(None).cast("bigint").alias("listing_price"), "search_id", "part"))
+    order = [F.asc("_late"), F.asc_nulls_last("mileage"), F.asc("_kind"), F.asc_nulls_last("vin"), F.asc_nulls_last("search_id"), F.asc_nulls_last("part")]
+    vehicle = F.col("_kind") == 0
+    totals = {
+        "vehicles": (F.sum, lambda a, b: a + b, F.when(vehicle, 1).otherwise(0).cast("bigint")),
+        "first_vin": (F.min, F.least, F.col("vin")),
+        "cheapest": (F.min, F.least, F.when(vehicle & F.col("listing_price").isNotNull(), F.struct("listing_price", "vin"))),
+    }
+    answers = running_totals(rows, "block", order, totals).where(~vehicle)
+    return answers.groupBy("search_id", "part").agg(F.sum("vehicles").alias("vehicles"), F.min("first_vin").alias("first_vin"), F.min("cheapest").alias("cheapest"))
+
+
+def _block_key(level: Column, number: Column) -> Column:
+    return F.concat_ws(SEP, F.col("gkey"), level.cast("string"), number.cast("string"))
+
+
 def affordable_inventory(searches: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Per search: matches, how many fit the budget, and the cheapest to finance."""
-    quoted = with_payments(matching_vehicles(searches, inventory), searches)
-    fits = F.col("monthly_payment") <= F.col("monthly_budget")
-    per_search = quoted.groupBy("search_id").agg(
-        F.count(F.lit(1)).alias("matches"),
-        F.count(F.when(fits, F.lit(1))).alias("fitting"),
-        F.min(F.when(fits, F.struct(F.col("monthly_payment"), F.col("vin")))).alias("best"),
+    """Per search: matches, how many fit the budget, and the cheapest to finance.
+
+    A budget becomes a highest price, and matches are counted by price rank and
+    mileage (``count_within_mileage``), so no search is paired with its vehicles.
+    """
+    ranked, intervals = _prepared(searches, inventory)
+    terms = searches.select("search_id", "monthly_budget", "down_payment", "apr", "term_months")
+    parts = affordable_parts(search_keys(searches), terms, ranked, intervals)
+    found = count_within_mileage(parts, ranked)
+    of = lambda part, column: F.max(F.when(F.col("part") == part, F.col(column)))
+    per_search = found.where("vehicles > 0").groupBy("search_id").agg(
+        F.sum("vehicles").alias("matches"),
+        F.sum(F.when(F.col("part") != "beyond", F.col("vehicles"))).alias("fitting"),
+        of("covered", "first_vin").alias("covered_vin"),
+        of("budget", "cheapest").alias("cheapest"),
     )
     usable = F.col("monthly_budget").isNotNull() & loan_payment(F.lit(1.0), F.col("apr"), F.col("term_months")).isNotNull()
-    return searches.select("search_id", "monthly_budget", "apr", "term_months").join(
-        per_search, "search_id", "left"
-    ).select(
+    payment = loan_payment(financed_amount(F.col("cheapest.listing_price"), F.col("down_payment")), F.col("apr"), F.col("term_months"))
+    return terms.join(per_search, "search_id", "left").select(
         "search_id",
         F.coalesce("matches", F.lit(0)).cast("bigint").alias("matches"),
         F.when(usable, F.coalesce("fitting", F.lit(0))).cast("bigint").alias("affordable"),
-        F.col("best.vin").alias("best_vin"),
-        F.col("best.monthly_payment").cast("double").alias("best_payment"),
+        F.coalesce("covered_vin", "cheapest.vin").alias("best_vin"),
+        F.when(F.col("covered_vin").isNotNull(), F.lit(0.0)).otherwise(payment).alias("best_payment"),
     )

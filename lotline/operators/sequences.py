@@ -73,3 +73,34 @@ def with_previous(
         *[F.when(F.col(SEQ) == 1, F.col(f"_prev_{c}")).otherwise(F.col(f"prev_{c}")).alias(f"prev_{c}") for c in carry],
         *[F.coalesce(f"last_{f}", f"_last_{f}").alias(f"last_{f}") for f in fill],
     )
+
+
+def running_totals(df: DataFrame, key: str, order: list[Column], totals: dict, partitions: int | None = None) -> DataFrame:
+    """Add running totals over the rows of each key up to and including the row.
+
+    ``totals`` maps a name to (aggregate function, how two results combine,
+    column), for example ``(F.min, F.least, F.col("price"))``. ``order`` must be
+    total within a key. Large keys are spread over many tasks as in
+    ``with_previous``.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, F.col(key).asc_nulls_last(), *order).withColumn("_range", F.spark_partition_id())
+    upto = Window.partitionBy("_range", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = ranged.select("*", *[total(column).over(upto).alias(name) for name, (total, _, column) in totals.items()]).checkpoint()
+
+    # what the earlier ranges of a key add; keys in several ranges are fewer than there are ranges
+    added = within.groupBy(F.col(key).alias("_key"), F.col("_range").alias("_at")).agg(
+        *[total(column).alias(name) for name, (total, _, column) in totals.items()]
+    )
+    spread = added.groupBy("_key").count().where("count > 1").select(F.col("_key").alias("_wide"))
+    earlier = Window.partitionBy("_key").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    carried = added.join(F.broadcast(spread), F.col("_key").eqNullSafe(F.col("_wide"))).select(
+        "_key", "_at", *[total(name).over(earlier).alias(f"_before_{name}") for name, (total, _, _) in totals.items()]
+    )
+    joined = within.join(F.broadcast(carried), (F.col("_range") == F.col("_at")) & F.col(key).eqNullSafe(F.col("_key")), "left")
+    both = lambda name, combined: F.when(F.col(f"_before_{name}").isNull(), F.col(name)).otherwise(
+        F.when(F.col(name).isNull(), F.col(f"_before_{name}")).otherwise(combined(F.col(name), F.col(f"_before_{name}")))
+    )
+    return joined.select(*df.columns, *[both(name, combined).alias(name) for name, (_, combined, _) in totals.items()])

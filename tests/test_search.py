@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lotline.operators import search
@@ -124,3 +126,42 @@ def test_match_counts_and_best_payment_match_brute_force(spark, data):
         if fitting:
             assert got[sid].best_vin == fitting[0][1]
             assert math.isclose(got[sid].best_payment, fitting[0][0], rel_tol=1e-9)
+
+
+def _payment(price, down, apr, months):
+    financed, r = max(price - (down or 0), 0), apr / 12
+    return financed / months if r == 0 else financed * r / (1 - (1 + r) ** -months)
+
+
+def test_affordable_counts_equal_a_look_at_every_vehicle(spark):
+    """Many equal prices and mileages, unknown values, odd terms and one make that holds most vehicles."""
+    rng = random.Random(5)
+    prices = [1000, 1001, 5000, 5000, 9999, 20000, None] + [rng.randrange(500, 30000) for _ in range(30)]
+    vehicles = [
+        (f"v{rng.randrange(10**6):06d}-{k}", k, rng.choice(prices), rng.choice([None, 0, 10, 50_000, rng.randrange(200_000)]), rng.choice(["Ford", "Ford", "Ford", "Kvl"]), rng.choice(["NY", "CA"]), "Focus")
+        for k in range(700)
+    ]
+    some = lambda *values: rng.choice([None, *values])
+    searches = [
+        (k, rng.choice([" ford", "KVL", "none"]), some("ny"), some(900, 5000, 25000), some(1001, 5000, 20000), some(-1, 0, 50_000, 120_000),
+         some(-5.0, 0.0, 90.0, 250.5, 1e7), some(-10.0, 0.0, 1000.5, 5000.0, 1e6), some(0.0, 0.05, 0.2, -0.1), some(0, 1, 36, 72))
+        for k in range(300)
+    ]
+    expected = []
+    for k, make, state, low, high, most, budget, down, apr, months in searches:
+        found = [
+            v for v in vehicles
+            if v[4].lower() == make.strip().lower() and (state is None or v[5].lower() == state)
+            and (low is None or (v[2] is not None and v[2] >= low)) and (high is None or (v[2] is not None and v[2] <= high))
+            and (most is None or (v[3] is not None and v[3] <= most))
+        ]
+        usable = budget is not None and apr is not None and apr >= 0 and months is not None and months > 0
+        fits = sorted((p, v[0]) for v in found if usable and v[2] is not None and (p := _payment(v[2], down, apr, months)) <= budget)
+        best = fits[0] if fits else (None, None)
+        expected.append((k, len(found), len(fits) if usable else None, best[1], best[0] and round(best[0], 6)))
+    asked = spark.createDataFrame(
+        searches, "search_id long, make string, state string, min_price long, max_price long, max_mileage long, monthly_budget double, down_payment double, apr double, term_months int"
+    ).withColumn("model", F.lit(None).cast("string"))
+    inventory = spark.createDataFrame(vehicles, "vin string, listing_id long, listing_price long, mileage long, make string, state string, model string")
+    got = sorted((*r[:4], r[4] and round(r[4], 6)) for r in search.affordable_inventory(asked, inventory).collect())
+    assert got == expected
