@@ -15,11 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotline.operators import history, review
 from lotline.plans.flow import FlowInputs, classified, decisions
 from lotline.plans.policy import DEFAULT, Policy
+from lotline.plans.replacement import replace_listings
 from lotline.schemas import CLASSIFIED_COLUMNS
-from lotline.sources.store import Run, TableStore, ensure_checkpoint_dir
+from lotline.sources.store import Run, TableStore
 
 CHANGES = "dictionary_changes"
 
@@ -60,24 +60,7 @@ def update_dictionary(store: TableStore, inputs: FlowInputs, policy: Policy = DE
     if changed.isEmpty():
         return _report(changed, base.read("listing_fact"), base.read("listing_fact"))
 
-    ensure_checkpoint_dir(store.spark)
     rows = changed.select(*CLASSIFIED_COLUMNS)
-    audit = review.audit_queue(rows, decisions(inputs.reviews, policy)).checkpoint()
-    resolved = review.resolved_listings(audit)
-    fact = review.listing_fact(rows, resolved, policy.blank_make_blocks).checkpoint()
-    new = {
-        "classified_listings": rows,
-        "audit_queue": audit,
-        "quarantine_listings": review.quarantine(audit),
-        "resolved_listings": resolved,
-        "listing_fact": fact,
-    }
-    for name, replacement in new.items():
-        run.replace_rows(name, base, changed, replacement, "listing_id")
-
-    old_fact = base.read("listing_fact").join(changed.select("listing_id"), "listing_id", "left_semi")
-    vins = old_fact.select("vin").union(fact.select("vin")).distinct().checkpoint()
-    candidates = run.read("listing_fact").join(vins, "vin", "left_semi")
-    run.replace_rows("consumer_inventory", base, vins, history.latest_per_vin(candidates, policy.null_dates_first), "vin")
+    old_fact, fact = replace_listings(run, base, changed.select("listing_id"), rows, decisions(inputs.reviews, policy), policy)
     store.commit(run)
     return _report(changed, old_fact, fact)

@@ -202,6 +202,14 @@ class Run:
         current = base.read_parts(name, affected) if affected else None
         self.parts[name] = kept + self._write_buckets(name, combine(current, delta), key, buckets)
 
+    def rows_of(self, name: str, keys: DataFrame, key: str) -> DataFrame:
+        """The rows whose ``key`` is in ``keys``, read only from the buckets that can hold them."""
+        paths = self.parts.get(name, [])
+        if name in self.buckets:
+            touched = {r[0] for r in keys.select(bucket_of(key, self.buckets[name]).alias("b")).distinct().collect()}
+            paths = [p for p in paths if _bucket_number(p) is None or _bucket_number(p) in touched]
+        return self.read_parts(name, paths).join(keys.select(key), key, "left_semi")
+
     def replace_rows(self, name: str, base: "Run", keys: DataFrame, rows: DataFrame, key: str) -> None:
         """Table ``name`` = ``base``'s table with the rows of all ``keys`` withdrawn and ``rows`` put in their place.
 
