@@ -664,3 +664,19 @@ WHERE a.approval_status = 'pending' AND a.has_vin_issue = 1
   AND regexp_full_match(f.vin, '[A-Za-z0-9]{17}') AND f.vin <> repeat('0', 17)
 GROUP BY a.listing_id HAVING count(DISTINCT f.vin) = 1
 """
+
+REPOST_WAITING_TIMES_SQL = FLOW_CTES + """
+, waits AS (
+  SELECT make, posting_date, lead(posting_date) OVER (PARTITION BY vin ORDER BY posting_date, listing_id) AS reposted,
+         (SELECT max(posting_date) FROM fact) AS newest
+  FROM fact WHERE posting_date IS NOT NULL AND vin <> '00000000000000000'
+),
+lengths AS (
+  SELECT make, floor(epoch(coalesce(reposted, newest) - posting_date) / 86400)::INTEGER AS days, reposted IS NOT NULL AS ended FROM waits
+),
+counts AS (
+  SELECT e.make, e.days, (SELECT count(*) FROM lengths l WHERE l.make = e.make AND l.days >= e.days) AS at_risk, count(*) AS reposts
+  FROM lengths e WHERE ended GROUP BY e.make, e.days
+)
+SELECT make, days, at_risk, reposts, product(1 - reposts / at_risk) OVER (PARTITION BY make ORDER BY days) AS share_waiting FROM counts
+"""

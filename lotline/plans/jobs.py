@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotline.operators import checks, outcome_model, repair, reports, review, search, sketches, suggestions, timeline
+from lotline.operators import checks, outcome_model, repair, reports, review, search, sketches, suggestions, timeline, trends
 from lotline.plans import flow
 from lotline.plans.warehouse import PUBLISHED, REVIEW_TABLES, build_warehouse
 from lotline.sources import csv_files, tables
@@ -321,6 +321,16 @@ def inventory_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return timeline.inventory_history(_stored(spark, versions, "fact-versions"))
 
 
+def repost_waiting_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long vehicles of each make go without being listed again."""
+    return trends.repost_waiting_times(_stored(spark, _evaluated(spark, source_dir).fact, "listing-fact"))
+
+
+def quality_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lasting changes in each state's share of problem listings."""
+    return trends.quality_shifts(flow.classified(_inputs(spark, source_dir)))
+
+
 # ---------------------------------------------------------------- inventory reports
 
 

@@ -70,6 +70,7 @@ CASES = {
     "dealer_placeholder_share": S.DEALER_PLACEHOLDER_SHARE_SQL,
     "reviewer_scorecard": S.REVIEWER_SCORECARD_SQL,
     "suggest_missing_vins": S.SUGGEST_MISSING_VINS_SQL,
+    "repost_waiting_times": S.REPOST_WAITING_TIMES_SQL,
 }
 
 # The flow's core datasets are also checked on the table copy with NULLs,
@@ -77,7 +78,7 @@ CASES = {
 ODD_CASES = ["staged_listings", "repaired_listings", "classified_listings", "latest_review_per_listing",
              "build_listing_warehouse", "audit_queue", "listing_fact", "run_listing_checks",
              "raw_column_profile", "search_inventory", "affordable_inventory", "vin_price_history",
-             "reviewer_scorecard", "suggest_missing_vins"]
+             "reviewer_scorecard", "suggest_missing_vins", "repost_waiting_times"]
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
