@@ -81,8 +81,11 @@ def _word_prefixes(text: Column, max_words: Column) -> Column:
     return F.array_distinct(F.concat(cuts, F.array(text)))
 
 
-def keyed_vehicles(inventory: DataFrame, searches: DataFrame) -> DataFrame:
-    """Each vehicle once per filter pattern in use (and per model prefix), with its key."""
+def keyed_vehicles(inventory: DataFrame, searches: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Each vehicle once per filter pattern in use (and per model prefix), with its key.
+
+    ``carry`` names further columns that the rows keep.
+    """
     patterns = searches.select(F.sort_array(F.collect_set(_pattern()))).scalar()
     max_words = searches.select(F.max(F.size(F.split(_norm(F.col("model")), " ")))).scalar()
     vehicles = inventory.select(
@@ -90,6 +93,7 @@ def keyed_vehicles(inventory: DataFrame, searches: DataFrame) -> DataFrame:
         _norm(F.col("make")).alias("v_make"), _norm(F.col("state")).alias("v_state"),
         _norm(F.col("model")).alias("v_model"),
         max_words.alias("max_words"),
+        *carry,
     )
     per_pattern = vehicles.select("*", F.explode(patterns).alias("pattern"))
     model_keys = F.when(
@@ -99,7 +103,7 @@ def keyed_vehicles(inventory: DataFrame, searches: DataFrame) -> DataFrame:
     per_model = per_pattern.select("*", F.explode(model_keys).alias("model_key"))
     return per_model.select(
         _gkey(F.col("pattern"), F.col("v_make"), F.col("v_state"), F.col("model_key")).alias("gkey"),
-        "vin", "listing_id", "listing_price", "mileage",
+        "vin", "listing_id", "listing_price", "mileage", *carry,
     ).where(F.col("gkey").isNotNull())
 
 

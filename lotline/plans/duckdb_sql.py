@@ -680,3 +680,33 @@ counts AS (
 )
 SELECT make, days, at_risk, reposts, product(1 - reposts / at_risk) OVER (PARTITION BY make ORDER BY days) AS share_waiting FROM counts
 """
+
+SAVED_SEARCH_ALERTS_SQL = FLOW_CTES + """
+, arrived AS (
+  SELECT f.*, r.scraped_at FROM fact f JOIN (SELECT DISTINCT id, scraped_at FROM car_listings) r ON f.listing_id = r.id
+)
+SELECT s.search_id, f.vin, f.listing_id, f.listing_price, f.scraped_at AS alerted_at
+FROM shopper_searches s JOIN arrived f ON
+  f.scraped_at > s.searched_at
+  AND (s.make IS NULL OR lower(trim(f.make, ' ')) = lower(trim(s.make, ' ')))
+  AND (s.model IS NULL OR starts_with(lower(trim(f.model, ' ')) || ' ', lower(trim(s.model, ' ')) || ' '))
+  AND (s.min_price IS NULL OR f.listing_price >= s.min_price)
+  AND (s.max_price IS NULL OR f.listing_price <= s.max_price)
+  AND (s.max_mileage IS NULL OR f.mileage <= s.max_mileage)
+  AND (s.state IS NULL OR lower(trim(f.state, ' ')) = lower(trim(s.state, ' ')))
+QUALIFY row_number() OVER (PARTITION BY s.search_id, f.vin ORDER BY f.scraped_at, f.listing_id) = 1
+"""
+
+COMPARABLE_VEHICLES_SQL = FLOW_CTES + """
+, placed AS (
+  SELECT vin, listing_price, lower(trim(make, ' ')) AS make, lower(trim(model, ' ')) AS model, radians(latitude) AS lat, radians(longitude) AS long
+  FROM inventory WHERE NOT isnan(latitude) AND NOT isnan(longitude) AND abs(latitude) <= 90 AND abs(longitude) <= 180
+),
+pairs AS (
+  SELECT a.vin, b.vin AS comparable_vin, b.listing_price - a.listing_price AS price_difference,
+         round(2 * 6371 * asin(least(1, sqrt(sin((b.lat - a.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((b.long - a.long) / 2) ** 2))), 3) AS distance_km
+  FROM placed a JOIN placed b ON a.make = b.make AND a.model = b.model AND a.vin <> b.vin
+)
+SELECT vin, comparable_vin, CAST(row_number() OVER (PARTITION BY vin ORDER BY distance_km, comparable_vin) AS INTEGER) AS position, distance_km, price_difference
+FROM pairs QUALIFY position <= 5
+"""

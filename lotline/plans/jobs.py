@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotline.operators import checks, outcome_model, repair, reports, review, search, sketches, suggestions, timeline, trends
+from lotline.operators import checks, nearby, outcome_model, repair, reports, review, search, sketches, suggestions, timeline, trends
 from lotline.plans import flow
 from lotline.plans.warehouse import PUBLISHED, REVIEW_TABLES, build_warehouse
 from lotline.sources import csv_files, tables
@@ -392,6 +392,11 @@ def affordable_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     return search.affordable_inventory(tables.scan_searches(spark, source_dir), inv)
 
 
+def comparable_vehicles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every inventory vehicle's five nearest vehicles of the same make and model."""
+    return nearby.comparable_vehicles(_evaluated(spark, source_dir).inventory)
+
+
 # ---------------------------------------------------------------- sinks
 
 

@@ -65,6 +65,7 @@ CASES = {
     "search_inventory": S.SEARCH_INVENTORY_SQL,
     "loan_payment_quotes": S.LOAN_PAYMENT_QUOTES_SQL,
     "affordable_inventory": S.AFFORDABLE_INVENTORY_SQL,
+    "comparable_vehicles": S.COMPARABLE_VEHICLES_SQL,
     "append_review_decisions": S.APPEND_REVIEW_DECISIONS_SQL,
     "stale_inventory_listings": S.STALE_INVENTORY_LISTINGS_SQL,
     "dealer_placeholder_share": S.DEALER_PLACEHOLDER_SHARE_SQL,
