@@ -2,9 +2,10 @@
 
 Fixed cut-offs punish sources that are merely different: code-heavy sites use
 more symbols, forums repeat more lines. Here every ratio is compared with the
-spread of its own (language, source) group. The spread comes from KLL quantile
-sketches, which Spark builds per task and merges, so a group of any size costs
-a few kilobytes; the cut-offs are then joined back to the documents.
+spread of its own (language, source) group, or with its language where the
+group is small. The spread comes from KLL quantile sketches, which Spark builds
+per task and merges, so a group of any size costs a few kilobytes; the cut-offs
+are then joined back to the documents.
 
 Two fixed rules hold everywhere (``base_failed``): fewer than ``min_words``
 words, or more than ``max_repeated`` of the words inside repeated passages.
@@ -29,7 +30,11 @@ WINDOW = 8
 
 #: Ratios that the adaptive rules judge, each with the value up to which it is always fine.
 RATIOS = {"symbols_per_word": 0.1, "repeated_lines": 0.5, "exclamations_per_word": 0.25}
+#: How far a source's limit may lie above that of its language.
+EXCESS = {"symbols_per_word": 0.3, "repeated_lines": 0.25, "exclamations_per_word": 0.25}
 SPREADS = 4.0
+#: Fewest documents with which a source or language sets its own limit.
+ENOUGH = 30
 MAX_BROADCAST_GROUPS = 100_000
 
 
@@ -112,26 +117,35 @@ def _ratios() -> dict[str, Column]:
 def limits(measured: DataFrame, lang: str = "lang", source: str = "source", spreads: float = SPREADS) -> DataFrame:
     """Highest accepted value of each ratio per language and source.
 
-    That is the upper quartile plus ``spreads`` interquartile ranges, and never
-    less than the value that is fine anywhere. Quartiles don't move while less
-    than a quarter of a group is junk.
+    That is the median plus ``spreads`` times its distance from the lowest
+    tenth. Junk has high ratios, so neither moves much while less than half of
+    a group is junk. The groups' sketches are merged to those of languages and
+    of the corpus, which keep groups in check: one of fewer than ``ENOUGH``
+    documents takes the median of its language, and a language that of the
+    corpus; a larger one exceeds it by no more than ``EXCESS``, even if it is
+    junk altogether. No limit is below the value that is fine anywhere, as most
+    documents have no symbol or repeated line at all.
     """
     sketched = measured.groupBy(F.col(lang).alias("_lang"), F.col(source).alias("_source")).agg(
-        *(F.kll_sketch_agg_double(ratio).alias(name) for name, ratio in _ratios().items())
+        F.count("*").alias("_n"), *(F.kll_sketch_agg_double(ratio).alias(name) for name, ratio in _ratios().items())
     )
-    quartile = F.kll_sketch_get_quantile_double
-    return sketched.select(
-        "_lang",
-        "_source",
-        *(
-            F.greatest(
-                F.lit(floor),
-                quartile(name, F.lit(0.75)) + spreads * (quartile(name, F.lit(0.75)) - quartile(name, F.lit(0.25))),
-            ).alias(f"_most_{name}")
-            for name, floor in RATIOS.items()
-        ),
+    sketched = written(sketched, "quality-sketches")
+    quantile = lambda name, rank: F.kll_sketch_get_quantile_double(F.col(name), F.lit(rank))
+    merged = [F.kll_merge_agg_double(name).alias(name) for name in RATIOS]
+    corpus = sketched.agg(*merged).select(*(quantile(name, 0.5).alias(f"_corpus_{name}") for name in RATIOS))
+    languages = sketched.groupBy(F.col("_lang").alias("_of")).agg(F.sum("_n").alias("_of_n"), *merged)
+    # the corpus is one row
+    languages = languages.join(F.broadcast(corpus)).select(
+        "_of", *(F.when(F.col("_of_n") < ENOUGH, F.col(f"_corpus_{name}")).otherwise(quantile(name, 0.5)).alias(f"_of_{name}") for name in RATIOS)
     )
 
+    def most(name: str) -> Column:
+        own = quantile(name, 0.5) + spreads * (quantile(name, 0.5) - quantile(name, 0.1))
+        usual = F.col(f"_of_{name}")
+        return F.greatest(F.lit(RATIOS[name]), F.when(F.col("_n") < ENOUGH, usual).otherwise(F.least(own, usual + EXCESS[name])))
+
+    return sketched.join(languages, F.col("_lang").eqNullSafe(F.col("_of"))).select("_lang", "_source", *(most(name).alias(f"_most_{name}") for name in RATIOS))
+
 
 def judge(
     docs: DataFrame,

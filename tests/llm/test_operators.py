@@ -77,6 +77,15 @@ def test_cutoffs_follow_the_group(spark):
     assert all(kept[k] for k in range(40)) and not kept[100] and all(kept[k] for k in range(101, 140))
 
 
+def test_common_junk_and_small_groups_of_junk_are_rejected(spark):
+    junk = lambda k: " ".join(f"{word} #" for word in prose(k, 40).split())
+    group = lambda first, size, bad, lang, source: [(first + k, junk(first + k) if k < bad else prose(first + k, 40), lang, source, 0, "") for k in range(size)]
+    groups = [(0, 100, 30, "en", "a"), (200, 3, 3, "en", "b"), (300, 3, 1, None, "b"), (400, 60, 60, "en", "c"), (500, 100, 0, "en", None), (700, 1, 1, "fr", "a")]
+    rows = [row for one in groups for row in group(*one)]
+    kept = {r["doc_id"]: r["kept"] for r in quality_rules.judge(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert kept == {first + k: k >= bad for first, size, bad, _, _ in groups for k in range(size)}
+
+
 def test_shards_are_even_and_slots_gapless(spark):
     texts = [prose(k, 30) for k in range(300)] + [BASE] * 150 + [None, ""]
     rows = sharding.assign_shards(corpus(spark, texts), 8).collect()
