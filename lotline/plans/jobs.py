@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotline.operators import checks, nearby, outcome_model, repair, reports, review, search, sketches, suggestions, timeline, trends
+from lotline.operators import checks, linkage, nearby, outcome_model, repair, reports, review, search, sketches, suggestions, timeline, trends
 from lotline.plans import flow
 from lotline.plans.warehouse import PUBLISHED, REVIEW_TABLES, build_warehouse
 from lotline.sources import csv_files, tables
@@ -326,6 +326,11 @@ def repost_waiting_times(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.repost_waiting_times(_stored(spark, _evaluated(spark, source_dir).fact, "listing-fact"))
 
 
+def link_placeholder_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The likely vehicle behind each admitted listing with the placeholder VIN."""
+    return linkage.link_placeholder_listings(_stored(spark, _evaluated(spark, source_dir).fact, "fact"))
+
+
 def quality_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lasting changes in each state's share of problem listings."""
     return trends.quality_shifts(flow.classified(_inputs(spark, source_dir)))
