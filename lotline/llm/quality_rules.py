@@ -132,11 +132,10 @@ def limits(measured: DataFrame, lang: str = "lang", source: str = "source", spre
     sketched = written(sketched, "quality-sketches")
     quantile = lambda name, rank: F.kll_sketch_get_quantile_double(F.col(name), F.lit(rank))
     merged = [F.kll_merge_agg_double(name).alias(name) for name in RATIOS]
-    corpus = sketched.agg(*merged).select(*(quantile(name, 0.5).alias(f"_corpus_{name}") for name in RATIOS))
+    corpus = {name: sketched.agg(column).select(quantile(name, 0.5)).scalar() for name, column in zip(RATIOS, merged)}
     languages = sketched.groupBy(F.col("_lang").alias("_of")).agg(F.sum("_n").alias("_of_n"), *merged)
-    # the corpus is one row
-    languages = languages.join(F.broadcast(corpus)).select(
-        "_of", *(F.when(F.col("_of_n") < ENOUGH, F.col(f"_corpus_{name}")).otherwise(quantile(name, 0.5)).alias(f"_of_{name}") for name in RATIOS)
+    languages = languages.select(
+        "_of", *(F.when(F.col("_of_n") < ENOUGH, corpus[name]).otherwise(quantile(name, 0.5)).alias(f"_of_{name}") for name in RATIOS)
     )
 
     def most(name: str) -> Column:
