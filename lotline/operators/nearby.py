@@ -26,6 +26,8 @@ EARTH_RADIUS_KM = 6371.0
 LEVELS = 22
 #: Distances are ranked in whole metres, so equal ones may differ by up to one.
 METRE = 0.001 / EARTH_RADIUS_KM
+#: Cubes that one task looks up; each gives a few pairs of vehicles, which the task sorts.
+CUBES_PER_TASK = 100_000
 
 
 def _places(inventory: DataFrame) -> DataFrame:
@@ -67,6 +69,11 @@ def _distance_km(lat: str, long: str, lat2: str, long2: str) -> Column:
     return F.round(2 * EARTH_RADIUS_KM * F.asin(F.least(F.sqrt(h), F.lit(1.0))), 3)
 
 
+def _over_ground_km(straight: Column) -> Column:
+    """The distance over ground that belongs to a straight line through the unit sphere."""
+    return 2 * EARTH_RADIUS_KM * F.asin(F.least(straight / 2, F.lit(1.0)))
+
+
 def comparable_vehicles(inventory: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
     """Each vehicle's nearest vehicles of the same make and model, however far away.
 
@@ -92,12 +99,15 @@ def comparable_vehicles(inventory: DataFrame, neighbours: int = NEIGHBOURS) -> D
     radius = F.when(F.col("level").isNotNull(), _side(F.col("level")) * 3**0.5 + 2 * METRE).otherwise(2.0)
     asked = asked.withColumns({"radius": radius, "level": F.greatest(F.coalesce("level", F.lit(0)) - 1, F.lit(0))})
     within = F.when(F.col("level") == 0, F.array(_cube(F.col("point"), F.lit(0)))).otherwise(_cubes_within(F.col("point"), F.col("radius"), F.col("level")))
-    asked = asked.select(*place, "level", F.explode(within).alias("cube")).checkpoint()
+    asked = asked.select(*place, "level", (_over_ground_km(F.col("radius")) + 0.002).alias("reach_km"), F.explode(within).alias("cube")).checkpoint()
 
     used = asked.select(*model, "level").distinct()
     held = offered.join(used, model).withColumn("cube", _cube(F.col("point"), F.col("level")))
     held = held.select(*model, "level", "cube", F.col("lat").alias("lat2"), F.col("long").alias("long2"), F.col("vin").alias("comparable_vin"), F.col("listing_price").alias("price2"))
-    pairs = asked.join(held, [*model, "level", "cube"]).withColumn("distance_km", _distance_km("lat", "long", "lat2", "long2"))
+    # cubes stick out of the radius, and what lies there is none of the nearest
+    tasks = -(-asked.count() // CUBES_PER_TASK) or 1
+    key = [*model, "level", "cube"]
+    pairs = asked.repartition(tasks, *key).join(held, key).withColumn("distance_km", _distance_km("lat", "long", "lat2", "long2")).where("distance_km <= reach_km")
     nearest = F.row_number().over(Window.partitionBy(*place).orderBy("distance_km", "comparable_vin"))
     found = pairs.withColumn("_n", nearest).where(F.col("_n") <= enough)
     found = found.groupBy(*place).agg(F.array_sort(F.collect_list(F.struct("distance_km", "comparable_vin", "price2"))).alias("near"))
