@@ -7,16 +7,19 @@ a quoted one, no trimming, timestamps with microseconds.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lotline.sources.store import ensure_checkpoint_dir
+from lotline.operators.sizing import broadcast_if_bounded
+from lotline.sources.store import ensure_checkpoint_dir, fresh_folder
 from lotline.sources.tables import conform
 
 PART_LIMIT_BYTES = 240 * 1024 * 1024  # 251,658,240 bytes per exported part
+#: Records that are placed together in a part, unless they are large.
+RECORDS_PER_BLOCK = 256
+#: Up to this number, blocks are sent to every task instead of shuffling the records once more.
+MAX_SENT_BLOCKS = 1_000_000
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 _DIALECT = {
@@ -78,41 +81,44 @@ def _record_bytes(df: DataFrame) -> F.Column:
 def export_csv_parts(df: DataFrame, path: str, key: str, limit_bytes: int = PART_LIMIT_BYTES) -> DataFrame:
     """Write ``df`` as CSV parts of about ``limit_bytes`` and return their manifest.
 
-    Rows are spread over buckets by ``key``; within a bucket a running sum of
-    record sizes (ordered by ``key``) gives each row a part number, so a part
-    exceeds the limit by less than one record and a record is never split.
-    Each part is written by a task of its own as one file that starts with the
-    header. The numbered rows are checkpointed once (in the
-    session's checkpoint folder) so sizing, writing and counting read the
-    same rows without recomputing the input. The manifest lists every part
-    file with its data rows and its size in bytes.
+    Rows that follow each other form small blocks; a large record is a block
+    of its own. A running sum over the blocks' sizes gives each block its part,
+    so only whole records are moved, once, and a part exceeds the limit by less
+    than one record. Each part is written by a task of its own as one file that
+    starts with the header, its rows in the order of ``key``. The rows are
+    stored first (in the session's checkpoint folder) so that sizing and writing
+    see the same ones without recomputing the input. The manifest lists every
+    part file with its data rows and its size in bytes.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     header_bytes = len((",".join(df.columns) + "\n").encode("utf-8"))
     capacity = max(1, limit_bytes - header_bytes)
-    sized = df.withColumn("_bytes", _record_bytes(df)).checkpoint()
-    total = sized.agg(F.sum("_bytes")).first()[0] or 0
-    # A bucket is sorted by one task: keep it to a few parts' worth of text.
-    buckets = max(1, math.ceil(total / (4 * capacity)))
-    bucketed = sized.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
-    w = Window.partitionBy("_bucket").orderBy(F.col(key)).rowsBetween(Window.unboundedPreceding, -1)
-    numbered = bucketed.withColumn(
-        "_part", F.floor(F.coalesce(F.sum("_bytes").over(w), F.lit(0)) / F.lit(capacity)).cast("bigint")
-    ).checkpoint()
-    # One row per part: few enough for one task to number and for every task to hold.
-    counts = numbered.groupBy("_bucket", "_part").agg(F.count(F.lit(1)).alias("row_count"))
-    order = Window.orderBy("_bucket", "_part")
-    files = counts.withColumn("_file", F.row_number().over(order) - 1).checkpoint()
-    placed = numbered.join(F.broadcast(files.drop("row_count")), ["_bucket", "_part"])
+    row = F.col("_row")
+    large = F.col("_bytes") * (4 * RECORDS_PER_BLOCK) > capacity
+    block = F.when(large, -1 - row).otherwise(F.floor(row / RECORDS_PER_BLOCK))
+    sized = df.withColumns({"_bytes": _record_bytes(df), "_row": F.monotonically_increasing_id()}).withColumn("_block", block).drop("_row")
+    folder = fresh_folder(spark, "csv-rows")
+    sized.write.parquet(folder)
+    stored = spark.read.schema(sized.schema).parquet(folder)
+
+    blocks = stored.groupBy("_block").agg(F.sum("_bytes").alias("size"), F.count(F.lit(1)).alias("row_count")).checkpoint()
+    # a part takes the blocks that start in its stretch, so the last one may reach beyond it
+    stretch = capacity - (blocks.where("_block >= 0").agg(F.max("size")).first()[0] or 0)
+    before = F.coalesce(F.sum("size").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    parts = blocks.withColumn("_part", F.floor(before / stretch))
+    numbered = parts.withColumn("_file", F.dense_rank().over(Window.orderBy("_part")) - 1).checkpoint()
+    files = numbered.groupBy("_file").agg(F.sum("row_count").alias("row_count")).checkpoint()
+    placed = stored.join(broadcast_if_bounded(numbered.select("_block", "_file"), MAX_SENT_BLOCKS), "_block")
     (
         placed.repartitionById(max(1, files.count()), F.col("_file"))
+        .sortWithinPartitions(F.col(f"`{key}`"))
         .select(*[F.col(f"`{c}`") for c in df.columns])
         .write.mode("errorifexists")
         .options(**_DIALECT)
         .csv(path)
     )
-    return csv_manifest(spark, path, files.select("_file", "row_count"))
+    return csv_manifest(spark, path, files)
 
 
 def csv_manifest(spark: SparkSession, path: str, counts: DataFrame) -> DataFrame:

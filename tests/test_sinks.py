@@ -55,6 +55,19 @@ def test_csv_parts_are_bounded(spark, sf001, scratch):
     assert len(manifest) >= 2
 
 
+def test_csv_parts_of_unequal_records_are_full_and_bounded(spark, scratch):
+    # every 50th record is larger than a part's usual share of a block
+    rows = spark.range(0, 20_000, numPartitions=3).selectExpr("id", "repeat('x', if(id % 50 = 0, 3000, 20)) AS text")
+    limit = 200_000
+    manifest = csv_files.export_csv_parts(rows, f"{scratch}/parts", "id", limit_bytes=limit).collect()
+    assert sum(r.row_count for r in manifest) == 20_000
+    assert all(r.byte_count < limit + 3010 for r in manifest)
+    # only the last part may be far from full
+    assert len([r for r in manifest if r.byte_count < 0.7 * limit]) <= 1
+    back = csv_files.read_csv_parts(spark, f"{scratch}/parts", rows.schema)
+    assert back.exceptAll(rows).isEmpty() and back.count() == 20_000
+
+
 def test_unparsable_csv_values_become_null(spark, scratch):
     path = f"{scratch}/bad.csv"
     with open(path, "w", encoding="utf-8") as fh:
