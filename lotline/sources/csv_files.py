@@ -99,7 +99,7 @@ def export_csv_parts(df: DataFrame, path: str, key: str, limit_bytes: int = PART
     block = F.when(large, -1 - row).otherwise(F.floor(row / RECORDS_PER_BLOCK))
     sized = df.withColumns({"_bytes": _record_bytes(df), "_row": F.monotonically_increasing_id()}).withColumn("_block", block).drop("_row")
     folder = fresh_folder(spark, "csv-rows")
-    sized.write.parquet(folder)
+    sized.write.option("compression", "zstd").parquet(folder)
     stored = spark.read.schema(sized.schema).parquet(folder)
 
     blocks = stored.groupBy("_block").agg(F.sum("_bytes").alias("size"), F.count(F.lit(1)).alias("row_count")).checkpoint()
@@ -142,8 +142,11 @@ def read_csv_parts(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 
 def load_listing_csv(spark: SparkSession, paths, table_path: str) -> DataFrame:
-    """Ingest raw listing CSV parts and write them as the raw listings table."""
+    """Ingest raw listing CSV parts and write them as the raw listings table.
+
+    Listings are mostly text, which zstd packs far better than Parquet's usual codec.
+    """
     from lotline.schemas import RAW_LISTINGS
 
-    ingest_csv(spark, paths, RAW_LISTINGS).write.mode("errorifexists").parquet(table_path)
+    ingest_csv(spark, paths, RAW_LISTINGS).write.mode("errorifexists").option("compression", "zstd").parquet(table_path)
     return spark.read.schema(RAW_LISTINGS).parquet(table_path)
