@@ -28,6 +28,8 @@ LEVELS = 22
 METRE = 0.001 / EARTH_RADIUS_KM
 #: Cubes that one task looks up; each gives a few pairs of vehicles, which the task sorts.
 CUBES_PER_TASK = 100_000
+#: Vehicles whose cubes one task counts, at every level.
+VEHICLES_PER_TASK = 20_000
 
 
 def _places(inventory: DataFrame) -> DataFrame:
@@ -85,14 +87,16 @@ def comparable_vehicles(inventory: DataFrame, neighbours: int = NEIGHBOURS) -> D
     vehicles = _places(inventory).checkpoint()
     enough = neighbours + 1  # a vehicle finds itself too
     first = F.row_number().over(Window.partitionBy(*place).orderBy("vin"))
-    offered = vehicles.withColumn("_n", first).where(F.col("_n") <= enough).drop("_n")
+    spread = vehicles.repartition(-(-vehicles.count() // VEHICLES_PER_TASK) or 1, *place)
+    offered = spread.withColumn("_n", first).where(F.col("_n") <= enough).drop("_n")
     offered = offered.withColumn("point", _on_sphere("lat", "long")).checkpoint()
 
     # vehicles offered are enough to count: a place with more has enough by itself
     levels = F.sequence(F.lit(0), F.lit(LEVELS))
     cubes = offered.select(*place, "point", F.explode(levels).alias("level")).withColumn("cube", _cube(F.col("point"), F.col("level")))
     full = cubes.groupBy(*model, "level", "cube").count().where(F.col("count") >= enough).drop("count").checkpoint()
-    smallest = cubes.join(full, [*model, "level", "cube"], "left_semi").groupBy(*place).agg(F.max("level").alias("level"))
+    # full cubes are few and fit a hash table; sorting the cubes of all vehicles takes far more memory
+    smallest = cubes.join(full.hint("shuffle_hash"), [*model, "level", "cube"], "left_semi").groupBy(*place).agg(F.max("level").alias("level"))
 
     # a model with fewer vehicles than that is one cube
     asked = offered.select(*place, "point").distinct().join(smallest, place, "left")
