@@ -1,9 +1,10 @@
 """Alerts for saved searches: shoppers hear once of each newly listed vehicle that they look for.
 
-The searches are indexed by what a matching vehicle must have: make, state and
-model where the search names them, and a price class where it bounds the price.
-Each arriving listing looks itself up under its few keys, so it meets the
-searches that may want it and no others. What a search has been told is a table
+A search names one combination of make, state and model. The listings of a
+vehicle that share such a combination are brought together, and each search for
+it takes the first one that it wants. So a search and a vehicle meet once, and
+their alert is written where they meet: alerts, which grow with searches times
+vehicles, are neither sorted nor moved. What a search has been told is a table
 that only grows.
 """
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lotline.operators.search import SEP, keyed_vehicles, search_keys
+from lotline.operators.search import keyed_vehicles, search_keys
 from lotline.operators.sizing import broadcast_if_bounded
 from lotline.operators.timeline import arrivals
 from lotline.plans.flow import FlowInputs, evaluate
@@ -21,42 +22,58 @@ from lotline.sources.store import TableStore, ensure_checkpoint_dir
 from lotline.streaming.queries import KeyedTable, _begin_epoch, _epoch_committed, _epoch_tag
 
 ALERTS = "saved_search_alerts"
-HIGHEST_CLASS = 63
-
-
-def _price_class(price: Column) -> Column:
-    """0 for prices up to zero; above, prices of one class differ by less than a factor of two."""
-    return F.when(price <= 0, 0).when(price > 0, F.length(F.bin(price)))
+#: Searches up to this number are sent to every task; so are the vehicles of a micro-batch.
+MAX_SENT = 1_000_000
+#: About as many listings of one vehicle are looked through at a time.
+LISTINGS_AT_A_TIME = 64
+
+
+def _first_wanted(vehicles: DataFrame, searches: DataFrame, *group: str) -> DataFrame:
+    """Per search and ``group`` of ``vehicles`` (gkey, vin and perhaps more) the first listing that the search wants."""
+    keys = search_keys(searches).join(searches.select("search_id", "searched_at"), "search_id").distinct()
+    # a number of tasks is given, as few bytes of vehicles make many alerts
+    tasks = int(vehicles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    listings = vehicles.repartition(tasks, *group).groupBy(*group).agg(
+        F.sort_array(F.collect_list(F.struct("scraped_at", "listing_id", "listing_price", "mileage"))).alias("_listings"),
+        F.max("scraped_at").alias("_latest"),
+        F.min("listing_price").alias("_cheapest"),
+        F.max("listing_price").alias("_dearest"),
+        F.min("mileage").alias("_least_driven"),
+    )
 
+    def wanted(latest: Column, cheapest: Column, dearest: Column, least_driven: Column) -> Column:
+        return (
+            (latest > F.col("searched_at"))
+            & (F.col("s_min_price").isNull() | (dearest >= F.col("s_min_price")))
+            & (F.col("s_max_price").isNull() | (cheapest <= F.col("s_max_price")))
+            & (F.col("s_max_mileage").isNull() | (least_driven <= F.col("s_max_mileage")))
+        )
 
-def search_index(searches: DataFrame) -> DataFrame:
-    """Every search under each key that a matching vehicle can have, with its exact bounds."""
-    bounded = F.col("s_min_price").isNotNull() | F.col("s_max_price").isNotNull()
-    lowest = F.coalesce(_price_class(F.col("s_min_price")), F.lit(0))
-    highest = F.coalesce(_price_class(F.col("s_max_price")), F.lit(HIGHEST_CLASS))
-    classes = F.when(~bounded, F.array(F.lit(""))).when(lowest <= highest, F.sequence(lowest, highest).cast("array<string>"))
-    keys = search_keys(searches).join(searches.select("search_id", "searched_at"), "search_id")
-    return keys.withColumn("_class", F.explode(classes)).withColumn("key", F.concat("gkey", F.lit(SEP), "_class")).drop("gkey", "_class")
+    # cheap and exact for a single listing; of several, one must meet all bounds by itself
+    perhaps = wanted(*map(F.col, ("_latest", "_cheapest", "_dearest", "_least_driven")))
+    first = F.slice(F.filter("_listings", lambda x: wanted(x["scraped_at"], x["listing_price"], x["listing_price"], x["mileage"])), 1, 1)
+    found = listings.join(broadcast_if_bounded(keys, MAX_SENT), "gkey").where(perhaps).select("search_id", "vin", F.inline(first))
+    return found.select("search_id", "vin", "listing_id", "listing_price", F.col("scraped_at").alias("alerted_at"))
 
 
 def first_matches(fact: DataFrame, searches: DataFrame) -> DataFrame:
     """Per search and vehicle the first matching row of ``fact`` fetched after the search was saved.
 
-    ``fact`` also holds ``scraped_at``. Ties go to the smaller listing_id. A
-    search without a time is told of nothing.
+    ``fact`` also holds ``scraped_at`` and is read several times, so pass it
+    stored. Ties go to the smaller listing_id. A search without a time is told
+    of nothing. A vehicle with very many listings, such as a placeholder VIN, is
+    looked through in parts, and the first of their finds counts.
     """
-    classes = F.array_compact(F.array(F.lit(""), _price_class(F.col("listing_price")).cast("string")))
-    vehicles = keyed_vehicles(fact, searches, ("scraped_at",)).withColumn("_class", F.explode(classes))
-    vehicles = vehicles.withColumn("key", F.concat("gkey", F.lit(SEP), "_class"))
-    wanted = (
-        (F.col("scraped_at") > F.col("searched_at"))
-        & (F.col("s_min_price").isNull() | (F.col("listing_price") >= F.col("s_min_price")))
-        & (F.col("s_max_price").isNull() | (F.col("listing_price") <= F.col("s_max_price")))
-        & (F.col("s_max_mileage").isNull() | (F.col("mileage") <= F.col("s_max_mileage")))
-    )
-    first = F.min(F.struct("scraped_at", "listing_id", "listing_price")).alias("_f")
-    matches = vehicles.join(broadcast_if_bounded(search_index(searches)), "key").where(wanted).groupBy("search_id", "vin").agg(first)
-    return matches.select("search_id", "vin", "_f.listing_id", "_f.listing_price", F.col("_f.scraped_at").alias("alerted_at"))
+    vehicles = keyed_vehicles(fact, searches, ("scraped_at",))
+    parts = F.ceil(F.col("count") / LISTINGS_AT_A_TIME).alias("_parts")
+    often = vehicles.groupBy("gkey", "vin").count().where(F.col("count") > LISTINGS_AT_A_TIME).select("gkey", "vin", parts)
+    often = broadcast_if_bounded(often.checkpoint())
+    whole = vehicles.join(often, ["gkey", "vin"], "left_anti")
+    split = vehicles.join(often, ["gkey", "vin"]).withColumn("_part", F.pmod(F.xxhash64("listing_id"), "_parts"))
+    first = F.min(F.struct("alerted_at", "listing_id", "listing_price")).alias("_f")
+    of_parts = _first_wanted(split, searches, "gkey", "vin", "_part").groupBy("search_id", "vin").agg(first)
+    of_parts = of_parts.select("search_id", "vin", "_f.listing_id", "_f.listing_price", "_f.alerted_at")
+    return _first_wanted(whole, searches, "gkey", "vin").unionByName(of_parts)
 
 
 def start_alerts(
@@ -75,14 +92,15 @@ def start_alerts(
         tag = _epoch_tag(KeyedTable(store, ALERTS, "search_id"), checkpoint, epoch_id)
         if _epoch_committed(store, tag):
             return
-        fact = evaluate(FlowInputs(batch, reviews, dictionary)).fact.join(arrivals(batch), "listing_id")
-        found = first_matches(fact, searches).checkpoint()
+        fact = evaluate(FlowInputs(batch, reviews, dictionary)).fact.join(arrivals(batch), "listing_id").checkpoint()
+        found = first_matches(fact, searches)
         base, run = store.current_run(), _begin_epoch(store, tag)
         if base is None:
             run.write(ALERTS, found)
         else:
             # only what was told of this batch's vehicles is compared
-            told = base.read(ALERTS).select("search_id", "vin").join(broadcast_if_bounded(found.select("vin").distinct()), "vin", "left_semi")
+            vehicles = broadcast_if_bounded(fact.select("vin").distinct(), MAX_SENT)
+            told = base.read(ALERTS).select("search_id", "vin").join(vehicles, "vin", "left_semi")
             run.extend(ALERTS, base, found.join(told, ["search_id", "vin"], "left_anti"))
         store.commit(run)
 

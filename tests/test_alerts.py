@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from lotline import schemas
 from lotline.plans.flow import FlowInputs, evaluate
 from lotline.sources.store import TableStore
 from lotline.streaming import feeds
-from lotline.streaming.alerts import ALERTS, start_alerts
+from lotline.streaming.alerts import ALERTS, LISTINGS_AT_A_TIME, first_matches, start_alerts
 from lotline.streaming.queries import run_to_end
 from tests.compare import rows_of
 from tests.listings import DICTIONARY, raw_row, review_row
@@ -58,3 +60,27 @@ def test_alerts_in_three_runs_equal_a_plain_comparison(spark, scratch):
     scraped = {r[names.index("id")]: r[names.index("scraped_at")] for r in listings}
     found = rows_of(store.read(ALERTS))
     assert len(found) == len(set(found)) > 100 and set(found) == _told(searches, fact, scraped)
+
+
+FACT = "vin string, listing_id long, listing_price long, mileage long, make string, state string, model string, scraped_at timestamp_ntz"
+
+
+def test_alerts_of_few_vehicles_are_made_by_several_tasks(spark, scratch):
+    at = dt.datetime(2021, 5, 1)
+    fact = spark.createDataFrame([(f"v{k}", k, 900, 5, "ford", "ny", "focus", at) for k in range(60)], FACT).checkpoint()
+    searches = spark.createDataFrame([_search(n, searched_at=at - dt.timedelta(1), make="ford") for n in range(40)], schemas.SEARCHES)
+    tasks = first_matches(fact, searches).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(t["count"] for t in tasks) == 60 * 40 and len(tasks) > 1
+
+
+def test_a_vehicle_with_very_many_listings_is_told_once_by_its_first_match(spark, scratch):
+    rng, at = random.Random(5), lambda hour: dt.datetime(2021, 5, 1) + dt.timedelta(hours=hour)
+    rows = [("0" * 17, k, rng.randrange(1, 5000), rng.choice([5, 500]), "ford", "ny", "focus", at(rng.randrange(200))) for k in range(5 * LISTINGS_AT_A_TIME)]
+    fact = spark.createDataFrame(rows, FACT).checkpoint()
+    searches = [
+        _search(n, searched_at=at(5 * n), make=rng.choice(["ford", None]), min_price=rng.choice([None, 3000]), max_price=rng.choice([None, 3200]), max_mileage=rng.choice([None, 50]))
+        for n in range(30)
+    ]
+    told = _told(searches, fact.collect(), {r[1]: r[7] for r in rows})
+    found = rows_of(first_matches(fact, spark.createDataFrame(searches, schemas.SEARCHES)))
+    assert len(found) == len(set(found)) > 20 and set(found) == told
